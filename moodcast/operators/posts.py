@@ -31,11 +31,18 @@ def distinct_posts(events: DataFrame, columns: Sequence[str] = ("created_at", "t
 
     Returns ``id``, ``first_received_at``, ``n_landings`` and the requested
     event columns taken from the landing with the smallest ``received_at``.
+    Landings sharing an id and a landing time resolve the same way on every
+    run: one with a posting time first, then one with text, then the smallest
+    text.
     """
     cols = list(columns)
     aggs = [F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("n_landings")]
     if cols:
-        aggs.append(F.min_by(F.struct(*cols), F.col("received_at")).alias("_first"))
+        order = F.struct(
+            F.col("received_at"), posting_time_text().isNull(), F.col("text").isNull(), F.col("text"),
+            F.col("lang").isNull(),
+        )
+        aggs.append(F.min_by(F.struct(*cols), order).alias("_first"))
     out = events.groupBy("id").agg(*aggs)
     return out.select("id", "first_received_at", "n_landings", *[F.col(f"_first.{c}").alias(c) for c in cols])
 
