@@ -91,6 +91,18 @@ def fit_text_scorer(posts: DataFrame, num_buckets: int = NUM_BUCKETS, smoothing:
     return model
 
 
+def arrow_to_pandas(df: DataFrame) -> pd.DataFrame:
+    """``toPandas`` through Arrow batches, restoring the session setting afterwards."""
+    conf = df.sparkSession.conf
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        return df.toPandas()
+    finally:
+        conf.set(key, before)
+
+
 def predict_labels(labels: np.ndarray, prior: np.ndarray, theta_t: np.ndarray,
                    buckets: Sequence[np.ndarray]) -> np.ndarray:
     """Predicted label for each post given its token buckets.
@@ -129,7 +141,7 @@ class ScorerMatrix:
 
     @classmethod
     def from_model(cls, model: DataFrame, num_buckets: int = NUM_BUCKETS) -> "ScorerMatrix":
-        pdf = model.select("label", "bucket", "log_prior", "log_theta").toPandas()
+        pdf = arrow_to_pandas(model.select("label", "bucket", "log_prior", "log_theta"))
         labels = np.sort(pdf["label"].unique())
         k = len(labels)
         index = {v: i for i, v in enumerate(labels)}

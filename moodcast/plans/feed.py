@@ -7,6 +7,7 @@ evenly spread key), carrying only the columns it needs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -198,8 +199,16 @@ def capture_batches(spark: SparkSession, data_dir: str, size: int = 500, state_d
         assigned = None
         first_batch = 0
         fresh = tracked
-    fresh = fresh.persist()
-    numbered = assign_batches(fresh, size, first_batch=first_batch).persist()
+
+    # This run's numbering and result are written before the state changes,
+    # so nothing read later depends on files this run appends to.
+    run_dir = f"{state}/runs/{uuid.uuid4().hex}"
+    assign_batches(fresh, size, first_batch=first_batch).write.parquet(f"{run_dir}/numbered")
+    numbered = spark.read.parquet(f"{run_dir}/numbered")
+    result = numbered.select("id", "batch_no", "position", "complete")
+    if assigned is not None:
+        result = assigned.select("id", "batch_no", "position", F.lit(True).alias("complete")).unionByName(result)
+    result.write.parquet(f"{run_dir}/result")
 
     complete = numbered.where("complete")
     rows = complete.select(
@@ -211,13 +220,9 @@ def capture_batches(spark: SparkSession, data_dir: str, size: int = 500, state_d
         F.col("user.location").alias("user_location"),
         F.col("user.followers_count").alias("user_followers_count"),
     )
-    write_capture_csv(rows, f"{state}/batches", mode="append")
+    write_capture_csv(rows, f"{state}/batches", replace_batches=True)
     complete.select("id", "batch_no", "position").write.mode("append").parquet(assigned_path)
-
-    result = numbered.select("id", "batch_no", "position", "complete")
-    if assigned is not None:
-        result = assigned.select("id", "batch_no", "position", F.lit(True).alias("complete")).unionByName(result)
-    return result
+    return spark.read.parquet(f"{run_dir}/result")
 
 
 def word_list_sets(spark: SparkSession, data_dir: str) -> DataFrame:

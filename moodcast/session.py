@@ -45,8 +45,8 @@ def shared_root(spark: SparkSession) -> str:
                 "set spark.checkpoint.dir to a shared folder before running moodcast jobs"
             )
         root = tempfile.mkdtemp(prefix="moodcast-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root
 
 

@@ -21,13 +21,18 @@ def capture_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def write_capture_csv(df: DataFrame, path: str, mode: str = "append") -> None:
+def write_capture_csv(df: DataFrame, path: str, mode: str = "append", replace_batches: bool = False) -> None:
     """Write flat capture rows as ``path/batch_no=N/*.csv`` with the dotted header.
 
     Quotes are doubled and fields with commas or newlines quoted (RFC 4180);
     NULL is written as an empty field and an empty string as ``""`` so both
-    survive a read-back.
+    survive a read-back.  With ``replace_batches`` only the batch folders
+    present in ``df`` are replaced, so re-running a batch is idempotent.
     """
     opts = {k: v for k, v in CAPTURE_CSV_OPTIONS.items() if k != "multiLine"}
-    (capture_columns(df).write.mode(mode).partitionBy("batch_no").options(**opts)
-     .option("nullValue", "").option("emptyValue", '""').csv(path))
+    writer = capture_columns(df).write.partitionBy("batch_no").options(**opts)
+    if replace_batches:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode(mode)
+    writer.csv(path)

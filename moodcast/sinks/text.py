@@ -38,4 +38,5 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode(mode).option("header", header).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").csv(path))

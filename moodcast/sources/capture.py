@@ -24,7 +24,15 @@ CAPTURE_HEADER = (
     "user.followers_count",
 )
 
-CAPTURE_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+# RFC 4180 quoting; blanks around a field are data, never trimmed.
+CAPTURE_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def capture_file_schema(with_batch: bool = True) -> T.StructType:
@@ -47,7 +55,14 @@ def read_capture_csv(spark: SparkSession, path: str) -> DataFrame:
     Returns ``batch_no, created_at, text, user_id_str, user_name,
     user_location, user_followers_count``.
     """
-    raw = spark.read.schema(capture_file_schema()).options(**CAPTURE_CSV_OPTIONS).csv(path)
+    # Written files hold NULL as an empty field and '' as a quoted empty field.
+    # A null marker that never occurs keeps the two apart on the way back.
+    raw = (
+        spark.read.schema(capture_file_schema())
+        .options(**CAPTURE_CSV_OPTIONS)
+        .option("nullValue", "\u0000")
+        .csv(path)
+    )
     return raw.select(
         "batch_no",
         "created_at",

@@ -79,3 +79,35 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).items())[:limit]
     only_b = list((b - a).items())[:limit]
     return f"only in job: {only_a}\nonly in SQL: {only_b}"
+
+
+def murmur3_bytewise_tail(data: bytes, seed: int = 42) -> int:
+    """Reference implementation of the bucket hash, written from its definition."""
+    mask = 0xFFFFFFFF
+
+    def rotl(x, r):
+        return ((x << r) | (x >> (32 - r))) & mask
+
+    def mix_k(k):
+        k = (k * 0xCC9E2D51) & mask
+        k = rotl(k, 15)
+        return (k * 0x1B873593) & mask
+
+    def mix_h(h, k):
+        h ^= k
+        h = rotl(h, 13)
+        return (h * 5 + 0xE6546B64) & mask
+
+    h = seed
+    full = len(data) - len(data) % 4
+    for i in range(0, full, 4):
+        h = mix_h(h, mix_k(int.from_bytes(data[i:i + 4], "little")))
+    for b in data[full:]:
+        h = mix_h(h, mix_k((b - 256 if b > 127 else b) & mask))
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & mask
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & mask
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
