@@ -244,19 +244,27 @@ SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
 def _first_landing(key, frames, state):
-    """Emit a post's earliest landing once; later landings of a seen id emit nothing."""
+    """Emit a post's earliest landing once; later landings of a seen id emit nothing.
+
+    Landings sharing the earliest time resolve as in batch jobs: one with a
+    posting time first, then one with text, then the smallest text.
+    """
     if state.exists:
         for _ in frames:
             pass
         return
     pdf = pd.concat(list(frames), ignore_index=True)
-    first = pdf.sort_values("received_at", kind="stable").head(1)
+    pdf["_no_time"] = pdf["created_at"].isna() & pdf["time"].isna()
+    pdf["_no_text"] = pdf["text"].isna()
+    pdf["_no_lang"] = pdf["lang"].isna()
+    keys = ["received_at", "_no_time", "_no_text", "text", "_no_lang"]
+    first = pdf.sort_values(keys, kind="stable", na_position="first").head(1)
     state.update((True,))
     yield first[[f.name for f in FIRST_LANDING_SCHEMA.fields]]
 
 
 def first_landing_stream(events: DataFrame) -> DataFrame:
-    cols = [f.name for f in FIRST_LANDING_SCHEMA.fields]
+    cols = [f.name for f in FIRST_LANDING_SCHEMA.fields] + ["lang"]
     return events.select(*cols).groupBy("id").applyInPandasWithState(
         _first_landing, FIRST_LANDING_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
     )
