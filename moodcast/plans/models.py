@@ -25,6 +25,7 @@ from moodcast.operators.scorer import (
     scorer_metadata,
 )
 from moodcast.plans.inputs import DEFAULT_ASSET, Inputs
+from moodcast.plans.model_store import fingerprint, model_folder
 from moodcast.sinks.capture import write_capture_csv
 from moodcast.sinks.models import (
     append_forecast,
@@ -35,6 +36,7 @@ from moodcast.sinks.models import (
 )
 from moodcast.sources.capture import read_capture_csv
 from moodcast.sources.lines import parse_raw_lines
+from moodcast.sources.tables import table_path
 
 
 # -- text scorer ------------------------------------------------------------
@@ -45,30 +47,38 @@ def _training_posts(inp: Inputs, label: F.Column, lines: DataFrame | None = None
     return sentiment.with_word_tokens(posts, inp.lexicon).select("label", "tokens")
 
 
-def _fit_and_save(inp: Inputs, posts: DataFrame, job: str, label_source: str) -> tuple[DataFrame, str]:
-    path = inp.out(job)
-    model = fit_text_scorer(posts, NUM_BUCKETS)
-    save_text_scorer(model, path, scorer_metadata(NUM_BUCKETS, 1.0, label_source))
+def _fit_and_save(inp: Inputs, posts: DataFrame, kind: str, label_source: str, inputs: list[str],
+                  retrain: bool = False) -> tuple[DataFrame, str]:
+    """Train and save a scorer, or reuse one saved for the same inputs."""
+    meta = scorer_metadata(NUM_BUCKETS, 1.0, label_source)
+    key = fingerprint(inp.spark, [table_path(inp.data_dir, t) for t in inputs], meta)
+
+    def train(path: str) -> None:
+        save_text_scorer(fit_text_scorer(posts, NUM_BUCKETS), path, meta)
+
+    path = model_folder(inp.spark, kind, key, train, marker="meta", retrain=retrain)
     saved, _ = load_text_scorer(inp.spark, path, NUM_BUCKETS)
     return saved, path
 
 
-def text_scorer_model(inp: Inputs) -> tuple[DataFrame, str]:
-    """Fit the scorer on all good labelled lines and save it; returns the saved table and folder."""
-    return _fit_and_save(inp, _training_posts(inp, class_label(F.col("score"))), "text_scorer", "score")
+def text_scorer_model(inp: Inputs, retrain: bool = False) -> tuple[DataFrame, str]:
+    """The scorer fitted on all good labelled lines, saved; returns the saved table and folder."""
+    posts = _training_posts(inp, class_label(F.col("score")))
+    return _fit_and_save(inp, posts, "text_scorer", "score", ["scored_lines", "word_lists"], retrain)
 
 
 def train_text_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes scorer, one class per distinct score, saved with its hasher and bucket count."""
-    model, _ = text_scorer_model(Inputs(spark, data_dir))
+    model, _ = text_scorer_model(Inputs(spark, data_dir), retrain=True)
     return model
 
 
 def train_text_scorer_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorer trained on scores rounded to one decimal (at most 21 classes)."""
     inp = Inputs(spark, data_dir)
-    model, _ = _fit_and_save(inp, _training_posts(inp, rounded_label(F.col("score"), 1)), "text_scorer_rounded",
-                             "score_rounded_1")
+    posts = _training_posts(inp, rounded_label(F.col("score"), 1))
+    model, _ = _fit_and_save(inp, posts, "text_scorer_rounded", "score_rounded_1", ["scored_lines", "word_lists"],
+                             retrain=True)
     return model
 
 
@@ -80,7 +90,8 @@ def train_scorer_from_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
         class_label(F.col("score")).alias("label"), "text"
     )
     posts = sentiment.with_word_tokens(labelled, inp.lexicon).select("label", "tokens")
-    model, _ = _fit_and_save(inp, posts, "text_scorer_lexicon", "lexicon_score")
+    model, _ = _fit_and_save(inp, posts, "text_scorer_lexicon", "lexicon_score", ["raw_post_lines", "word_lists"],
+                             retrain=True)
     return model
 
 
@@ -141,13 +152,17 @@ def _scaled_split_days(inp: Inputs, asset: str):
     return scaled.persist(), mn, mx
 
 
-def price_model(inp: Inputs, asset: str = DEFAULT_ASSET) -> tuple[R.PriceModel, str]:
-    """Fit the no-intercept regression and save it with its scaler bounds."""
-    days, mn, mx = _scaled_split_days(inp, asset)
-    model = R.fit_no_intercept(days, asset, mn, mx)
-    path = inp.out("price_model")
-    save_price_model(inp.spark, model, path)
-    return load_price_model(inp.spark, path), path
+def price_model(inp: Inputs, asset: str = DEFAULT_ASSET, retrain: bool = False) -> tuple[R.PriceModel, str]:
+    """Fit the no-intercept regression and save it with its scaler bounds (or reuse a saved fit)."""
+    params = {"asset": asset, "seed": R.SPLIT_SEED, "fraction": R.TRAIN_FRACTION}
+    key = fingerprint(inp.spark, [table_path(inp.data_dir, t) for t in ("scored_lines", "market_days")], params)
+
+    def train(path: str) -> None:
+        days, mn, mx = _scaled_split_days(inp, asset)
+        save_price_model(inp.spark, R.fit_no_intercept(days, asset, mn, mx), f"{path}/model")
+
+    path = model_folder(inp.spark, "price_model", key, train, marker="model", retrain=retrain)
+    return load_price_model(inp.spark, f"{path}/model"), f"{path}/model"
 
 
 def minmax_scaled_days(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSET) -> DataFrame:
@@ -166,7 +181,7 @@ def train_test_split_days(spark: SparkSession, data_dir: str, asset: str = DEFAU
 def train_price_model(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSET) -> DataFrame:
     """Fit, evaluate and save the price model; one row with weight, bounds and hold-out error."""
     inp = Inputs(spark, data_dir)
-    model, path = price_model(inp, asset)
+    model, path = price_model(inp, asset, retrain=True)
     return spark.read.parquet(path)
 
 
@@ -263,8 +278,8 @@ def batch_forecast(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSE
 def model_round_trip(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSET) -> DataFrame:
     """Save both models, reload them and forecast with the reloaded copies."""
     inp = Inputs(spark, data_dir)
-    _, scorer_path = text_scorer_model(inp)
-    _, model_path = price_model(inp, asset)
+    _, scorer_path = text_scorer_model(inp, retrain=True)
+    _, model_path = price_model(inp, asset, retrain=True)
     scorer, _ = load_text_scorer(spark, scorer_path, NUM_BUCKETS)
     model = load_price_model(spark, model_path)
     return _forecast_batches(inp, _captured_batches(inp), scorer, model)
