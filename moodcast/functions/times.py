@@ -28,10 +28,6 @@ _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def _group(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx)
-
-
 def parse_feed_time(raw: Column) -> Column:
     """Parse a feed posting time into ``struct<date, time, ts>``.
 
@@ -39,22 +35,22 @@ def parse_feed_time(raw: Column) -> Column:
     (the offset is ignored); ``ts`` is the true UTC instant, the written time
     minus the offset.  All three are NULL when the text does not match the
     format or names an impossible date, time or offset.
+
+    One regular expression checks the shape; the fields then sit at fixed
+    positions, and ISO casts (which validate calendar dates) build the values.
     """
     ok_shape = raw.rlike(_FEED_TIME)
-    mon = _group(raw, _FEED_TIME, 1)
+    mon = F.substring(raw, 5, 3)
     month = ((F.instr(F.lit(MONTH_ABBREVIATIONS), mon) - 1) / 3 + 1).cast("int")
-    day_text = F.concat_ws(
-        "-", _group(raw, _FEED_TIME, 5), F.lpad(month.cast("string"), 2, "0"), _group(raw, _FEED_TIME, 2)
-    )
-    clock = _group(raw, _FEED_TIME, 3)
-    offset = _group(raw, _FEED_TIME, 4)
-    instant = F.try_to_timestamp(
-        F.concat(day_text, F.lit(" "), clock, offset), F.lit("yyyy-MM-dd HH:mm:ssZ")
-    )
-    ok = ok_shape & instant.isNotNull()
-    local = F.try_to_timestamp(F.concat(day_text, F.lit(" "), clock, F.lit("+0000")), F.lit("yyyy-MM-dd HH:mm:ssZ"))
+    day_text = F.concat(F.substring(raw, 27, 4), F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"),
+                        F.substring(raw, 9, 2))
+    clock = F.substring(raw, 12, 8)
+    offset = F.concat(F.substring(raw, 21, 3), F.lit(":"), F.substring(raw, 24, 2))
+    local = F.concat(day_text, F.lit("T"), clock).try_cast("timestamp_ntz")
+    instant = F.concat(day_text, F.lit("T"), clock, offset).try_cast("timestamp")
+    ok = ok_shape & local.isNotNull() & instant.isNotNull()
     return F.struct(
-        F.when(ok, utc_date(local)).alias("date"),
+        F.when(ok, local.cast("date")).alias("date"),
         F.when(ok, clock).alias("time"),
         F.when(ok, instant).alias("ts"),
     )
@@ -67,15 +63,10 @@ def parse_line_time(raw: Column) -> Column:
     fraction (kept to the microsecond) and an optional ``Z``.
     """
     ok = raw.rlike(_ISO_TIME)
-    base = F.try_to_timestamp(
-        F.concat(_group(raw, _ISO_TIME, 1), F.lit(" "), _group(raw, _ISO_TIME, 2), F.lit("+0000")),
-        F.lit("yyyy-MM-dd HH:mm:ssZ"),
-    )
-    frac_digits = _group(raw, _ISO_TIME, 4)
-    micros = F.when(
-        frac_digits == "", F.lit(0)
-    ).otherwise(F.rpad(F.substring(frac_digits, 1, 6), 6, "0").cast("long"))
-    return F.when(ok & base.isNotNull(), F.timestamp_micros(F.unix_micros(base) + micros))
+    frac = F.when(F.substring(raw, 20, 1) == ".", F.regexp_extract(raw, r"\.([0-9]+)", 1)).otherwise(F.lit(""))
+    frac6 = F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), F.rpad(F.substring(frac, 1, 6), 6, "0")))
+    iso = F.concat(F.substring(raw, 1, 10), F.lit("T"), F.substring(raw, 12, 8), frac6, F.lit("Z"))
+    return F.when(ok, iso.try_cast("timestamp"))
 
 
 def utc_date(ts: Column) -> Column:

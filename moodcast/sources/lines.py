@@ -13,22 +13,26 @@ from pyspark.sql import functions as F
 
 from moodcast.functions.times import parse_line_time, utc_date
 
-# First field lazily up to the first '||', last field after the last '||'.
-_THREE_FIELDS = r"(?s)\A(.*?)\|\|(.*)\|\|(.*)\z"
-
 # A finite decimal number, exponent form allowed.
 _DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """``struct<head, body, tail>`` of a line with at least two delimiters, else NULL."""
-    ok = line.rlike(_THREE_FIELDS)
+    """``struct<head, body, tail>`` of a line with at least two delimiters, else NULL.
+
+    ``head`` ends at the first ``||`` and ``tail`` starts after the last one;
+    the two delimiters must not overlap.
+    """
+    first = F.instr(line, "||")
+    tail = F.substring_index(line, "||", -1)
+    last = F.length(line) - F.length(tail) - 1
+    ok = (first > 0) & (last >= first + 2)
     return F.when(
         ok,
         F.struct(
-            F.regexp_extract(line, _THREE_FIELDS, 1).alias("head"),
-            F.regexp_extract(line, _THREE_FIELDS, 2).alias("body"),
-            F.regexp_extract(line, _THREE_FIELDS, 3).alias("tail"),
+            F.substring(line, F.lit(1), first - 1).alias("head"),
+            F.substring(line, first + 2, last - first - 2).alias("body"),
+            tail.alias("tail"),
         ),
     )
 
