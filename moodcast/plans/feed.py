@@ -87,12 +87,12 @@ def top_posters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def approx_distinct_authors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per posting day: estimated distinct authors (within about 1%) and exact distinct posts."""
+    """Per posting day: distinct authors of landed rows with an author, and distinct posts."""
     inp = Inputs(spark, data_dir)
-    events = inp.events.where(F.col("user").isNotNull())
-    posts = P.with_posting_time(P.distinct_posts(events, ("created_at", "time", "user")))
-    dated = posts.where(F.col("date").isNotNull()).select("id", "date", F.col("user.id").alias("user_id"))
-    return textstats.distinct_authors_daily(dated)
+    events = inp.events
+    dates = P.parsed_post_times(events).where(F.col("date").isNotNull()).select("id", "date")
+    rows = events.where(F.col("user").isNotNull()).select("id", F.col("user.id").alias("user_id"))
+    return textstats.distinct_authors_daily(rows.join(dates, "id"))
 
 
 def post_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
