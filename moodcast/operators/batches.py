@@ -2,11 +2,13 @@
 
 The k-th post in landing order (first landing time, then id) belongs to
 batch ``floor((k-1)/size)``.  A global ``row_number`` would pull the whole
-feed into one task, so the rank is built in two levels instead: posts are
-ranked within their landing hour (one window partition per hour), and each
-hour's offset is the running total of the hour counts before it.  The hour
-table has one row per hour of the feed's time span (under 9,000 a year), so
-its running total is cheap even for a very large feed.
+feed into one task, so the rank is built the way a distributed zip-with-index
+is: posts are range-partitioned on the unique key ``(time, id)`` (Spark
+samples the key to balance the ranges, so even an hour holding a third of
+all posts is split across tasks), sorted within each partition, and given
+their position inside the partition.  Each partition's offset is the running
+total of the row counts of the partitions before it; that table has one row
+per partition and is the only thing aggregated in one place.
 """
 
 from __future__ import annotations
@@ -14,21 +16,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodcast.functions.times import utc_hour
+from moodcast.session import shared_root
+
+_POSITION_BITS = 33  # monotonically_increasing_id: partition index above, row position below
 
 
 def rank_in_landing_order(posts: DataFrame, time_col: str = "first_received_at", id_col: str = "id",
-                          start: int = 0) -> DataFrame:
-    """Add ``k`` (from ``start + 1``): the post's rank by ``(time_col, id_col)``."""
-    hour = utc_hour(F.col(time_col))
-    staged = posts.withColumn("_hour", hour)
-    in_hour = Window.partitionBy("_hour").orderBy(time_col, id_col)
-    ranked = staged.withColumn("_rn", F.row_number().over(in_hour))
-    counts = staged.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_hour", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return ranked.join(offsets, "_hour").withColumn("k", F.col("_offset") + F.col("_rn") + F.lit(start)).drop(
-        "_hour", "_rn", "_offset"
+                          start: int = 0, num_partitions: int | None = None) -> DataFrame:
+    """Add ``k`` (from ``start + 1``): the post's rank by ``(time_col, id_col)``, which must be unique."""
+    spark = posts.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = posts.repartitionByRange(n, time_col, id_col).sortWithinPartitions(time_col, id_col)
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("_part", F.shiftright("_mid", _POSITION_BITS)).withColumn(
+        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    )
+    # Positions are read twice (counts and ranks); a reliable checkpoint in the
+    # shared folder fixes them once, also if a task has to run again.
+    shared_root(spark)
+    tagged = tagged.checkpoint(eager=True)
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = tagged.join(F.broadcast(offsets), "_part")
+    return ranked.withColumn("k", F.col("_offset") + F.col("_pos") + F.lit(1 + start)).drop(
+        "_mid", "_part", "_pos", "_offset"
     )
 
 
