@@ -5,11 +5,14 @@ from __future__ import annotations
 import bisect
 import math
 from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from moodcast.operators.sentiment import with_word_tokens
 from moodcast.plans import feed, models, ticks
+from moodcast.plans.inputs import Inputs
 from moodcast.sources.tables import read_table
 from tests.helpers import murmur3_bytewise_tail
 
@@ -92,7 +95,35 @@ def test_score_posts_match_brute_force(spark, data_root):
 
 def test_text_scorer_evaluation_is_consistent(spark, data_root):
     r = models.text_scorer_evaluation(spark, f"{data_root}/sf0.01").first()
-    good = models.Inputs(spark, f"{data_root}/sf0.01").scored().count()
+    good = Inputs(spark, f"{data_root}/sf0.01").scored().count()
     assert r["n_train"] + r["n_test"] == good
     assert 0.0 <= r["accuracy"] <= 1.0
     assert r["mse"] >= 0.0
+
+
+def round_half_away(score: float) -> float:
+    return float(Decimal(repr(score)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+
+
+@pytest.mark.parametrize("job, label", [("train_text_scorer", lambda s: s), ("train_text_scorer_rounded", round_half_away)])
+def test_scorer_tables_match_brute_force(spark, data_root, job, label):
+    tables = f"{data_root}/sf0.001"
+    inp = Inputs(spark, tables)
+    lines = inp.scored().select("line_no", "score")
+    tokens = with_word_tokens(inp.scored(), inp.lexicon)
+    posts = [(label(r["score"]) + 0.0, r["tokens"]) for r in tokens.select("score", "tokens").collect()]
+    assert len(posts) == lines.count()
+    classes = sorted({c for c, _ in posts})
+    n, k = len(posts), len(classes)
+    n_c = Counter(c for c, _ in posts)
+    tf, tot = Counter(), Counter()
+    for c, toks in posts:
+        for w in toks:
+            tf[(c, murmur3_bytewise_tail(w.encode("utf-8")) % 1000)] += 1
+            tot[c] += 1
+    got = getattr(models, job)(spark, tables).collect()
+    assert len(got) == k * 1000
+    for r in got:
+        c, b = r["label"], r["bucket"]
+        assert r["log_prior"] == pytest.approx(math.log(n_c[c] + 1) - math.log(n + k), abs=1e-12)
+        assert r["log_theta"] == pytest.approx(math.log(tf[(c, b)] + 1) - math.log(tot[c] + 1000), abs=1e-12)
