@@ -1,8 +1,8 @@
 """Multinomial naive Bayes text scorer over hashed term counts.
 
-Training is three aggregations: posts per class (with their token totals),
-token counts per class and bucket, and a left join of the full class x
-bucket grid onto those counts.  All are algebraic, so a class holding most
+Training is a few aggregations: posts per class (with their token totals)
+and token counts per class and bucket, gathered into one small map per
+class from which the full class x bucket table is generated.  All are algebraic, so a class holding most
 posts is combined on the map side.  With ``N`` posts, ``K`` classes, ``B``
 buckets and smoothing ``l``:
 
@@ -70,23 +70,29 @@ def fit_text_scorer(posts: DataFrame, num_buckets: int = NUM_BUCKETS, smoothing:
     n_posts, n_classes = int(totals["n"] or 0), int(totals["k"] or 0)
     if n_classes == 0:
         return spark.createDataFrame([], MODEL_SCHEMA)
+    # Seen (class, bucket) counts, one map of at most ``num_buckets`` entries
+    # per class; the dense class x bucket table is then generated per class
+    # without joining the grid against the counts.
     tf = (
         posts.select("label", F.explode("tokens").alias("w"))
         .select("label", term_bucket(F.col("w"), num_buckets).cast("int").alias("bucket"))
         .groupBy("label", "bucket")
         .agg(F.count(F.lit(1)).alias("tf"))
-    )
-    grid = per_class.select(
-        "label", "n_c", "tokens_c", F.explode(F.sequence(F.lit(0), F.lit(num_buckets - 1))).alias("bucket")
+        .groupBy("label")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "tf"))).alias("tf_map"))
     )
     lam = float(smoothing)
-    model = grid.join(tf, ["label", "bucket"], "left").select(
+    classes = per_class.join(tf, "label", "left")
+    grid = classes.select(
+        "label", "n_c", "tokens_c", "tf_map",
+        F.explode(F.sequence(F.lit(0), F.lit(num_buckets - 1))).alias("bucket"),
+    )
+    seen = F.coalesce(F.try_element_at(F.col("tf_map"), F.col("bucket")), F.lit(0))
+    model = grid.select(
         "label",
         "bucket",
         (F.log(F.col("n_c") + lam) - F.log(F.lit(n_posts + n_classes * lam))).alias("log_prior"),
-        (F.log(F.coalesce(F.col("tf"), F.lit(0)) + lam) - F.log(F.col("tokens_c") + num_buckets * lam)).alias(
-            "log_theta"
-        ),
+        (F.log(seen + lam) - F.log(F.col("tokens_c") + num_buckets * lam)).alias("log_theta"),
     )
     return model
 

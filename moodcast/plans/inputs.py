@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodcast.operators.prices import for_asset, price_delta_history
 from moodcast.session import job_dir, use_utc
@@ -15,6 +14,23 @@ from moodcast.sources.word_lists import Lexicon
 
 DEFAULT_ASSET = "BTC"
 
+# Tables whose rows carry text that jobs clean and tokenize row by row.
+TEXT_TABLES = ("post_events", "scored_lines", "raw_post_lines", "capture_rows")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer partitions than the cluster has cores.
+
+    Text cleaning is CPU-bound per row; a small or unsplittable file would
+    otherwise leave it to one task.  A table already read in at least as
+    many partitions as there are cores (any large table) is left as it is,
+    so no shuffle is added where it would not pay.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
 
 class Inputs:
     """Tables of one data folder, read on first use with declared schemas.
@@ -29,7 +45,10 @@ class Inputs:
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        df = read_table(self.spark, self.data_dir, name)
+        if name in TEXT_TABLES:
+            df = spread(df)
+        return df
 
     @property
     def events(self) -> DataFrame:
@@ -62,7 +81,3 @@ class Inputs:
 
     def out(self, job: str) -> str:
         return job_dir(self.spark, job)
-
-
-def sorted_by(df: DataFrame, *cols: str) -> DataFrame:
-    return df.orderBy(*[F.col(c) for c in cols])

@@ -20,7 +20,8 @@ def _norm(v, digits: int = 9):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        if v == 0:
+        if abs(v) < 1e-9:
+            # Sums of the same values in another order differ by rounding noise.
             return 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, (np.floating,)):
