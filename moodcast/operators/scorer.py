@@ -137,6 +137,9 @@ def predict_labels(labels: np.ndarray, prior: np.ndarray, theta_t: np.ndarray,
     return out
 
 
+_LOADED: dict = {}
+
+
 class ScorerMatrix:
     """A fitted model as dense arrays: labels ascending, priors and a ``B x K`` matrix."""
 
@@ -146,7 +149,24 @@ class ScorerMatrix:
         self.theta_t = np.ascontiguousarray(theta.T)
 
     @classmethod
-    def from_model(cls, model: DataFrame, num_buckets: int = NUM_BUCKETS) -> "ScorerMatrix":
+    def from_model(cls, model: DataFrame, num_buckets: int = NUM_BUCKETS,
+                   saved_at: str | None = None) -> "ScorerMatrix":
+        """Dense arrays of a model table.
+
+        ``saved_at`` names the folder of a saved, immutable model; its arrays
+        are kept for the next job in this process that scores with it.
+        """
+        key = (saved_at, num_buckets)
+        if saved_at is not None and key in _LOADED:
+            return _LOADED[key]
+        matrix = cls._build(model, num_buckets)
+        if saved_at is not None:
+            _LOADED.clear()
+            _LOADED[key] = matrix
+        return matrix
+
+    @classmethod
+    def _build(cls, model: DataFrame, num_buckets: int) -> "ScorerMatrix":
         pdf = arrow_to_pandas(model.select("label", "bucket", "log_prior", "log_theta"))
         labels = np.sort(pdf["label"].unique())
         k = len(labels)
@@ -184,7 +204,7 @@ def model_matrix_bytes(model: DataFrame) -> int:
 
 def label_posts(posts: DataFrame, model: DataFrame, keep: Sequence[str], tokens_col: str = "tokens",
                 num_buckets: int = NUM_BUCKETS, matrix: ScorerMatrix | None = None,
-                max_matrix_bytes: int = MAX_MATRIX_BYTES) -> DataFrame:
+                max_matrix_bytes: int = MAX_MATRIX_BYTES, saved_at: str | None = None) -> DataFrame:
     """Add ``predicted_score`` to posts holding a token array.
 
     ``keep`` names the columns carried through (they must have flat types).
@@ -195,7 +215,7 @@ def label_posts(posts: DataFrame, model: DataFrame, keep: Sequence[str], tokens_
     if matrix is None and model_matrix_bytes(model) > max_matrix_bytes:
         return _label_posts_by_join(posts, model, keep, tokens_col, num_buckets)
     if matrix is None:
-        matrix = ScorerMatrix.from_model(model, num_buckets)
+        matrix = ScorerMatrix.from_model(model, num_buckets, saved_at)
     spark: SparkSession = posts.sparkSession
     # Plain arrays travel in the broadcast; the scoring code travels by value.
     matrix_bc = spark.sparkContext.broadcast(matrix.arrays())

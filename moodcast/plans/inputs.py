@@ -32,6 +32,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+
 class Inputs:
     """Tables of one data folder, read on first use with declared schemas.
 

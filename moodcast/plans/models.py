@@ -107,16 +107,18 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _label_feed_posts(inp: Inputs, posts: DataFrame, model: DataFrame, keep: list[str]) -> DataFrame:
+def _label_feed_posts(inp: Inputs, posts: DataFrame, model: DataFrame, keep: list[str],
+                      saved_at: str | None = None) -> DataFrame:
     tokens = sentiment.with_word_tokens(posts, inp.lexicon)
-    return label_posts(tokens.withColumn("n_tokens", F.size("tokens").cast("int")), model, keep + ["n_tokens"])
+    return label_posts(tokens.withColumn("n_tokens", F.size("tokens").cast("int")), model, keep + ["n_tokens"],
+                       saved_at=saved_at)
 
 
 def score_posts_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed post labelled with the scorer's most likely score class."""
     inp = Inputs(spark, data_dir)
-    model, _ = text_scorer_model(inp)
-    labelled = _label_feed_posts(inp, sentiment.post_texts(inp.events), model, ["id"])
+    model, path = text_scorer_model(inp)
+    labelled = _label_feed_posts(inp, sentiment.post_texts(inp.events), model, ["id"], saved_at=path)
     return labelled.select("id", "n_tokens", "predicted_score")
 
 
@@ -234,10 +236,11 @@ def sgd_price_model(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASS
 
 # -- forecasts --------------------------------------------------------------
 
-def _forecast_batches(inp: Inputs, captured: DataFrame, scorer: DataFrame, model: R.PriceModel) -> DataFrame:
+def _forecast_batches(inp: Inputs, captured: DataFrame, scorer: DataFrame, model: R.PriceModel,
+                      scorer_path: str | None = None) -> DataFrame:
     batches = captured.select("batch_no").distinct()
     posts = captured.where(F.col("text").isNotNull()).select("batch_no", "text")
-    labelled = _label_feed_posts(inp, posts, scorer, ["batch_no"])
+    labelled = _label_feed_posts(inp, posts, scorer, ["batch_no"], saved_at=scorer_path)
     per_batch = forecast(labelled, model, ["batch_no"])
     joined = batches.join(per_batch, "batch_no", "left")
     return joined.select(
@@ -269,7 +272,7 @@ def batch_forecast(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSE
         _, model_path = price_model(inp, asset)
     scorer, _ = load_text_scorer(spark, scorer_path, NUM_BUCKETS)
     model = load_price_model(spark, model_path)
-    result = _forecast_batches(inp, _captured_batches(inp), scorer, model)
+    result = _forecast_batches(inp, _captured_batches(inp), scorer, model, scorer_path)
     log = inp.out("forecast_log")
     append_forecast(result, log)
     return spark.read.parquet(log).select("batch_no", "n_posts", "avg_score", "predicted_diff")
@@ -288,10 +291,10 @@ def model_round_trip(spark: SparkSession, data_dir: str, asset: str = DEFAULT_AS
 def daily_forecast_backtest(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSET) -> DataFrame:
     """Replay the forecast per posting day and compare it with the actual change."""
     inp = Inputs(spark, data_dir)
-    scorer, _ = text_scorer_model(inp)
+    scorer, scorer_path = text_scorer_model(inp)
     model, _ = price_model(inp, asset)
     posts = P.dated_posts(inp.events).select("date", "text")
-    labelled = _label_feed_posts(inp, posts, scorer, ["date"])
+    labelled = _label_feed_posts(inp, posts, scorer, ["date"], saved_at=scorer_path)
     daily = forecast(labelled, model, ["date"])
     actual = inp.asset_deltas(asset).select("date", F.col("price_diff").alias("actual_diff"))
     out = daily.join(actual, "date", "left")

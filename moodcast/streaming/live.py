@@ -311,7 +311,7 @@ def stream_forecast(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASS
     _, scorer_path = text_scorer_model(inp)
     _, model_path = price_model(inp, asset)
     scorer, _ = load_text_scorer(spark, scorer_path)
-    matrix = ScorerMatrix.from_model(scorer)
+    matrix = ScorerMatrix.from_model(scorer, saved_at=scorer_path)
     model = load_price_model(spark, model_path)
     out = inp.out("stream_forecast")
     stream = forecast_stream(read_post_stream(spark, data_dir, FEED_FILES), inp.lexicon, matrix, model)
