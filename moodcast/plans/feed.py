@@ -246,3 +246,42 @@ def word_list_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return member.select("word", F.explode(kinds).alias("kind"))
+
+
+def feed_mood_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting day and language: distinct posts and their mean word-list score.
+
+    The word lists are English; a language whose posts mostly score 0 shows
+    where the lists cannot read the feed.  A post without a language is
+    reported under NULL.
+    """
+    inp = Inputs(spark, data_dir)
+    posts = P.dated_posts(inp.events, extra=("text", "lang"))
+    scored = sentiment.with_lexicon_score(posts, inp.lexicon)
+    return scored.groupBy("date", "lang").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.avg("score").alias("avg_score"),
+        F.avg((F.col("score") == 0).cast("double")).alias("neutral_share"),
+    )
+
+
+def top_author_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting day: the most active author and the share of the day's posts they wrote.
+
+    Promotional accounts can crowd the feed; this shows on which days one
+    author dominates.  Ties go to the smaller author id.  Counting per day
+    and author is algebraic, so a prolific author is combined map-side.
+    """
+    inp = Inputs(spark, data_dir)
+    events = inp.events.where(F.col("user").isNotNull())
+    posts = P.with_posting_time(P.distinct_posts(events, ("created_at", "time", "user")))
+    dated = posts.where(F.col("date").isNotNull()).select("date", F.col("user.id").alias("user_id"))
+    per_author = dated.groupBy("date", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_author.groupBy("date").agg(
+        F.sum("n").alias("n_posts"),
+        F.max_by(F.struct("n", "user_id"), F.struct(F.col("n"), -F.col("user_id"))).alias("top"),
+    )
+    return per_day.select(
+        "date", "n_posts", F.col("top.user_id").alias("top_user_id"), F.col("top.n").alias("top_posts"),
+        (F.col("top.n") / F.col("n_posts")).alias("top_share"),
+    )
