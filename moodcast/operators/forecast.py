@@ -26,8 +26,8 @@ def scaled_with(model: PriceModel, avg: Column, lo: float = SCALE_LO, hi: float
 def predicted_diff(model: PriceModel, avg: Column, apply_scaler: bool = True, multiplier: float = 1.0) -> Column:
     """``weight * scaled(avg) + intercept``; NULL when the mean or the weight is NULL.
 
-    ``apply_scaler=False, multiplier=5000`` reproduces the display formula of
-    the original web page, which skipped the scaler.
+    ``apply_scaler=False, multiplier=5000`` gives the dashboard's display
+    formula, which applies the weight to the raw mean and scales the result.
     """
     if model.weight is None:
         return F.lit(None).cast("double")

@@ -3,10 +3,10 @@
 The regression explains a day's price change by that day's mean sentiment,
 min-max scaled onto [-10, 10].  Its inputs are one row per day, so every fit
 reduces to a handful of sums computed in one Spark aggregation; only those
-sums reach the driver.  Gradient descent, which the original trainer used,
-is replayed on the driver from the same sums (the full-batch gradient of a
-no-intercept least-squares fit depends on the data only through
-``sum(x*x)``, ``sum(x*y)`` and the day count).
+sums reach the driver.  Gradient descent, the classic trainer for this
+model, is replayed on the driver from the same sums (the full-batch
+gradient of a no-intercept least-squares fit depends on the data only
+through ``sum(x*x)``, ``sum(x*y)`` and the day count).
 """
 
 from __future__ import annotations
@@ -136,7 +136,7 @@ def gradient_descent(sxx: float, sxy: float, m: int, iterations: int = 1000, ste
     return w, t
 
 
-def predictions(days: DataFrame, model: PriceModel, x: str = "scaled_score") -> F.Column:
+def predictions(model: PriceModel, x: str = "scaled_score") -> F.Column:
     if model.weight is None:
         return F.lit(None).cast("double")
     return F.lit(model.weight) * F.col(x) + F.lit(model.intercept or 0.0)

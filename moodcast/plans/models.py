@@ -203,7 +203,7 @@ def price_model_predictions(spark: SparkSession, data_dir: str, asset: str = DEF
     inp = Inputs(spark, data_dir)
     model, _ = price_model(inp, asset)
     days, _, _ = _scaled_split_days(inp, asset)
-    predicted = R.predictions(days, model)
+    predicted = R.predictions(model)
     return days.select(
         "date",
         "is_train",

@@ -1,6 +1,6 @@
 """Text outputs: one tuple-shaped line per row, and headerless CSV.
 
-The project's text outputs print each row as ``(a,b,c)``; nested values
+Text outputs print each row as ``(a,b,c)``; nested values
 (arrays, structs) are written as JSON inside the tuple.
 """
 

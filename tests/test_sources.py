@@ -1,4 +1,4 @@
-"""File readers for the original text formats, on small made-up files."""
+"""File readers for the text formats (CSV, double-pipe lines, JSON lines, word lists), on small made-up files."""
 
 from __future__ import annotations
 
