@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodcast.functions.text import mentions_keyword
+from moodcast.functions.text import cut_at_link, mentions_keyword, normalize_text
 from moodcast.functions.times import parse_feed_time, utc_date
 
 DEFAULT_KEYWORDS = ("bitcoin",)
@@ -76,6 +76,19 @@ def dated_posts(events: DataFrame, extra: Sequence[str] = ("text",)) -> DataFram
     return posts.where(F.col("date").isNotNull()).select("id", "date", "time_of_day", "ts", *extra)
 
 
+def clean_posts(dated: DataFrame, with_time: bool = True) -> DataFrame:
+    """Posts as (date, time, text) or (date, text) with link-free normalised text.
+
+    ``dated`` holds ``dated_posts`` rows; the text is lower-cased, every
+    character outside ASCII letters, digits and underscore becomes a space,
+    and everything from the first ``https`` on is dropped.
+    """
+    text = cut_at_link(normalize_text(F.col("text"))).alias("text")
+    if with_time:
+        return dated.select("id", "date", F.col("time_of_day").alias("time"), text)
+    return dated.select("id", "date", text)
+
+
 def flatten_feed_posts(events: DataFrame) -> DataFrame:
     """One row per post id with the author's id, name, location and follower count."""
     posts = distinct_posts(events, ("created_at", "time", "text", "lang", "user"))

@@ -60,6 +60,16 @@ def rounded_label(score: F.Column, decimals: int = 1) -> F.Column:
     return class_label(F.round(score.cast("decimal(38,18)"), decimals).cast("double"))
 
 
+def hashed_tf(posts: DataFrame, key: str = "id", num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """Raw term counts per post and hash bucket: ``key, bucket, tf`` (no inverse document weight)."""
+    return (
+        posts.select(key, F.explode("tokens").alias("w"))
+        .select(key, term_bucket(F.col("w"), num_buckets).cast("int").alias("bucket"))
+        .groupBy(key, "bucket")
+        .agg(F.count(F.lit(1)).alias("tf"))
+    )
+
+
 def fit_text_scorer(posts: DataFrame, num_buckets: int = NUM_BUCKETS, smoothing: float = 1.0) -> DataFrame:
     """Fit on ``label double, tokens array<string>``; one row per class and bucket."""
     spark = posts.sparkSession

@@ -46,9 +46,19 @@ def post_lexicon_scores(events: DataFrame, lex: Lexicon) -> DataFrame:
     return with_lexicon_score(post_texts(events), lex).select("id", "n_tokens", "score")
 
 
+def drop_empty_posts(scored: DataFrame) -> DataFrame:
+    """Posts with at least one token left after stop-word removal."""
+    return scored.where(F.col("n_tokens") > 0)
+
+
+def drop_neutral_posts(scored: DataFrame) -> DataFrame:
+    """Posts whose word-list score is not 0."""
+    return scored.where(F.col("score") != 0)
+
+
 def nonneutral(scored: DataFrame) -> DataFrame:
     """Posts with at least one token left and a non-zero score."""
-    return scored.where((F.col("n_tokens") > 0) & (F.col("score") != 0))
+    return drop_neutral_posts(drop_empty_posts(scored))
 
 
 def with_feed_line(scored: DataFrame, text_col: str = "text") -> DataFrame:
@@ -101,6 +111,12 @@ def posts_with_price(posts: DataFrame, asset_deltas: DataFrame) -> DataFrame:
     return posts.join(asset_deltas, "date")
 
 
+def ordered_series(df: DataFrame, by: str = "date", limit: int | None = None) -> DataFrame:
+    """A daily table in ``by`` order, optionally only its first ``limit`` rows (a preview)."""
+    out = df.orderBy(by)
+    return out.limit(limit) if limit is not None else out
+
+
 def day_bundles(scored: DataFrame) -> DataFrame:
     """Per day: all ``(text, score)`` pairs, sorted by text (binary order) then score.
 

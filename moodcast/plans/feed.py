@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodcast.functions.text import cut_at_link, normalize_text
 from moodcast.operators import posts as P
 from moodcast.operators import sentiment, textstats
 from moodcast.operators.batches import assign_batches
@@ -63,11 +62,7 @@ def clean_feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = inp.out("clean_feed_posts")
     events = inp.events
     P.quarantined_events(events).write.parquet(f"{out}/quarantine")
-    posts = P.dated_posts(events)
-    clean = posts.select(
-        "id", "date", F.col("time_of_day").alias("time"), cut_at_link(normalize_text(F.col("text"))).alias("text")
-    )
-    clean.write.parquet(f"{out}/day_time_text")
+    P.clean_posts(P.dated_posts(events), with_time=True).write.parquet(f"{out}/day_time_text")
     stored = spark.read.parquet(f"{out}/day_time_text")
     stored.select("date", "text").write.parquet(f"{out}/day_text")
     return stored

@@ -106,7 +106,7 @@ def ordered_training_preview(spark: SparkSession, data_dir: str, asset: str = DE
                              n: int = 20) -> DataFrame:
     """The ``n`` earliest days of the training table, in date order."""
     inp = Inputs(spark, data_dir)
-    return sentiment.training_table(inp.scored(), inp.asset_deltas(asset)).orderBy("date").limit(n)
+    return sentiment.ordered_series(sentiment.training_table(inp.scored(), inp.asset_deltas(asset)), "date", n)
 
 
 def sentiment_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

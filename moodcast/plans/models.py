@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodcast.functions.hashing import NUM_BUCKETS, split_fraction, term_bucket
+from moodcast.functions.hashing import NUM_BUCKETS, split_fraction
 from moodcast.operators import posts as P
 from moodcast.operators import regression as R
 from moodcast.operators import sentiment
@@ -20,6 +20,7 @@ from moodcast.operators.forecast import forecast
 from moodcast.operators.scorer import (
     class_label,
     fit_text_scorer,
+    hashed_tf,
     label_posts,
     rounded_label,
     scorer_metadata,
@@ -99,12 +100,7 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post and hash bucket: the raw count of the post's tokens in that bucket."""
     inp = Inputs(spark, data_dir)
     posts = sentiment.with_word_tokens(sentiment.post_texts(inp.events), inp.lexicon)
-    return (
-        posts.select("id", F.explode("tokens").alias("w"))
-        .select("id", term_bucket(F.col("w")).cast("int").alias("bucket"))
-        .groupBy("id", "bucket")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
+    return hashed_tf(posts, "id", NUM_BUCKETS)
 
 
 def _label_feed_posts(inp: Inputs, posts: DataFrame, model: DataFrame, keep: list[str],

@@ -100,3 +100,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
     )
+
+
+def read_scored_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled post lines from text files, parsed; see ``parse_scored_lines``."""
+    return parse_scored_lines(read_lines(spark, path))
+
+
+def read_raw_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Raw post lines from text files, parsed; see ``parse_raw_lines``."""
+    return parse_raw_lines(read_lines(spark, path))
