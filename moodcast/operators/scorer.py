@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodcast.functions.hashing import HASHER_NAME, NUM_BUCKETS, term_bucket, token_buckets
+from moodcast.session import shared_root
 
 # Executors need not have this package installed to run the scoring tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -244,6 +245,10 @@ def _label_posts_by_join(posts: DataFrame, model: DataFrame, keep: list[str], to
     takes the label with the largest prior.
     """
     base = posts.select(*keep, F.col(tokens_col).alias("_tokens")).withColumn("_pid", F.monotonically_increasing_id())
+    # The generated ids are read by several branches; a reliable checkpoint in
+    # the shared folder fixes them, so a re-run task cannot renumber posts.
+    shared_root(posts.sparkSession)
+    base = base.checkpoint(eager=True)
     tf = (
         base.select("_pid", F.explode("_tokens").alias("w"))
         .select("_pid", term_bucket(F.col("w"), num_buckets).cast("int").alias("bucket"))
