@@ -61,17 +61,19 @@ def rounded_label(score: F.Column, decimals: int = 1) -> F.Column:
     return class_label(F.round(score.cast("decimal(38,18)"), decimals).cast("double"))
 
 
-def hashed_tf(posts: DataFrame, key: str = "id", num_buckets: int = NUM_BUCKETS) -> DataFrame:
+def hashed_tf(posts: DataFrame, key: str = "id", num_buckets: int = NUM_BUCKETS,
+              hasher: str = HASHER_NAME) -> DataFrame:
     """Raw term counts per post and hash bucket: ``key, bucket, tf`` (no inverse document weight)."""
     return (
         posts.select(key, F.explode("tokens").alias("w"))
-        .select(key, term_bucket(F.col("w"), num_buckets).cast("int").alias("bucket"))
+        .select(key, term_bucket(F.col("w"), num_buckets, hasher).cast("int").alias("bucket"))
         .groupBy(key, "bucket")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
 
 
-def fit_text_scorer(posts: DataFrame, num_buckets: int = NUM_BUCKETS, smoothing: float = 1.0) -> DataFrame:
+def fit_text_scorer(posts: DataFrame, num_buckets: int = NUM_BUCKETS, smoothing: float = 1.0,
+                    hasher: str = HASHER_NAME) -> DataFrame:
     """Fit on ``label double, tokens array<string>``; one row per class and bucket."""
     spark = posts.sparkSession
     per_class = posts.groupBy("label").agg(
@@ -86,7 +88,7 @@ def fit_text_scorer(posts: DataFrame, num_buckets: int = NUM_BUCKETS, smoothing:
     # without joining the grid against the counts.
     tf = (
         posts.select("label", F.explode("tokens").alias("w"))
-        .select("label", term_bucket(F.col("w"), num_buckets).cast("int").alias("bucket"))
+        .select("label", term_bucket(F.col("w"), num_buckets, hasher).cast("int").alias("bucket"))
         .groupBy("label", "bucket")
         .agg(F.count(F.lit(1)).alias("tf"))
         .groupBy("label")
@@ -215,7 +217,8 @@ def model_matrix_bytes(model: DataFrame) -> int:
 
 def label_posts(posts: DataFrame, model: DataFrame, keep: Sequence[str], tokens_col: str = "tokens",
                 num_buckets: int = NUM_BUCKETS, matrix: ScorerMatrix | None = None,
-                max_matrix_bytes: int = MAX_MATRIX_BYTES, saved_at: str | None = None) -> DataFrame:
+                max_matrix_bytes: int = MAX_MATRIX_BYTES, saved_at: str | None = None,
+                hasher: str = HASHER_NAME) -> DataFrame:
     """Add ``predicted_score`` to posts holding a token array.
 
     ``keep`` names the columns carried through (they must have flat types).
@@ -224,20 +227,20 @@ def label_posts(posts: DataFrame, model: DataFrame, keep: Sequence[str], tokens_
     """
     keep = list(keep)
     if matrix is None and model_matrix_bytes(model) > max_matrix_bytes:
-        return _label_posts_by_join(posts, model, keep, tokens_col, num_buckets)
+        return _label_posts_by_join(posts, model, keep, tokens_col, num_buckets, hasher)
     if matrix is None:
         matrix = ScorerMatrix.from_model(model, num_buckets, saved_at)
     spark: SparkSession = posts.sparkSession
     # Plain arrays travel in the broadcast; the scoring code travels by value.
     matrix_bc = spark.sparkContext.broadcast(matrix.arrays())
-    staged = posts.select(*keep, token_buckets(F.col(tokens_col), num_buckets).alias("_buckets"))
+    staged = posts.select(*keep, token_buckets(F.col(tokens_col), num_buckets, hasher).alias("_buckets"))
     fields = [f for f in staged.schema.fields if f.name in keep]
     schema = T.StructType(fields + [T.StructField("predicted_score", T.DoubleType())])
     return staged.mapInPandas(_label_batches(matrix_bc, keep), schema)
 
 
 def _label_posts_by_join(posts: DataFrame, model: DataFrame, keep: list[str], tokens_col: str,
-                         num_buckets: int) -> DataFrame:
+                         num_buckets: int, hasher: str) -> DataFrame:
     """Score by joining token buckets to the model table, for models too large to broadcast.
 
     The model is dense (every class has every bucket), so a post with
@@ -251,7 +254,7 @@ def _label_posts_by_join(posts: DataFrame, model: DataFrame, keep: list[str], to
     base = base.checkpoint(eager=True)
     tf = (
         base.select("_pid", F.explode("_tokens").alias("w"))
-        .select("_pid", term_bucket(F.col("w"), num_buckets).cast("int").alias("bucket"))
+        .select("_pid", term_bucket(F.col("w"), num_buckets, hasher).cast("int").alias("bucket"))
         .groupBy("_pid", "bucket")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
@@ -272,9 +275,10 @@ def _label_posts_by_join(posts: DataFrame, model: DataFrame, keep: list[str], to
     )
 
 
-def scorer_metadata(num_buckets: int = NUM_BUCKETS, smoothing: float = 1.0, label_source: str = "score") -> dict:
+def scorer_metadata(num_buckets: int = NUM_BUCKETS, smoothing: float = 1.0, label_source: str = "score",
+                    hasher: str = HASHER_NAME) -> dict:
     return {
-        "hasher": HASHER_NAME,
+        "hasher": hasher,
         "num_buckets": num_buckets,
         "smoothing": smoothing,
         "label_source": label_source,

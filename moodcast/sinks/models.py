@@ -62,10 +62,12 @@ def save_text_scorer(model: DataFrame, path: str, meta: dict) -> None:
     spark.createDataFrame([row], META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
 
 
-def load_text_scorer(spark: SparkSession, path: str, num_buckets: int | None = None) -> tuple[DataFrame, dict]:
+def load_text_scorer(spark: SparkSession, path: str, num_buckets: int | None = None,
+                     hasher: str = HASHER_NAME) -> tuple[DataFrame, dict]:
+    """Load a saved scorer, refusing one built with another hasher or bucket count."""
     meta = spark.read.schema(META_SCHEMA).parquet(f"{path}/meta").first().asDict()
-    if meta["hasher"] != HASHER_NAME:
-        raise IncompatibleModel(f"model at {path} uses hasher {meta['hasher']!r}, not {HASHER_NAME!r}")
+    if meta["hasher"] != hasher:
+        raise IncompatibleModel(f"model at {path} uses hasher {meta['hasher']!r}, not {hasher!r}")
     if num_buckets is not None and meta["num_buckets"] != num_buckets:
         raise IncompatibleModel(f"model at {path} has {meta['num_buckets']} buckets, not {num_buckets}")
     return spark.read.parquet(f"{path}/model"), meta

@@ -141,3 +141,27 @@ def test_gradient_descent_matches_per_day_iteration():
     got_w, got_t = R.gradient_descent(sxx, sxy, m, 1000, 1.0, 0.001)
     assert got_t == t_run
     assert got_w == pytest.approx(w, rel=1e-12)
+
+
+def test_md5_hasher_buckets_and_model_metadata(spark, training, scratch_dir):
+    import hashlib
+
+    from moodcast.functions.hashing import MD5, MURMUR3, term_bucket
+    from moodcast.operators.scorer import scorer_metadata
+    from moodcast.sinks.models import IncompatibleModel, load_text_scorer, save_text_scorer
+
+    words = ["bitcoin", "café", "", "ビットコイン"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    got = [r[0] for r in df.select(term_bucket(F.col("w"), 1000, MD5)).collect()]
+    want = [int.from_bytes(hashlib.md5(w.encode("utf-8")).digest()[:4], "big") % 1000 for w in words]
+    assert got == want
+
+    model = fit_text_scorer(training, hasher=MD5)
+    save_text_scorer(model, scratch_dir, scorer_metadata(hasher=MD5))
+    loaded, meta = load_text_scorer(spark, scratch_dir, 1000, hasher=MD5)
+    assert meta["hasher"] == MD5 and loaded.count() == 4000
+    with pytest.raises(IncompatibleModel):
+        load_text_scorer(spark, scratch_dir, 1000, hasher=MURMUR3)
+    posts = spark.createDataFrame([(1, ["good", "gain"]), (2, ["bad", "crash"])], "id long, tokens array<string>")
+    labels = {r["id"]: r["predicted_score"] for r in label_posts(posts, loaded, ["id"], hasher=MD5).collect()}
+    assert labels == {1: 0.5, 2: -0.25}
