@@ -39,7 +39,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_MATRIX_BYTES = 256 * 1024 * 1024
 SCORE_DECIMALS = 9
-_TOKENS_PER_CHUNK = 4096
+_TOKENS_PER_CHUNK = 2048
 
 MODEL_SCHEMA = T.StructType(
     [
@@ -126,9 +126,11 @@ def predict_labels(labels: np.ndarray, prior: np.ndarray, theta_t: np.ndarray,
                    buckets: Sequence[np.ndarray]) -> np.ndarray:
     """Predicted label for each post given its token buckets.
 
-    ``theta_t`` is the ``B x K`` transposed log-likelihood matrix.  Posts are
-    scored in chunks of about ``_TOKENS_PER_CHUNK`` tokens, so memory stays
-    bounded whatever the batch size.
+    ``theta_t`` is the ``B x K`` transposed log-likelihood matrix.  A post's
+    class scores are its prior plus the sum of the gathered rows of its
+    tokens (``np.add.reduceat`` over consecutive rows).  Posts are scored in
+    chunks of about ``_TOKENS_PER_CHUNK`` tokens, so memory stays bounded
+    whatever the batch size.
     """
     n = len(buckets)
     out = np.empty(n)
@@ -141,9 +143,11 @@ def predict_labels(labels: np.ndarray, prior: np.ndarray, theta_t: np.ndarray,
             stop += 1
         scores = np.tile(prior, (stop - start, 1))
         if total:
+            chunk_lengths = lengths[start:stop]
             flat = np.concatenate([np.asarray(b, dtype=np.int64) for b in buckets[start:stop]])
-            owner = np.repeat(np.arange(stop - start), lengths[start:stop])
-            np.add.at(scores, owner, theta_t[flat])
+            offsets = np.concatenate(([0], np.cumsum(chunk_lengths)[:-1]))
+            has_tokens = chunk_lengths > 0
+            scores[has_tokens] += np.add.reduceat(theta_t[flat], offsets[has_tokens], axis=0)
         scores = np.round(scores, SCORE_DECIMALS)
         out[start:stop] = labels[np.argmax(scores, axis=1)]
         start = stop
