@@ -127,3 +127,44 @@ def test_scorer_tables_match_brute_force(spark, data_root, job, label):
         c, b = r["label"], r["bucket"]
         assert r["log_prior"] == pytest.approx(math.log(n_c[c] + 1) - math.log(n + k), abs=1e-12)
         assert r["log_theta"] == pytest.approx(math.log(tf[(c, b)] + 1) - math.log(tot[c] + 1000), abs=1e-12)
+
+
+def test_batch_forecast_matches_its_parts(spark, data_root):
+    from moodcast.sinks.models import load_price_model
+
+    tables = f"{data_root}/sf0.01"
+    inp = Inputs(spark, tables)
+    scorer, _ = models.text_scorer_model(inp)
+    price, path = models.price_model(inp)
+    rows = read_table(spark, tables, "capture_rows")
+    labelled = models._label_feed_posts(inp, rows.where(F.col("text").isNotNull()).select("batch_no", "text"),
+                                        scorer, ["batch_no"])
+    labels = {}
+    for r in labelled.collect():
+        labels.setdefault(r["batch_no"], []).append(r["predicted_score"])
+    model = load_price_model(spark, path)
+    got = {r["batch_no"]: r for r in models.batch_forecast(spark, tables).collect()}
+    assert set(got) == {r[0] for r in rows.select("batch_no").distinct().collect()}
+    for b, r in got.items():
+        xs = labels.get(b, [])
+        assert r["n_posts"] == len(xs)
+        if not xs:
+            assert r["avg_score"] is None and r["predicted_diff"] is None
+            continue
+        avg = sum(xs) / len(xs)
+        assert r["avg_score"] == pytest.approx(avg, abs=1e-12)
+        span = model.score_max - model.score_min
+        scaled = 0.0 if span == 0 else (avg - model.score_min) / span * 20 - 10
+        assert r["predicted_diff"] == pytest.approx(model.weight * scaled + model.intercept, rel=1e-9, abs=1e-9)
+    again = {r["batch_no"]: tuple(r) for r in models.model_round_trip(spark, tables).collect()}
+    assert again == {b: tuple(r) for b, r in got.items()}
+
+
+def test_text_scorer_evaluation_split_by_line_hash(spark, data_root):
+    import hashlib
+
+    tables = f"{data_root}/sf0.01"
+    line_nos = [r[0] for r in Inputs(spark, tables).scored().select("line_no").collect()]
+    n_train = sum(int.from_bytes(hashlib.md5(f"11:{n}".encode()).digest()[:4], "big") / 2**32 < 0.6 for n in line_nos)
+    r = models.text_scorer_evaluation(spark, tables).first()
+    assert (r["n_train"], r["n_test"]) == (n_train, len(line_nos) - n_train)
