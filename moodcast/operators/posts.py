@@ -2,7 +2,7 @@
 
 The same event can land several times.  Posts are keyed by ``id``; repeated
 landings carry the same posting time and text and differ only in
-``received_at``.  ``distinct_posts`` collapses them with one hash
+``received_at``.  ``distinct_posts`` collapses them with one
 aggregation on ``id`` (ids are spread evenly, so no task gets a hot key)
 and carries only the columns the caller asks for.
 """

@@ -1,7 +1,7 @@
 """Jobs over the landed feed: cleaning, tracking, validation and text counts.
 
 Feed events repeat; every job that counts posts first collapses landings to
-one row per post id with ``distinct_posts`` (a hash aggregation on an
+one row per post id with ``distinct_posts`` (one aggregation on an
 evenly spread key), carrying only the columns it needs.
 """
 
