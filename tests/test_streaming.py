@@ -106,3 +106,24 @@ def test_archive_round_trip_keeps_events_whole(spark, tables, scratch_dir):
     got = live.read_archive(spark, f"{scratch_dir}/archive")
     want = events.where(P.is_tracked(["bitcoin"], None))
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_post_count_and_rate_keep_state_across_restart(spark, tables, scratch_dir):
+    events = read_table(spark, tables, "post_events")
+    landing = f"{scratch_dir}/landing"
+    count_out, rate_out = f"{scratch_dir}/count", f"{scratch_dir}/rate"
+
+    first, second = land_in_two_parts(events, landing, "received_at")
+    for part, df in ((1, first), (2, second)):
+        df.coalesce(1).write.parquet(f"{landing}/part={part}")
+        live.drain(live._upsert(live.post_count_stream(read_post_stream(spark, landing, "*.parquet")), count_out,
+                                "complete"))
+        live.drain(live._upsert(live.post_rate_stream(read_post_stream(spark, landing, "*.parquet")), rate_out))
+
+    tracked = events.where(P.is_tracked())
+    assert read_latest(spark, f"{count_out}/table", []).first()["n_posts"] == tracked.count()
+    got = read_latest(spark, f"{rate_out}/table", ["window_start"])
+    want = events.groupBy(F.window("received_at", "1 minute").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(P.is_tracked()).alias("n_tracked")
+    )
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
