@@ -127,3 +127,32 @@ def test_post_count_and_rate_keep_state_across_restart(spark, tables, scratch_di
         F.count(F.lit(1)).alias("n_rows"), F.count_if(P.is_tracked()).alias("n_tracked")
     )
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
+
+
+def test_stream_forecast_restart_equals_batch(spark, tables, scratch_dir):
+    from moodcast.functions.times import utc_hour
+    from moodcast.operators.forecast import predicted_diff
+    from moodcast.operators.scorer import ScorerMatrix, label_posts
+    from moodcast.plans import models
+    from moodcast.plans.inputs import Inputs
+
+    inp = Inputs(spark, tables)
+    scorer, _ = models.text_scorer_model(inp)
+    model, _ = models.price_model(inp)
+    matrix = ScorerMatrix.from_model(scorer)
+    events = inp.events
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    run_twice(spark, events, "received_at",
+              lambda: live.forecast_stream(read_post_stream(spark, landing, "*.parquet"), inp.lexicon, matrix, model),
+              lambda s: live.drain(live._upsert(s, out)), landing)
+    got = read_latest(spark, f"{out}/table", ["window_start"])
+
+    posts = P.dated_posts(events.where(P.is_tracked()), extra=("text",))
+    labelled = label_posts(sentiment.with_word_tokens(posts, inp.lexicon), scorer, ["id", "ts"], matrix=matrix)
+    want = labelled.groupBy(utc_hour(F.col("ts")).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n_posts"), F.avg("predicted_score").alias("avg_score")
+    ).select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "n_posts",
+        "avg_score", predicted_diff(model, F.col("avg_score")).alias("predicted_diff"),
+    )
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
