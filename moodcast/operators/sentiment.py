@@ -182,13 +182,16 @@ def sentiment_price_correlation(daily: DataFrame, deltas: DataFrame, next_deltas
     )
 
 
-def hourly_returns(valid_ticks: DataFrame, asset: str) -> DataFrame:
-    """Per UTC hour with ticks: close (largest ``(ts, tick_id)``) and return on the previous such hour."""
-    bars = (
-        valid_ticks.where(F.col("asset") == F.lit(asset))
-        .groupBy(utc_hour(F.col("ts")).alias("hour"))
-        .agg(F.max_by("price", F.struct("ts", "tick_id")).alias("close"))
+def hourly_returns(valid_ticks: DataFrame, asset: str | None = None) -> DataFrame:
+    """Per asset and UTC hour with ticks: close (largest ``(ts, tick_id)``) and return on the previous such hour.
+
+    The window runs per asset over hourly closes, so its partitions hold one
+    row per hour of the span; ``asset`` keeps one asset and drops the column.
+    """
+    ticks = valid_ticks if asset is None else valid_ticks.where(F.col("asset") == F.lit(asset))
+    bars = ticks.groupBy("asset", utc_hour(F.col("ts")).alias("hour")).agg(
+        F.max_by("price", F.struct("ts", "tick_id")).alias("close")
     )
-    # One asset's hourly closes (about 8,800 per year) are ordered in one task.
-    w = Window.orderBy("hour")
-    return bars.select("hour", "close", (F.col("close") / F.lag("close").over(w) - 1).alias("ret"))
+    w = Window.partitionBy("asset").orderBy("hour")
+    out = bars.select("asset", "hour", "close", (F.col("close") / F.lag("close").over(w) - 1).alias("ret"))
+    return out if asset is None else out.drop("asset")
