@@ -7,13 +7,13 @@ is: posts are range-partitioned on the unique key ``(time, id)`` (Spark
 samples the key to balance the ranges, so even an hour holding a third of
 all posts is split across tasks), sorted within each partition, and given
 their position inside the partition.  Each partition's offset is the running
-total of the row counts of the partitions before it; that table has one row
-per partition and is the only thing aggregated in one place.
+total of the row counts of the partitions before it; those counts, one per
+partition, are the only thing gathered in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodcast.session import shared_root
@@ -35,9 +35,14 @@ def rank_in_landing_order(posts: DataFrame, time_col: str = "first_received_at",
     # shared folder fixes them once, also if a task has to run again.
     shared_root(spark)
     tagged = tagged.checkpoint(eager=True)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One count per partition: a table as small as the partition count.
+    counts = sorted((r["_part"], r["_n"]) for r in
+                    tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    rows, running = [], 0
+    for part, n_rows in counts:
+        rows.append((part, running))
+        running += n_rows
+    offsets = spark.createDataFrame(rows, "_part long, _offset long")
     ranked = tagged.join(F.broadcast(offsets), "_part")
     return ranked.withColumn("k", F.col("_offset") + F.col("_pos") + F.lit(1 + start)).drop(
         "_mid", "_part", "_pos", "_offset"
