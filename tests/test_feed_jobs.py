@@ -168,3 +168,16 @@ def test_text_scorer_evaluation_split_by_line_hash(spark, data_root):
     n_train = sum(int.from_bytes(hashlib.md5(f"11:{n}".encode()).digest()[:4], "big") / 2**32 < 0.6 for n in line_nos)
     r = models.text_scorer_evaluation(spark, tables).first()
     assert (r["n_train"], r["n_test"]) == (n_train, len(line_nos) - n_train)
+
+
+def test_tuple_lines_cover_every_row(spark, data_root):
+    from moodcast.plans import history
+
+    tables = f"{data_root}/sf0.01"
+    inp = Inputs(spark, tables)
+    lines = history.delta_tuple_lines(spark, tables)
+    counts = {r["table"]: r["count"] for r in lines.groupBy("table").count().collect()}
+    assert counts["deltas"] == inp.deltas().count()
+    assert counts["scored"] == inp.scored().count()
+    assert counts["bundles"] == history.day_bundles_with_price(spark, tables).count()
+    assert lines.where(~F.col("line").rlike(r"^\(.*\)$")).count() == 0
