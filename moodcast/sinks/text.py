@@ -1,7 +1,8 @@
 """Text outputs: one tuple-shaped line per row, and headerless CSV.
 
 Text outputs print each row as ``(a,b,c)``; nested values
-(arrays, structs) are written as JSON inside the tuple.
+(arrays, structs) are written as JSON inside the tuple, and backslashes and
+line breaks inside text are escaped, so one row is always one line.
 """
 
 from __future__ import annotations
@@ -15,7 +16,12 @@ def _field_text(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     c = F.col(f"`{name}`")
     if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
-        return F.to_json(c)
+        return F.coalesce(F.to_json(c), F.lit("null"))
+    if isinstance(dtype, T.StringType):
+        # Backslashes and line breaks are escaped so every row stays on one line.
+        escaped = F.regexp_replace(c, r"\\", r"\\\\")
+        escaped = F.regexp_replace(F.regexp_replace(escaped, "\n", r"\\n"), "\r", r"\\r")
+        return F.coalesce(escaped, F.lit("null"))
     return F.coalesce(c.cast("string"), F.lit("null"))
 
 

@@ -86,5 +86,10 @@ def test_tuple_lines_and_daily_series_round_trip(spark, scratch_dir):
     assert len([f for f in os.listdir(f"{scratch_dir}/series") if f.endswith(".csv")]) == 1
     back = read_daily_series(spark, f"{scratch_dir}/series").orderBy("date").collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in df.orderBy("date").collect()]
+    # Made-up text with a line break, a carriage return and a backslash.
+    texty = spark.createDataFrame([("a\nb\r\\c",)], "t string")
+    assert tuple_lines(texty).first()[0] == "(a\\nb\\r\\\\c)"
+    write_text(texty, f"{scratch_dir}/one_line")
+    assert spark.read.text(f"{scratch_dir}/one_line").count() == 1
     nested = spark.createDataFrame([(1, [("a", 0.5)])], "k int, posts array<struct<text:string,score:double>>")
     assert tuple_lines(nested).first()[0] == '(1,[{"text":"a","score":0.5}])'
