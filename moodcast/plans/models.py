@@ -9,6 +9,8 @@ apply the price model.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ from moodcast.operators.scorer import (
 from moodcast.plans.inputs import DEFAULT_ASSET, Inputs
 from moodcast.plans.model_store import fingerprint, model_folder
 from moodcast.sinks.capture import write_capture_csv
+from moodcast.session import shared_root
 from moodcast.sinks.models import (
+    FORECAST_LOG_SCHEMA,
     append_forecast,
     load_price_model,
     load_text_scorer,
@@ -254,12 +258,19 @@ def _captured_batches(inp: Inputs) -> DataFrame:
     return read_capture_csv(inp.spark, path)
 
 
+def forecast_log_path(spark: SparkSession, data_dir: str) -> str:
+    """The forecast log of one input folder: a table under the shared folder every run appends to."""
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark).rstrip('/')}/moodcast/forecast_log/{key}"
+
+
 def batch_forecast(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSET,
-                   scorer_path: str | None = None, model_path: str | None = None) -> DataFrame:
+                   scorer_path: str | None = None, model_path: str | None = None,
+                   log_path: str | None = None) -> DataFrame:
     """Forecast the price change for each captured batch and append it to the forecast log.
 
     Models are loaded from ``scorer_path`` and ``model_path``; without them
-    both are trained and saved first.
+    both are trained and saved first.  Returns this run's rows of the log.
     """
     inp = Inputs(spark, data_dir)
     if scorer_path is None:
@@ -269,9 +280,31 @@ def batch_forecast(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSE
     scorer, _ = load_text_scorer(spark, scorer_path, NUM_BUCKETS)
     model = load_price_model(spark, model_path)
     result = _forecast_batches(inp, _captured_batches(inp), scorer, model, scorer_path)
-    log = inp.out("forecast_log")
-    append_forecast(result, log)
-    return spark.read.parquet(log).select("batch_no", "n_posts", "avg_score", "predicted_diff")
+    log = log_path or forecast_log_path(spark, data_dir)
+    run_id = append_forecast(result, log)
+    return (
+        spark.read.schema(FORECAST_LOG_SCHEMA).parquet(log)
+        .where(F.col("run_id") == F.lit(run_id))
+        .select("batch_no", "n_posts", "avg_score", "predicted_diff")
+    )
+
+
+def forecast_log_report(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSET) -> DataFrame:
+    """Per run of the batch forecast: when it ran, how many batches it covered and forecast.
+
+    Runs the batch forecast once, so the log holds at least this run, then
+    summarises every run the log holds: batches, batches with a forecast,
+    posts scored and the mean predicted change.
+    """
+    batch_forecast(spark, data_dir, asset)
+    log = spark.read.schema(FORECAST_LOG_SCHEMA).parquet(forecast_log_path(spark, data_dir))
+    return log.groupBy("run_id").agg(
+        F.min("run_at").alias("run_at"),
+        F.count(F.lit(1)).alias("n_batches"),
+        F.count("predicted_diff").alias("n_forecasts"),
+        F.sum("n_posts").alias("n_posts"),
+        F.avg("predicted_diff").alias("avg_predicted_diff"),
+    )
 
 
 def model_round_trip(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSET) -> DataFrame:

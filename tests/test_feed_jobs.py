@@ -181,3 +181,12 @@ def test_tuple_lines_cover_every_row(spark, data_root):
     assert counts["scored"] == inp.scored().count()
     assert counts["bundles"] == history.day_bundles_with_price(spark, tables).count()
     assert lines.where(~F.col("line").rlike(r"^\(.*\)$")).count() == 0
+
+
+def test_forecast_log_keeps_every_run(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    first = models.batch_forecast(spark, tables).count()
+    report = {r["run_id"]: r for r in models.forecast_log_report(spark, tables).collect()}
+    assert len(report) >= 2
+    assert all(r["n_batches"] == first for r in report.values())
+    assert all(r["n_forecasts"] <= r["n_batches"] for r in report.values())
