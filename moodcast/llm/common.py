@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +33,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_groups(texts: Iterable[str | None], max_bytes: int = 8_000_000) -> Iterator[list[bytes]]:
+    """Consecutive texts as UTF-8 (null: empty), in lists of about ``max_bytes`` or one longer text."""
+    group, size = [], 0
+    for text in texts:
+        data = text.encode() if text else b""
+        if group and size + len(data) > max_bytes:
+            yield group
+            group, size = [], 0
+        group.append(data)
+        size += len(data)
+    if group:
+        yield group

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodcast.llm import sharding, warc
+from moodcast.llm import decontamination, language, repetition, sharding, warc
 from moodcast.llm.common import fresh_path, short_batches
 from moodcast.sources.tables import read_table
 
@@ -33,3 +33,44 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(spark, folder).select(
         page("record_id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
         F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the quarter that nothing was learned from, for measuring accuracy.
+    """
+    short_batches(spark)
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    dictionaries = language.fit_dictionaries(docs.where(~held_out), "text", "lang")
+    found = language.with_language(docs.select("doc_id", "text"), "text", dictionaries)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                        "language.score", "language.margin", "language.accepted")
+
+
+def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition measures of each document, and whether it passes the quality rules.
+
+    Texts of under 50 words fail, and so do those with more than half of their words in three-word
+    sequences that occur twice or more; the others are judged by their repeated passages.
+    """
+    short_batches(spark)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = repetition.with_repetition(docs, "text").select("doc_id", "repetition.*")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("kept")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_covered", "longest_repeat")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and of which items."""
+    short_batches(spark)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.with_benchmark_spans(
+        docs, "text", read_table(spark, data_dir, "benchmark"), "item_id", "text").select("doc_id", "benchmark.*")
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x[1] - x[0])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (hit > 0).alias("contaminated"))
