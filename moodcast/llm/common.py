@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from moodcast.session import shared_root
@@ -47,3 +50,9 @@ def text_groups(texts: Iterable[str | None], max_bytes: int = 8_000_000) -> Iter
         size += len(data)
     if group:
         yield group
+
+
+def numbered(values: Iterable, n: int) -> tuple[np.ndarray, list]:
+    """Number the ``n`` values by first appearance; returns the numbers and the distinct values."""
+    numbers: defaultdict = defaultdict(count().__next__)
+    return np.fromiter(map(numbers.__getitem__, values), np.int64, n), list(numbers)

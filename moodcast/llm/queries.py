@@ -6,14 +6,24 @@ state the operator's result compactly.
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodcast.llm import decontamination, language, repetition, sharding, warc
+from moodcast.llm import decontamination, language, pieces, repetition, sharding, token_files, warc
 from moodcast.llm.common import fresh_path, short_batches
 from moodcast.sources.tables import read_table
 
 
+def tokenizer_path(name: str) -> str:
+    """A tokenizer's file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Documents in shards of nearly equal bytes (UTF-8 text plus 16 each), in order of their ids."""
     text = F.coalesce("text", F.lit(""))
@@ -74,3 +84,29 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (hit > 0).alias("contaminated"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """Each document encoded to SentencePiece ids and decoded again, as a count and two digests."""
+    short_batches(spark)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = pieces.with_piece_ids(docs, "text", tokenizer_path(model)).select("doc_id", "ids")
+    decoded = pieces.with_decoded_pieces(encoded, "ids", tokenizer_path(model))
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", end_id: int = 2) -> DataFrame:
+    """Documents tokenized, written to compressed token files in order of their ids, and read back."""
+    short_batches(spark)
+    folder = fresh_path(spark, "tokens")
+    token_files.write_tokens(read_table(spark, data_dir, "documents"), "doc_id", "text", tokenizer_path(tokenizer), end_id, folder)
+
+    @F.pandas_udf("long")
+    def crc32(column: pd.Series) -> pd.Series:
+        return column.map(lambda ids: zlib.crc32(np.asarray(ids).astype("<u4").tobytes())).astype("int64")
+
+    return token_files.read_tokens(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodcast.llm.common import text_groups
+from moodcast.llm.common import numbered, text_groups
 
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\r\v\f"
@@ -81,7 +81,7 @@ def _covered(lengths: np.ndarray, at_least: int, size: int | None = None) -> np.
 def _measure(group: list[bytes], min_repeat: int) -> pd.DataFrame:
     split = [data.split() for data in group]
     counts = np.array([len(x) for x in split])
-    codes = pd.factorize(np.fromiter(chain.from_iterable(split), object, counts.sum()))[0]
+    codes = numbered(chain.from_iterable(split), counts.sum())[0]
     text = np.repeat(np.arange(len(group)), counts)
     lengths = repeat_lengths(codes, text)
     total = lambda found: np.bincount(text, found, len(group)).astype(np.int64)
