@@ -9,6 +9,7 @@ from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodcast.session import shared_root
 
@@ -56,3 +57,9 @@ def numbered(values: Iterable, n: int) -> tuple[np.ndarray, list]:
     """Number the ``n`` values by first appearance; returns the numbers and the distinct values."""
     numbers: defaultdict = defaultdict(count().__next__)
     return np.fromiter(map(numbers.__getitem__, values), np.int64, n), list(numbers)
+
+
+def bounded_sample(rows: DataFrame, column: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows for fitting a model, picked by a hash of their ``column``."""
+    share = min(1.0, 1.2 * max_rows / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(column), F.lit(1_000_000)) < int(share * 1_000_000) + 1).limit(max_rows)

@@ -11,10 +11,10 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodcast.llm import decontamination, language, pieces, repetition, sharding, token_files, warc
+from moodcast.llm import decontamination, language, pieces, repetition, secrets, sharding, token_files, warc
 from moodcast.llm.common import fresh_path, short_batches
 from moodcast.sources.tables import read_table
 
@@ -110,3 +110,22 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = "
 
     return token_files.read_tokens(spark, folder).select(
         F.col("key").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32"))
+
+
+def _joined_spans(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: spans that the rules find, and those of learned formats."""
+    short_batches(spark)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    formats = secrets.fit_formats(secrets.labelled_credentials(docs, "text"))
+    found = secrets.with_secrets(docs, "text", formats).select("doc_id", "secrets").withColumn(
+        "base", F.filter("secrets", lambda x: x.kind != secrets.LEARNED))
+    return found.select("doc_id", *(_count("base", kind) for kind in secrets.RULES), F.sha2(_joined_spans("base").cast("binary"), 256).alias("base_sha256"),
+                        _joined_spans("secrets").alias("spans"))
