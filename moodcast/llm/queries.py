@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodcast.llm import decontamination, language, pieces, repetition, secrets, sharding, token_files, warc
+from moodcast.llm import decontamination, language, personal_data, pieces, repetition, secrets, sharding, token_files, warc
 from moodcast.llm.common import fresh_path, short_batches
 from moodcast.sources.tables import read_table
 
@@ -129,3 +129,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "base", F.filter("secrets", lambda x: x.kind != secrets.LEARNED))
     return found.select("doc_id", *(_count("base", kind) for kind in secrets.RULES), F.sha2(_joined_spans("base").cast("binary"), 256).alias("base_sha256"),
                         _joined_spans("secrets").alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: spans that the rules find, and those that boosted trees select."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.with_personal_data(docs, "text", personal_data.fit_judge(docs, "text")).select("doc_id", "personal").withColumn(
+        "base", F.filter("personal", lambda x: x.kind.isin(*personal_data.RULES)))
+    return found.select("doc_id", *(_count("base", kind) for kind in personal_data.RULES),
+                        F.sha2(_joined_spans("base").cast("binary"), 256).alias("base_sha256"), _joined_spans("personal").alias("spans"))
