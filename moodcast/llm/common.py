@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import count
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, count, islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from moodcast.session import shared_root
 
 #: Rows an executor hands to Python at a time.  Web texts vary from bytes to megabytes, so
 #: batches are kept short to bound a task's memory.
-ROWS_PER_BATCH = 2000
+ROWS_PER_BATCH = 500
 
 
 def short_batches(spark: SparkSession, rows: int = ROWS_PER_BATCH) -> None:
@@ -39,7 +39,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_groups(texts: Iterable[str | None], max_bytes: int = 8_000_000) -> Iterator[list[bytes]]:
+def text_groups(texts: Iterable[str | None], max_bytes: int = 2_000_000) -> Iterator[list[bytes]]:
     """Consecutive texts as UTF-8 (null: empty), in lists of about ``max_bytes`` or one longer text."""
     group, size = [], 0
     for text in texts:
@@ -59,6 +59,37 @@ def numbered(values: Iterable, n: int) -> tuple[np.ndarray, list]:
     return np.fromiter(map(numbers.__getitem__, values), np.int64, n), list(numbers)
 
 
+class WordIds:
+    """The ids of words, each distinct word encoded once.
+
+    ``encode`` takes new words and returns all their ids in a row and the number of ids of each.  When
+    more than ``max_words`` are known, they are forgotten, which bounds the memory.
+    """
+
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], max_words: int = 500_000):
+        self.encode, self.max_words = encode, max_words
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: defaultdict = defaultdict(count().__next__)
+        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def of_texts(self, texts: list[list]) -> list[np.ndarray]:
+        """The ids of each text, given as a list of words."""
+        if len(self.numbers) > self.max_words:
+            self._forget()
+        counts = np.array([len(x) for x in texts], np.int64)
+        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), np.int64, counts.sum())
+        if len(self.numbers) > len(self.sizes):
+            ids, sizes = self.encode(list(islice(self.numbers, len(self.sizes), None)))
+            self.ids, self.sizes = np.r_[self.ids, ids.astype(np.int32)], np.r_[self.sizes, sizes]
+        sizes = self.sizes[words]
+        ends = np.cumsum(sizes)
+        starts = (np.cumsum(self.sizes) - self.sizes)[words]
+        ids = self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
+        return np.split(ids, np.r_[0, ends][np.cumsum(counts)][:-1]) if texts else []
+
+
 def bounded_sample(rows: DataFrame, column: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows for fitting a model, picked by a hash of their ``column``."""
     share = min(1.0, 1.2 * max_rows / max(1, rows.count()))

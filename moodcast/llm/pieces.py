@@ -1,6 +1,6 @@
 """Encoding texts as SentencePiece BPE ids and decoding them, in NumPy.
 
-The distinct words of a batch are encoded together.  Their characters lie in one flat array of
+New words of a batch are encoded together.  Their characters lie in one flat array of
 symbols.  Each round finds, for every word, the pair of neighbours that ranks first and merges its
 leftmost occurrence, in all words at once; then the array is compacted.  Rounds go on until no word has
 a pair that the model knows.  Words don't affect each other, because no piece holds a word's end and
@@ -12,8 +12,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import chain
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodcast.llm.common import numbered, text_groups
+from moodcast.llm.common import WordIds, text_groups
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -59,6 +58,10 @@ class PieceModel:
         self.surface_size = np.array([len(x) for x in surface])
         self.surface_start = np.cumsum(self.surface_size) - self.surface_size
 
+    @cached_property
+    def words(self) -> WordIds:
+        return WordIds(self.encode_words)
+
     @cached_property
     def merges(self) -> dict[int, tuple[int, int]]:
         return dict(zip(self.pair_keys.tolist(), zip(self.pair_ranks.tolist(), self.pair_merged.tolist(), strict=True), strict=True))
@@ -147,16 +150,7 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without begin and end ids."""
-        split = [WORD.findall(x) for x in self.processor.normalize(texts)]
-        counts = np.array([len(x) for x in split], np.int64)
-        codes, words = numbered(chain.from_iterable(split), counts.sum())
-        ids, size = self.encode_words(words)
-        start = np.cumsum(size) - size
-        tokens = size[codes]
-        ends = np.cumsum(tokens)
-        flat = ids[np.repeat(start[codes] - ends + tokens, tokens) + np.arange(ends[-1] if len(ends) else 0)]
-        per_text = np.r_[0, ends][np.cumsum(counts)]
-        return np.split(flat, per_text[:-1])
+        return self.words.of_texts([WORD.findall(x) for x in self.processor.normalize(texts)])
 
     def decode(self, ids: np.ndarray) -> str:
         size = self.surface_size[ids]
@@ -165,6 +159,12 @@ class PieceModel:
         return data.tobytes().removeprefix(b" ").decode(errors="replace")
 
 
+@lru_cache(maxsize=1)
+def _loaded(model: bytes) -> PieceModel:
+    """The model, kept for the next tasks of a Python worker."""
+    return PieceModel(model)
+
+
 def _shared(rows: DataFrame, model_file: str):
     with open(model_file, "rb") as file:
         return rows.sparkSession.sparkContext.broadcast(file.read())
@@ -179,7 +179,7 @@ def with_piece_ids(rows: DataFrame, text: str, model_file: str, to: str = "ids")
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = PieceModel(shared.value)
+        model = _loaded(shared.value)
         for texts in batches:
             yield pd.Series([ids for group in text_groups(texts) for ids in model.encode([x.decode() for x in group])], dtype=object)
 
@@ -192,7 +192,7 @@ def with_decoded_pieces(rows: DataFrame, ids: str, model_file: str, to: str = "d
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = PieceModel(shared.value)
+        model = _loaded(shared.value)
         for column in batches:
             yield pd.Series(["" if x is None else model.decode(np.asarray(x, np.int64)) for x in column], dtype=object)
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,9 +29,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from moodcast.llm.common import numbered, text_groups
+from moodcast.llm.common import WordIds, text_groups
 
-BLOCK_IDS = 1_000_000
+BLOCK_IDS = 500_000
 BLOCKS = ("part int, block int, keys array<long>, ends array<long>, base long, rules binary, sizes binary, symbols binary")
 
 
@@ -43,57 +43,53 @@ class WordTokenizer:
 
     #: A word of letters and punctuation after it; the tokenizer splits there itself.
     SPLIT = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
-    MAX_KNOWN = 500_000
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[str, np.ndarray] = {"": np.zeros(0, np.int64)}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words = WordIds(self._encode_words)
 
-    def _learn(self, words: list[str]) -> None:
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        parts = []
+        for word in map(bytes.decode, words):
+            found = self.SPLIT.fullmatch(word)
+            # The lower case of some letters ends with a mark, which would join the punctuation.
+            core, tail = found.groups() if found and found[1].lower().isalpha() else (word, "")
+            parts += [core.lower() if core.isascii() else core, tail]
+        known = self._known(set(parts))
+        ids = [known[x] for x in parts]
+        return np.concatenate(ids), np.fromiter(map(len, ids), np.int64, len(ids)).reshape(-1, 2).sum(axis=1)
+
+    def _known(self, words: set[str]) -> dict[str, np.ndarray]:
         """Encode words; those of letters only are joined to lines, as calls cost more than words."""
-        plain = [w for w in words if w.isalpha()]
+        plain, other, known = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()], {}
         lines = [plain[i:i + 500] for i in range(0, len(plain), 500)]
-        other = [w for w in words if not w.isalpha()]
         for line, found in zip(lines, self._encode([" ".join(x) for x in lines]), strict=True):
-            ends = np.flatnonzero(self.ends_word[found]) + 1
+            ends = (np.flatnonzero(self.ends_word[found]) + 1).tolist()
             if len(ends) == len(line):
-                self.known.update(zip(line, np.split(found, ends[:-1]), strict=True))
+                known.update((word, found[start:end]) for word, start, end in zip(line, [0, *ends], ends, strict=False))
             else:
                 other += line
-        self.known.update(zip(other, self._encode(other), strict=True))
+        known.update(zip(other, self._encode(other), strict=True))
+        return known
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.int64) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
         """The ids of each text, with ``end_id`` after them."""
-        split = [x.split() for x in texts]
-        counts = np.array([len(x) for x in split], np.int64)
-        codes, words = numbered(chain.from_iterable(split), counts.sum())
-        parts = []
-        for word in map(bytes.decode, words):
-            found = self.SPLIT.fullmatch(word)
-            # The lower case of some letters ends with a mark, which would join the punctuation.
-            core, tail = found.groups() if found and found[1].lower().isalpha() else (word, "")
-            parts.append((core.lower() if core.isascii() else core, tail))
-        if len(self.known) > self.MAX_KNOWN:
-            self.known = {"": self.known[""]}
-        self._learn(list({x for x in chain.from_iterable(parts) if x not in self.known}))
-        ids = [self.known[x] for x in chain.from_iterable(parts)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)).reshape(-1, 2).sum(axis=1)
-        flat = np.concatenate([*ids, [end_id]])
-        # After its words, each text gets one more word: the end.
-        sizes, codes = np.r_[sizes, 1], np.insert(codes, np.cumsum(counts), len(sizes))
-        starts, tokens = np.cumsum(sizes) - sizes, sizes[codes]
-        ends = np.cumsum(tokens)
-        flat = flat[np.repeat(starts[codes] - ends + tokens, tokens) + np.arange(ends[-1])]
-        return np.split(flat, ends[np.cumsum(counts + 1) - 1][:-1])
-
-
-def compress(ids: np.ndarray, rounds: int = 8, min_count: int = 16) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        return [np.append(ids, np.int32(end_id)) for ids in self.words.of_texts([x.split() for x in texts])]
+
+
+@lru_cache(maxsize=1)
+def _loaded(model: str) -> WordTokenizer:
+    """The tokenizer, kept for the next tasks of a Python worker."""
+    return WordTokenizer(model)
+
+
+def compress(ids: np.ndarray, rounds: int = 4, min_count: int = 16) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs by nonterminals; returns the base, the rules, their sizes and the symbols.
 
     Each round replaces all pairs that occur at least ``min_count`` times; where two of them overlap, the
@@ -164,7 +160,7 @@ def write_tokens(docs: DataFrame, key: str, text: str, tokenizer_file: str, end_
                             columns=["part", "block", "keys", "ends", "base", "rules", "sizes", "symbols"])
 
     def blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, part, block, size, waiting = WordTokenizer(model.value), TaskContext.get().partitionId(), 0, 0, []
+        tokenizer, part, block, size, waiting = _loaded(model.value), TaskContext.get().partitionId(), 0, 0, []
         for batch in batches:
             keys = iter(batch["keys"])
             for group in text_groups(batch["text"]):
@@ -201,8 +197,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 ids = expand(row.base, rules.reshape(-1, 2), sizes_, symbols)
                 ends = np.asarray(row.ends)
                 yield pd.DataFrame({"key": pd.array([None if k is None or k != k else int(k) for k in row.keys], "Int64"),
-                                    "start": row.first + np.r_[0, ends[:-1]], "ids": np.split(ids, ends[:-1])})
+                                    "start": row.first + np.r_[0, ends[:-1]], "ids": np.split(ids.astype(np.int32), ends[:-1])})
 
     placed = blocks.join(F.broadcast(starts), ["part", "block"]).withColumn("first", F.col("start") + F.col("part_start"))
     return placed.select("keys", "ends", "base", "rules", "sizes", "symbols", "first").mapInPandas(
-        documents, "key long, start long, ids array<long>")
+        documents, "key long, start long, ids array<int>")
