@@ -76,6 +76,11 @@ def dated_posts(events: DataFrame, extra: Sequence[str] = ("text",)) -> DataFram
     return posts.where(F.col("date").isNotNull()).select("id", "date", "time_of_day", "ts", *extra)
 
 
+def readable_landings(events: DataFrame) -> DataFrame:
+    """Landings with text and a readable posting time, so that a post isn't lost to its first, broken one."""
+    return events.where(F.col("text").isNotNull() & parse_feed_time(posting_time_text()).getField("date").isNotNull())
+
+
 def clean_posts(dated: DataFrame, with_time: bool = True) -> DataFrame:
     """Posts as (date, time, text) or (date, text) with link-free normalised text.
 

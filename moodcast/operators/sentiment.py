@@ -164,8 +164,9 @@ def sentiment_price_correlation(daily: DataFrame, deltas: DataFrame, next_deltas
     def corr(x: str) -> F.Column:
         ok = F.col(x).isNotNull()
         n = F.count_if(ok)
-        r = F.corr(F.when(ok, F.col("avg_score")), F.when(ok, F.col(x)))
-        return n, F.when(n >= 2, F.when(F.isnan(r), F.lit(None)).otherwise(r))
+        score, change = F.when(ok, F.col("avg_score")), F.when(F.col("avg_score").isNotNull(), F.col(x))
+        # A constant series has no correlation; corr() would divide by zero.
+        return n, F.when(n >= 2, F.try_divide(F.covar_pop(score, change), F.stddev_pop(score) * F.stddev_pop(change)))
 
     n_same, c_same = corr("price_diff")
     n_next, c_next = corr("next_diff")

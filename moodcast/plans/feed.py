@@ -62,7 +62,7 @@ def clean_feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = inp.out("clean_feed_posts")
     events = inp.events
     P.quarantined_events(events).write.parquet(f"{out}/quarantine")
-    P.clean_posts(P.dated_posts(events), with_time=True).write.parquet(f"{out}/day_time_text")
+    P.clean_posts(P.dated_posts(P.readable_landings(events)), with_time=True).write.parquet(f"{out}/day_time_text")
     stored = spark.read.parquet(f"{out}/day_time_text")
     stored.select("date", "text").write.parquet(f"{out}/day_text")
     return stored

@@ -82,7 +82,7 @@ def training_table(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSE
     inp = Inputs(spark, data_dir)
     table = sentiment.training_table(inp.scored(), inp.asset_deltas(asset)).orderBy("date")
     out = inp.out("training_table")
-    write_csv(table, f"{out}/csv", single_file=True)
+    write_csv(table, f"{out}/csv", single_file=True, order_by="date")
     return read_daily_series(spark, f"{out}/csv").orderBy("date")
 
 
@@ -91,7 +91,7 @@ def daily_series_read(spark: SparkSession, data_dir: str, asset: str = DEFAULT_A
     inp = Inputs(spark, data_dir)
     out = inp.out("daily_series")
     table = sentiment.training_table(inp.scored(), inp.asset_deltas(asset)).orderBy("date")
-    write_csv(table, f"{out}/csv", single_file=True)
+    write_csv(table, f"{out}/csv", single_file=True, order_by="date")
     return read_daily_series(spark, f"{out}/csv")
 
 

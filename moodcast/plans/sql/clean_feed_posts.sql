@@ -1,9 +1,16 @@
 -- Distinct posts with text and a readable time: written day and clock, normalised link-free text.
-WITH p AS (
+WITH landed AS (
+  SELECT *, regexp_extract(coalesce(created_at, time), '^[A-Za-z]{3} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ([0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4}) ([0-9]{4})$',
+                           ['mon', 'dd', 'clock', 'off', 'yyyy']) AS w
+  FROM post_events
+), p AS (
   SELECT id,
          arg_min_null(text, (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, lang IS NULL)) AS text,
          arg_min_null(coalesce(created_at, time), (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, lang IS NULL)) AS raw
-  FROM post_events WHERE text IS NOT NULL GROUP BY id
+  FROM landed
+  WHERE text IS NOT NULL
+    AND try_strptime(w.yyyy || '-' || w.mon || '-' || w.dd || ' ' || w.clock || ' ' || w.off, '%Y-%b-%d %H:%M:%S %z') IS NOT NULL
+  GROUP BY id
 ), m AS (
   SELECT id, text,
          regexp_extract(raw, '^[A-Za-z]{3} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ([0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4}) ([0-9]{4})$',

@@ -10,7 +10,6 @@ scratch folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,24 +55,20 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/moodcast/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in its terms.
 
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+    A path without a scheme lies on the session's default file system, as for Spark's readers.
+    """
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder or file exists, through Hadoop's file system API."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(conf).exists(jpath)
+    files, jpath = _file_system(spark, path)
+    return files.exists(jpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, jpath = _file_system(spark, path)
+    return files.exists(jpath) and files.getFileStatus(jpath).isDirectory()

@@ -36,13 +36,16 @@ def write_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool = False,
-              mode: str = "overwrite") -> None:
+              mode: str = "overwrite", order_by: str | None = None) -> None:
     """Headerless CSV by default; ``single_file`` asks for one part file.
 
     One file funnels the whole table through one task, so it is meant for
     small daily tables such as the training table, not for post-level data.
+    ``order_by`` orders the lines of each file.
     """
     out = df.coalesce(1) if single_file else df
+    if order_by:
+        out = out.sortWithinPartitions(order_by)
     (out.write.mode(mode).option("header", header).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").csv(path))

@@ -83,11 +83,11 @@ def start_lexicon_scores(events: DataFrame, lex: Lexicon, out: str, checkpoint:
     return writer.trigger(processingTime=processing_time).start(out)
 
 
-def live_lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_lexicon_scores(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Display lines of non-neutral posts, scored in five-second micro-batches."""
     inp = Inputs(spark, data_dir)
     lex = inp.lexicon  # loaded once; the lists travel inside the plan
-    out = inp.out("live_lexicon_scores")
+    out = state_dir or inp.out("live_lexicon_scores")
     events = read_post_stream(spark, data_dir, FEED_FILES)
     writer = lexicon_lines(events, lex).writeStream.format("parquet").option("checkpointLocation", f"{out}/_chk")
     drain(writer.option("path", f"{out}/lines"), MICRO_BATCH)
@@ -110,10 +110,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(POST_EVENT_SCHEMA).option("timestampFormat", JSON_TIMESTAMP).json(path)
 
 
-def archive_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_post_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every landed event mentioning the keyword, archived whole as JSON lines and read back."""
     inp = Inputs(spark, data_dir)
-    out = inp.out("post_archive")
+    out = state_dir or inp.out("post_archive")
     drain(archive_writer(read_post_stream(spark, data_dir, FEED_FILES), f"{out}/archive", f"{out}/_chk"))
     return read_archive(spark, f"{out}/archive")
 
@@ -133,10 +133,10 @@ def post_count_stream(events: DataFrame, keywords: Sequence[str] = P.DEFAULT_KEY
     return events.where(P.is_tracked(keywords, lang)).groupBy().agg(F.count(F.lit(1)).alias("n_posts"))
 
 
-def live_post_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_post_count(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running total of tracked landings (repeats count), kept across restarts."""
     inp = Inputs(spark, data_dir)
-    out = inp.out("live_post_count")
+    out = state_dir or inp.out("live_post_count")
     drain(_upsert(post_count_stream(read_post_stream(spark, data_dir, FEED_FILES)), out, "complete"))
     return read_latest(spark, f"{out}/table", [])
 
@@ -149,10 +149,10 @@ def latest_price_stream(ticks: DataFrame) -> DataFrame:
     return latest.select("asset", "t.ts", "t.price", "t.tick_id")
 
 
-def live_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_latest_price(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each asset's latest valid trade, updated per micro-batch; late ticks win only if later."""
     inp = Inputs(spark, data_dir)
-    out = inp.out("live_latest_price")
+    out = state_dir or inp.out("live_latest_price")
     drain(_upsert(latest_price_stream(read_tick_stream(spark, data_dir, TICK_FILES)), out))
     return read_latest(spark, f"{out}/table", ["asset"])
 
@@ -178,32 +178,32 @@ def daily_sentiment_stream(events: DataFrame, lex: Lexicon) -> DataFrame:
     return scored.groupBy("date").agg(F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_score"))
 
 
-def live_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_daily_sentiment(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per posting day: distinct posts and their mean word-list score, late posts included."""
     inp = Inputs(spark, data_dir)
-    out = inp.out("live_daily_sentiment")
+    out = state_dir or inp.out("live_daily_sentiment")
     drain(_upsert(daily_sentiment_stream(read_post_stream(spark, data_dir, FEED_FILES), inp.lexicon), out))
     return read_latest(spark, f"{out}/table", ["date"])
 
 
-def post_rate_stream(events: DataFrame, watermark: str = "1 hour") -> DataFrame:
+def post_rate_stream(events: DataFrame) -> DataFrame:
     """Landed rows and tracked rows per minute of landing time.
 
-    Landing times only grow, so a watermark on them bounds the state.
+    Files can arrive in any order, so no landing is ever too late to count; the state is one row
+    per minute.
     """
     tracked = P.is_tracked(P.DEFAULT_KEYWORDS, "en")
     return (
-        events.withWatermark("received_at", watermark)
-        .groupBy(F.window("received_at", "1 minute").alias("w"))
+        events.groupBy(F.window("received_at", "1 minute").alias("w"))
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(tracked).alias("n_tracked"))
         .select(F.col("w.start").alias("window_start"), "n_rows", "n_tracked")
     )
 
 
-def live_post_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_post_rate(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Feed throughput: landed and tracked rows per minute."""
     inp = Inputs(spark, data_dir)
-    out = inp.out("live_post_rate")
+    out = state_dir or inp.out("live_post_rate")
     drain(_upsert(post_rate_stream(read_post_stream(spark, data_dir, FEED_FILES)), out))
     return read_latest(spark, f"{out}/table", ["window_start"])
 
@@ -221,10 +221,10 @@ def lexicon_mood_stream(events: DataFrame, lex: Lexicon) -> DataFrame:
     )
 
 
-def live_lexicon_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_lexicon_mood(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per minute of posting time: non-neutral posts, their score sum and mean."""
     inp = Inputs(spark, data_dir)
-    out = inp.out("live_lexicon_mood")
+    out = state_dir or inp.out("live_lexicon_mood")
     drain(_upsert(lexicon_mood_stream(read_post_stream(spark, data_dir, FEED_FILES), inp.lexicon), out))
     return read_latest(spark, f"{out}/table", ["window_start"])
 
@@ -270,10 +270,10 @@ def first_landing_stream(events: DataFrame) -> DataFrame:
     )
 
 
-def live_unique_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_unique_posts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each post once, from its earliest landing; seen ids are kept in checkpointed state."""
     inp = Inputs(spark, data_dir)
-    out = inp.out("live_unique_posts")
+    out = state_dir or inp.out("live_unique_posts")
     writer = (
         first_landing_stream(read_post_stream(spark, data_dir, FEED_FILES))
         .writeStream.outputMode("append").format("parquet")

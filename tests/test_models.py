@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodcast.operators import regression as R
+from moodcast.operators.sentiment import sentiment_price_correlation
 from moodcast.operators.scorer import fit_text_scorer, label_posts, rounded_label
 from tests.helpers import murmur3_bytewise_tail
 
@@ -165,3 +166,15 @@ def test_md5_hasher_buckets_and_model_metadata(spark, training, scratch_dir):
     posts = spark.createDataFrame([(1, ["good", "gain"]), (2, ["bad", "crash"])], "id long, tokens array<string>")
     labels = {r["id"]: r["predicted_score"] for r in label_posts(posts, loaded, ["id"], hasher=MD5).collect()}
     assert labels == {1: 0.5, 2: -0.25}
+
+
+def test_correlation_of_constant_and_short_series_is_null(spark):
+    days = [f"2025-01-0{d}" for d in range(1, 6)]
+    change = {"moving": [1.0, 3.0, 2.0, 5.0, 4.0], "constant": [0.0] * 5, "one_day": [1.0]}
+    rows = [(a, d, x) for a, values in change.items() for d, x in zip(days, values)]
+    deltas = spark.createDataFrame(rows, "asset string, date string, price_diff double")
+    daily = spark.createDataFrame(list(zip(days, [1.0, 2.0, 3.0, 4.0, 5.0])), "date string, avg_score double")
+    out = sentiment_price_correlation(daily, deltas, deltas.withColumnRenamed("price_diff", "next_diff"), deltas.select("asset").distinct())
+    got = {r["asset"]: (r["n_days"], r["corr_same_day"]) for r in out.collect()}
+    assert got["constant"] == (5, None) and got["one_day"] == (1, None)
+    assert abs(got["moving"][1] - 0.8) < 1e-12

@@ -156,3 +156,18 @@ def test_stream_forecast_restart_equals_batch(spark, tables, scratch_dir):
         "avg_score", predicted_diff(model, F.col("avg_score")).alias("predicted_diff"),
     )
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
+
+
+def test_live_jobs_read_folder_tables_and_resume(spark, data_root, scratch_dir):
+    """A table of several files, the newest landing first, gives the batch result across restarts."""
+    events = spark.read.parquet(f"{data_root}/sf0.001/post_events.parquet")
+    halves = events.withColumn("late", F.ntile(2).over(Window.orderBy("received_at")) == 2)
+    table = f"{scratch_dir}/in/post_events.parquet"
+    spark.read.parquet(f"{data_root}/sf0.001/word_lists.parquet").write.parquet(f"{scratch_dir}/in/word_lists.parquet")
+    for late in (True, False):
+        halves.where(F.col("late") == late).drop("late").repartition(2).write.mode("append").parquet(table)
+        rate = live.live_post_rate(spark, f"{scratch_dir}/in", f"{scratch_dir}/rate")
+        archive = live.archive_post_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/archive")
+        landed = spark.read.parquet(table)
+        assert rate.agg(F.sum("n_rows")).first()[0] == landed.count()
+        assert archive.count() == landed.where(P.is_tracked(P.DEFAULT_KEYWORDS, lang=None)).count() > 0
