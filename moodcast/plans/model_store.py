@@ -4,8 +4,9 @@ Forecast and scoring jobs need the saved scorer and price model.  Training
 them again for every job repeats identical work, so trained models are
 kept under ``<shared folder>/moodcast/models/<kind>/<fingerprint>/``, where
 the fingerprint covers the training inputs (path, size and modification
-time of every input file) and the training parameters.  A job loads a
-complete saved model for its fingerprint, or trains and saves one.  A
+time of every input file), the training parameters and the version of the
+rules that prepare the input.  A job loads the newest complete model for its
+fingerprint, or trains and saves one.  A
 model folder counts as complete once its last file set is committed.
 """
 
@@ -35,8 +36,12 @@ def _file_states(spark: SparkSession, path: str) -> list[str]:
     return sorted(states)
 
 
+#: Raise this when cleaning, tokenizing or fitting changes: models made by older rules are then left alone.
+RULES_VERSION = 1
+
+
 def fingerprint(spark: SparkSession, inputs: Sequence[str], params: dict) -> str:
-    digest = hashlib.sha256()
+    digest = hashlib.sha256(f"rules {RULES_VERSION}".encode())
     for path in inputs:
         for state in _file_states(spark, path):
             digest.update(state.encode())
@@ -45,6 +50,7 @@ def fingerprint(spark: SparkSession, inputs: Sequence[str], params: dict) -> str
 
 
 def _complete_versions(spark: SparkSession, folder: str, marker: str) -> list[str]:
+    """The folders of complete models, in the order in which they were completed."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = jvm.org.apache.hadoop.fs.Path(folder)
@@ -54,9 +60,10 @@ def _complete_versions(spark: SparkSession, folder: str, marker: str) -> list[st
     done = []
     for st in fs.listStatus(jpath):
         version = st.getPath().toString()
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{version}/{marker}/_SUCCESS")):
-            done.append(version)
-    return sorted(done)
+        last = jvm.org.apache.hadoop.fs.Path(f"{version}/{marker}/_SUCCESS")
+        if fs.exists(last):
+            done.append((fs.getFileStatus(last).getModificationTime(), version))
+    return [version for _, version in sorted(done)]
 
 
 def model_folder(spark: SparkSession, kind: str, key: str, train: Callable[[str], None], marker: str,

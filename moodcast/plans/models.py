@@ -30,7 +30,7 @@ from moodcast.operators.scorer import (
 from moodcast.plans.inputs import DEFAULT_ASSET, Inputs
 from moodcast.plans.model_store import fingerprint, model_folder
 from moodcast.sinks.capture import write_capture_csv
-from moodcast.session import shared_root
+from moodcast.session import path_exists, shared_root
 from moodcast.sinks.models import (
     FORECAST_LOG_SCHEMA,
     append_forecast,
@@ -292,12 +292,14 @@ def batch_forecast(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSE
 def forecast_log_report(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSET) -> DataFrame:
     """Per run of the batch forecast: when it ran, how many batches it covered and forecast.
 
-    Runs the batch forecast once, so the log holds at least this run, then
-    summarises every run the log holds: batches, batches with a forecast,
-    posts scored and the mean predicted change.
+    Summarises every run the log holds: batches, batches with a forecast,
+    posts scored and the mean predicted change.  Reading the report adds
+    nothing to the log; only where there is none yet, a first forecast runs.
     """
-    batch_forecast(spark, data_dir, asset)
-    log = spark.read.schema(FORECAST_LOG_SCHEMA).parquet(forecast_log_path(spark, data_dir))
+    path = forecast_log_path(spark, data_dir)
+    if not path_exists(spark, path):
+        batch_forecast(spark, data_dir, asset)
+    log = spark.read.schema(FORECAST_LOG_SCHEMA).parquet(path)
     return log.groupBy("run_id").agg(
         F.min("run_at").alias("run_at"),
         F.count(F.lit(1)).alias("n_batches"),

@@ -41,7 +41,8 @@ def hourly_sentiment_with_returns(spark: SparkSession, data_dir: str, asset: str
     """Per UTC hour: the feed's mean word-list mood beside the asset's hourly return."""
     inp = Inputs(spark, data_dir)
     mood = sentiment.hourly_feed_mood(inp.events, inp.lexicon)
-    returns = sentiment.hourly_returns(K.valid_price_ticks(inp.ticks), asset)
+    # Repeated ticks don't change a closing price, so they need no shuffle of their own.
+    returns = sentiment.hourly_returns(inp.ticks.where(K.is_valid_tick()), asset)
     return mood.join(returns, "hour").select("hour", "n_posts", "avg_score", "close", "ret")
 
 

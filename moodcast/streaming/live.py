@@ -6,25 +6,19 @@ repeats input.  ``start_*`` functions return the running query; the
 ``(spark, data_dir)`` functions run a query over what has landed in
 ``data_dir`` until it is drained and return the resulting table.
 
-State: repeated landings are dropped with streaming de-duplication on the
-post id; aggregations keep one state row per key (day, minute, hour or
-asset).  Where results must count posts however late they land, no
-watermark is set and state is kept for every key; keys are time buckets,
-so state grows with the time span, not with the post volume.
+State: aggregations keep one row per key (day, minute, hour or asset).  Where
+results must count posts however late they land, no watermark is set, so this
+state grows with the time span.  Jobs that count a post once also keep every
+post id they have seen; that state grows with the posts.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from moodcast.functions.text import feed_line, lexicon_score, space_tokens
 from moodcast.operators import posts as P
@@ -41,9 +35,6 @@ from moodcast.sources.tables import POST_EVENT_SCHEMA
 from moodcast.sources.word_lists import Lexicon
 from moodcast.streaming.state_tables import read_latest, upsert_writer
 
-# Executors need not have this package installed to run the stateful functions.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FEED_FILES = "post_events.parquet"
 TICK_FILES = "price_ticks.parquet"
 MICRO_BATCH = "5 seconds"
@@ -231,56 +222,22 @@ def live_lexicon_mood(spark: SparkSession, data_dir: str, state_dir: str | None
 
 # -- first landings, exactly once -------------------------------------------
 
-FIRST_LANDING_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("created_at", T.StringType()),
-        T.StructField("time", T.StringType()),
-        T.StructField("text", T.StringType()),
-    ]
-)
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_landing(key, frames, state):
-    """Emit a post's earliest landing once; later landings of a seen id emit nothing.
+def first_landing_stream(events: DataFrame) -> DataFrame:
+    """Each post as its earliest landing so far; ties resolve as in batch jobs.
 
-    Landings sharing the earliest time resolve as in batch jobs: one with a
-    posting time first, then one with text, then the smallest text.
+    The state keeps that landing, so an earlier one in a later file replaces it.
     """
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf["_no_time"] = pdf["created_at"].isna() & pdf["time"].isna()
-    pdf["_no_text"] = pdf["text"].isna()
-    pdf["_no_lang"] = pdf["lang"].isna()
-    keys = ["received_at", "_no_time", "_no_text", "text", "_no_lang"]
-    first = pdf.sort_values(keys, kind="stable", na_position="first").head(1)
-    state.update((True,))
-    yield first[[f.name for f in FIRST_LANDING_SCHEMA.fields]]
-
-
-def first_landing_stream(events: DataFrame) -> DataFrame:
-    cols = [f.name for f in FIRST_LANDING_SCHEMA.fields] + ["lang"]
-    return events.select(*cols).groupBy("id").applyInPandasWithState(
-        _first_landing, FIRST_LANDING_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+    return P.distinct_posts(events, ("created_at", "time", "text")).select(
+        "id", F.col("first_received_at").alias("received_at"), "created_at", "time", "text"
     )
 
 
 def live_unique_posts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Each post once, from its earliest landing; seen ids are kept in checkpointed state."""
+    """Each post once, from its earliest landing; seen posts are kept in checkpointed state."""
     inp = Inputs(spark, data_dir)
     out = state_dir or inp.out("live_unique_posts")
-    writer = (
-        first_landing_stream(read_post_stream(spark, data_dir, FEED_FILES))
-        .writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", f"{out}/_chk").option("path", f"{out}/posts")
-    )
-    drain(writer)
-    return spark.read.parquet(f"{out}/posts")
+    drain(_upsert(first_landing_stream(read_post_stream(spark, data_dir, FEED_FILES)), out))
+    return read_latest(spark, f"{out}/table", ["id"])
 
 
 # -- forecasts per hour -----------------------------------------------------
@@ -305,7 +262,8 @@ def forecast_stream(events: DataFrame, lex: Lexicon, matrix: ScorerMatrix, model
     )
 
 
-def stream_forecast(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSET) -> DataFrame:
+def stream_forecast(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                    asset: str = DEFAULT_ASSET) -> DataFrame:
     """Hourly forecasts from live tracked posts, using both saved models loaded once."""
     inp = Inputs(spark, data_dir)
     _, scorer_path = text_scorer_model(inp)
@@ -313,7 +271,7 @@ def stream_forecast(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASS
     scorer, _ = load_text_scorer(spark, scorer_path)
     matrix = ScorerMatrix.from_model(scorer, saved_at=scorer_path)
     model = load_price_model(spark, model_path)
-    out = inp.out("stream_forecast")
+    out = state_dir or inp.out("stream_forecast")
     stream = forecast_stream(read_post_stream(spark, data_dir, FEED_FILES), inp.lexicon, matrix, model)
     drain(_upsert(stream, out))
     return read_latest(spark, f"{out}/table", ["window_start"])

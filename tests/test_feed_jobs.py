@@ -186,7 +186,10 @@ def test_tuple_lines_cover_every_row(spark, data_root):
 def test_forecast_log_keeps_every_run(spark, data_root):
     tables = f"{data_root}/sf0.001"
     first = models.batch_forecast(spark, tables).count()
+    before = models.forecast_log_report(spark, tables).count()
+    models.batch_forecast(spark, tables)
     report = {r["run_id"]: r for r in models.forecast_log_report(spark, tables).collect()}
-    assert len(report) >= 2
+    assert len(report) == before + 1 >= 2
+    assert models.forecast_log_report(spark, tables).count() == len(report)
     assert all(r["n_batches"] == first for r in report.values())
     assert all(r["n_forecasts"] <= r["n_batches"] for r in report.values())

@@ -53,22 +53,24 @@ def test_daily_sentiment_stream_restarts_and_equals_batch(spark, tables, scratch
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
 
 
-def test_first_landings_once_across_restart(spark, tables, scratch_dir):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_first_landings_once_across_restart(spark, tables, scratch_dir, newest_first):
+    """An earlier landing in a later file wins."""
     events = read_table(spark, tables, "post_events")
-    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
-
-    def start(s):
-        live.drain(s.writeStream.format("parquet").option("checkpointLocation", f"{out}/_chk")
-                   .option("path", f"{out}/posts"))
-
-    run_twice(spark, events, "received_at", lambda: live.first_landing_stream(read_post_stream(spark, landing, "*.parquet")),
-              start, landing)
-    got = spark.read.parquet(f"{out}/posts")
-    first = P.distinct_posts(events, ("created_at", "time", "text")).select(
-        "id", F.col("first_received_at").alias("received_at"), "created_at", "time", "text"
-    )
-    assert got.count() == events.select("id").distinct().count()
-    assert spark_rows(got) == spark_rows(first)
+    halves = land_in_two_parts(events, None, F.desc("received_at") if newest_first else "received_at")
+    for half in halves:
+        half.write.mode("append").parquet(f"{scratch_dir}/in/post_events.parquet")
+        got = live.live_unique_posts(spark, f"{scratch_dir}/in", f"{scratch_dir}/state")
+    rows = {r["id"]: r for r in got.collect()}
+    assert got.count() == len(rows) == events.select("id").distinct().count()
+    earliest: dict = {}
+    for r in events.collect():
+        earliest.setdefault(r["id"], []).append(r)
+    for key, landings in earliest.items():
+        first = min(r["received_at"] for r in landings)
+        assert rows[key]["received_at"] == first
+        assert (rows[key]["created_at"], rows[key]["time"], rows[key]["text"]) in {
+            (r["created_at"], r["time"], r["text"]) for r in landings if r["received_at"] == first}
 
 
 def test_latest_price_stream_with_late_ticks(spark, tables, scratch_dir):
