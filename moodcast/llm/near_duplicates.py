@@ -32,6 +32,15 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS, " "))
 
 
+def plain_texts(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """Each document's ``key`` and plain ``words``, and the words' MD5 as its ``node``, written for further passes.
+
+    Texts without words have no node.
+    """
+    rows = docs.select(F.col(key).alias("key"), plain_words(F.col(text)).alias("words"))
+    return written(rows.withColumn("node", F.when(F.col("words") != "", F.md5(F.col("words").cast("binary")))), "plain-texts")
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     """A well-mixed hash of unsigned 64-bit integers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -141,20 +150,20 @@ def components(links: DataFrame) -> DataFrame:
     return roots
 
 
-def duplicate_classes(docs: DataFrame, text: str, threshold: float = 0.8) -> DataFrame:
-    """Classes of near-duplicate texts: ``node`` (the MD5 of a text's plain words) and ``root``.
+def duplicate_classes(plain: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Classes of near-duplicates among :func:`plain_texts`: each ``node`` with its class's ``root``.
 
     Two texts are linked from a similarity of ``threshold`` on, and links join their classes.  Nodes
     without a link are left out; so are texts without words, which are duplicates of nothing.
     """
-    words = docs.select(plain_words(F.col(text)).alias("words")).where("words != ''")
-    signed = words.select(F.md5(F.col("words").cast("binary")).alias("node"), F.pandas_udf(_bands, "array<long>")("words").alias("bands"))
+    words = plain.where("node is not null").select("node", "words")
+    signed = words.select("node", F.pandas_udf(_bands, "array<long>")("words").alias("bands"))
     buckets = written(signed.select("node", F.explode("bands").alias("bucket")).distinct(), "buckets")
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = written(buckets.join(shared, "bucket"), "members")
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
     members = written(members.drop("n").join(weights, "node"), "members")
-    texts = written(words.withColumn("node", F.md5(F.col("words").cast("binary"))).join(weights.select("node"), "node", "left_semi")
+    texts = written(words.join(weights.select("node"), "node", "left_semi")
                     .groupBy("node").agg(F.first("words").alias("words")), "candidate-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -189,11 +198,12 @@ def without_near_duplicates(docs: DataFrame, text: str, key: str, threshold: flo
 
     Rows that repeat this key within the class go too.  Null keys come last, and texts without words all stay.
     """
-    roots = duplicate_classes(docs, text, threshold)
+    plain = plain_texts(docs, text, key)
+    roots = duplicate_classes(plain, threshold)
     words = plain_words(F.col(text))
     marked = docs.withColumn("_node", F.when(words != "", F.md5(words.cast("binary"))))
     root = F.coalesce("root", "_node").alias("_root")
-    light = marked.where("_node is not null").select("_node", F.col(key).alias("_key"))
+    light = plain.where("node is not null").select(F.col("node").alias("_node"), F.col("key").alias("_key"))
     light = light.groupBy("_node").agg(F.min("_key").alias("_key"), F.count("*").alias("n"))
     classes = light.join(roots.withColumnRenamed("node", "_node"), "_node", "left").select("_node", root, "_key", "n")
     best = classes.groupBy("_root").agg(F.min("_key").alias("_best"), F.sum("n").alias("n")).where("n > 1").drop("n")

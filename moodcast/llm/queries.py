@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodcast.llm import decontamination, language, near_duplicates, personal_data, pieces, repetition, secrets, sharding, token_files, warc
-from moodcast.llm.common import fresh_path, short_batches, written
+from moodcast.llm.common import fresh_path, short_batches
 from moodcast.sources.tables import read_table
 
 
@@ -143,11 +143,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of each document, named by the smallest id in it."""
     short_batches(spark)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    roots = near_duplicates.duplicate_classes(docs, "text")
-    words = near_duplicates.plain_words(F.col("text"))
-    nodes = written(docs.select("doc_id", F.when(words != "", F.md5(words.cast("binary"))).alias("node")), "document-nodes")
-    placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    plain = near_duplicates.plain_texts(read_table(spark, data_dir, "documents"), "text", "doc_id")
+    roots = near_duplicates.duplicate_classes(plain)
+    placed = plain.select(F.col("key").alias("doc_id"), "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return placed.join(smallest, "root", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"))

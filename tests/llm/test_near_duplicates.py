@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from moodcast.llm.near_duplicates import components, duplicate_classes, signatures, without_near_duplicates
+from moodcast.llm.near_duplicates import components, duplicate_classes, plain_texts, signatures, without_near_duplicates
 
 
 def bag(text):
@@ -55,7 +55,7 @@ def test_classes_match_brute_force(spark):
     kept = without_near_duplicates(df, "text", "id")
     assert kept.columns == df.columns
     assert sorted(r["id"] for r in kept.collect()) == sorted({find(i) for i in range(len(texts))})
-    assert duplicate_classes(df.limit(0), "text").count() == 0
+    assert duplicate_classes(plain_texts(df.limit(0), "text", df.columns[0])).count() == 0
 
 
 def test_components_of_chains_and_stars(spark):
