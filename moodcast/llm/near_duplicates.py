@@ -6,9 +6,11 @@ in width, and only points below the shingle's count matter.  Each component keep
 falls to it, so two texts agree in a component with exactly their similarity as the probability.
 
 Copies of the same words are one node throughout.  Nodes that agree in a band of components are
-candidates.  In each bucket of candidates the most connected node is compared with all others first, which
-links groups of copies to their original.  Further comparisons are needed only between nodes that aren't in
-one class yet; they go on, with more leaders each time, until every such pair has been compared exactly.
+candidates.  In each bucket of candidates the most connected node, its leader, is compared with all others,
+which links groups of copies to their original.  A link between two others matters only if one of them, y,
+isn't linked to the leader.  Then y differs from the leader by so much that any text x similar to y must share
+a known part of x's own differences from the leader.  So x is looked up by its rarest differences only, as
+many as leave less than that part, and few texts meet that aren't similar.  No such link is lost.
 """
 
 from __future__ import annotations
@@ -110,20 +112,65 @@ def _bands(texts: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def _similar(batches: Iterable[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
-    """The pairs whose shingle counts have a weighted Jaccard similarity of ``threshold`` or more."""
+def _elements(text: bytes) -> np.ndarray:
+    """The sorted shingles of a text as a set, in which the repeats of a shingle are elements of their own."""
+    found, counts = np.unique(shingles([text])[0], return_counts=True)
+    repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.sort(_mix(np.repeat(found, counts) + repeat.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+
+
+def _compared(batches: Iterable[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
+    """Compare the texts of each pair; see ``COMPARED``.
+
+    Sets of n and m elements are similar if they differ in no more than ``share * (n + m)`` elements.
+    """
+    share = (1 - threshold) / (1 + threshold)
     for batch in batches:
-        kept = []
-        for at in range(0, len(batch), 50):
-            part = batch.iloc[at:at + 50]
-            texts, distinct = numbered([*part["text_a"], *part["text_b"]], 2 * len(part))
-            found, text = shingles([x.encode() for x in distinct])
-            bags = [np.unique(x, return_counts=True) for x in np.split(found, np.searchsorted(text, np.arange(1, len(distinct))))]
-            for a, b in zip(texts[:len(part)], texts[len(part):], strict=True):
-                _, i, j = np.intersect1d(bags[a][0], bags[b][0], assume_unique=True, return_indices=True)
-                both = np.minimum(bags[a][1][i], bags[b][1][j]).sum()
-                kept.append(both >= threshold * (bags[a][1].sum() + bags[b][1].sum() - both))
-        yield batch.loc[kept, ["a", "b"]]
+        name, elements, rows = None, None, []
+        for a, b, text_a, text_b, grouped in batch[["a", "b", "text_a", "text_b", "grouped"]].itertuples(index=False):
+            if a != name:
+                name, elements = a, _elements(text_a.encode())
+            other = _elements(text_b.encode())
+            differ = np.setxor1d(elements, other, assume_unique=True)
+            both, n = len(elements) + len(other), len(differ)
+            similar = both - n >= threshold * (both + n)
+            # Differences from other leaders are other elements.
+            own = _mix(differ ^ np.uint64(int(a[:16], 16))).view(np.int64) if grouped else differ[:0].view(np.int64)
+            rows.append((a, b, similar, n, n - share * both, n + share * (len(other) - len(elements)), own))
+        yield pd.DataFrame(rows, columns=["a", "b", "similar", "n", "excess", "reach", "differences"])
+
+
+#: A compared pair: how many elements differ, by how many that is too much, and twice the place (by rarity) of
+#: the last difference by which a text must be found that has no excess.
+COMPARED = "a string, b string, similar boolean, n long, excess double, reach double, differences array<long>"
+
+
+def _level(excess: Column) -> Column:
+    """A coarse scale for an excess: 0 below 2, 1 below 8, 2 below 32 and so on."""
+    return F.least(F.floor(F.log(4.0, F.greatest(2 * excess, F.lit(1.0)))), F.lit(6)).cast("int")
+
+
+def _sharing_differences(compared: DataFrame) -> DataFrame:
+    """Pairs that share enough differences from a leader to be similar, one of them not linked to it.
+
+    If y exceeds the limit by ``excess``, a similar x shares at least ``n - (reach - excess) / 2`` of its n
+    differences, and so one of those up to the place ``(reach - excess) / 2``.
+    """
+    several = compared.groupBy("a").agg(F.count("*").alias("members"), F.bool_and("similar").alias("all_similar"))
+    open_ = compared.join(several.where("members > 1 and not all_similar").select("a"), "a", "left_semi")
+    differences = open_.select("pair", F.explode("differences").alias("element"))
+    counts = differences.groupBy("element").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = differences.join(counts, "element")
+    # Differences of one text only come first; nothing is found by them.
+    pair = Window.partitionBy("pair")
+    ranked = shared.select("pair", "element", F.row_number().over(pair.orderBy("texts", "element")).alias("rank"),
+                           F.count("*").over(pair).alias("shared"))
+    place = F.col("n") - F.col("shared") + F.col("rank") - 1
+    placed = written(ranked.join(compared.drop("a", "differences"), "pair").select(
+        "element", "b", "similar", "excess", (F.col("reach") - 2 * place + 1e-6).alias("most")), "differences")
+    wanted = placed.where("most >= 0").select("element", F.col("b").alias("x"), _level(F.col("most")).alias("level"))
+    asking = placed.where("not similar").select("element", F.col("b").alias("y"), F.explode(F.sequence(_level(F.col("excess")), F.lit(6))).alias("level"))
+    return wanted.join(asking, ["element", "level"]).where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -166,31 +213,17 @@ def duplicate_classes(plain: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = written(words.join(weights.select("node"), "node", "left_semi")
                     .groupBy("node").agg(F.first("words").alias("words")), "candidate-texts")
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
         side = lambda name: texts.select(F.col("node").alias(name), F.col("words").alias(f"text_{name}"))
-        return pairs.distinct().join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInPandas(
-            lambda batches: _similar(batches, threshold), "a string, b string")
+        return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b", "grouped").mapInPandas(
+            lambda batches: _compared(batches, threshold), COMPARED)
 
     leaders = members.groupBy("bucket").agg(F.max_by("node", F.struct("weight", "node")).alias("a"))
-    pairs = members.join(leaders, "bucket").where("node != a").select("a", F.col("node").alias("b"))
-    links = written(linked(pairs), "links")
-    roots = components(links)
-    first, last = 2, 9
-    while True:
-        # Buckets that still hold several classes; their nodes by weight, so that each leader has a number.
-        placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), F.desc("node")))
-        ranked = written(placed.join(mixed, "bucket").withColumn("rank", rank), "ranked")
-        if ranked.where(F.col("rank") > first).isEmpty():
-            return roots
-        leaders = ranked.where(F.col("rank").between(first, last)).select("bucket", F.col("node").alias("a"), F.col("root").alias("of"), F.col("rank").alias("place"))
-        pairs = ranked.join(leaders, "bucket").where("rank > place and root != of").select("a", F.col("node").alias("b"))
-        more = written(linked(pairs), "links")
-        if not more.isEmpty():
-            links = written(links.union(more), "links")
-            roots = components(links)
-        first, last = last + 1, last * 4
+    pairs = members.join(leaders, "bucket").where("node != a").select("a", F.col("node").alias("b")).distinct()
+    grouped = pairs.groupBy("a").agg((F.count("*") > 1).alias("grouped"))
+    first = written(compared(pairs.join(grouped, "a")).withColumn("pair", F.monotonically_increasing_id()), "compared")
+    second = compared(_sharing_differences(first).withColumn("grouped", F.lit(False)))
+    return components(first.select("a", "b", "similar").union(second.select("a", "b", "similar")).where("similar").select("a", "b"))
 
 
 def without_near_duplicates(docs: DataFrame, text: str, key: str, threshold: float = 0.8) -> DataFrame:

@@ -58,6 +58,34 @@ def test_classes_match_brute_force(spark):
     assert duplicate_classes(plain_texts(df.limit(0), "text", df.columns[0])).count() == 0
 
 
+def test_links_beside_the_leader_are_found(spark):
+    """Many texts near one original, most of them too far from it, some with close copies of their own."""
+    pick = random.Random(5)
+    original = [f"w{i}" for i in range(150)]
+
+    def changed(words, n):
+        words = words.copy()
+        for at in pick.sample(range(len(words)), n):
+            words[at] = f"new{pick.randrange(10**9)}"
+        return words
+
+    texts = [changed(original, pick.randrange(9)) for _ in range(120)]
+    texts += [changed(texts[pick.randrange(len(texts))], pick.randrange(1, 4)) for _ in range(80)]
+    texts += [words[:k] for words in texts[:20] for k in (115, 135)]
+    texts = [" ".join(words) for words in texts]
+    root = list(range(len(texts)))
+    find = lambda i: i if root[i] == i else find(root[i])
+    bags = [bag(t) for t in texts]
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            if (a & b).total() >= 0.8 * (a | b).total():
+                root[max(find(i), find(j))] = min(find(i), find(j))
+    want = {find(i) for i in range(len(texts))}
+    assert 10 < len(want) < 150
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    assert {r["id"] for r in without_near_duplicates(df, "text", "id").collect()} == want
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
