@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodcast.llm.common import numbered, text_groups, written
+from moodcast.llm.common import text_groups, written
 
 SHINGLE = 5
 BANDS, ROWS = 20, 5
@@ -50,18 +50,36 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: A random number for each byte, and the odd base of the words' polynomial hash with its inverse modulo 2^64.
+LETTERS = _mix(np.arange(1, 257, dtype=np.uint64))
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+def _hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in a row, and how many words each text has."""
+    data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+    edges = np.flatnonzero(np.diff(data != ord(" "), prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.full(len(data) + 1, BASE, np.uint64)
+    np.cumprod(sums, out=sums)
+    sums[1:] = LETTERS[data] * sums[:-1]
+    sums[0] = 0
+    np.cumsum(sums, out=sums)
+    words = _mix((sums[ends] - sums[starts]) * np.power(np.uint64(INVERSE), starts.astype(np.uint64)))
+    text = np.searchsorted(np.cumsum([len(x) + 1 for x in texts]), starts, side="right")
+    return words, np.bincount(text, minlength=len(texts))
+
+
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashed shingles of all texts, and each one's text; a shorter text is one shingle."""
-    split = [x.split() for x in texts]
-    counts = np.array([len(x) for x in split], np.int64)
-    codes, words = numbered((w for x in split for w in x), counts.sum())
-    hashed = pd.util.hash_array(np.array([*words, b""], dtype=object), categorize=False)
+    hashed, counts = _hashed_words(texts)
     # Blanks fill up the texts that are shorter than a shingle.
     sizes = np.where(counts > 0, np.maximum(counts, SHINGLE), 0)
     text = np.repeat(np.arange(len(texts)), sizes)
     place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    values = np.full(len(text), hashed[-1])
-    values[place < counts[text]] = hashed[codes]
+    values = np.zeros(len(text), np.uint64)
+    values[place < counts[text]] = hashed
     n = max(0, len(values) - SHINGLE + 1)
     out = np.zeros(n, np.uint64)
     for k in range(SHINGLE):
@@ -75,10 +93,7 @@ def signatures(texts: list[bytes]) -> np.ndarray:
     size = BANDS * ROWS
     out = np.full((len(texts), size), np.inf)
     found, text = shingles(texts)
-    order = np.lexsort((found, text))
-    found, text = found[order], text[order]
-    first = np.flatnonzero(np.r_[True, (found[1:] != found[:-1]) | (text[1:] != text[:-1])]) if len(found) else np.zeros(0, int)
-    count = np.diff(np.r_[first, len(found)]).astype(float)
+    _, first, count = np.unique(found ^ _mix(text.astype(np.uint64)), return_index=True, return_counts=True)
     found, text = found[first], text[first]
     # Interval 0 is [0, 1), interval k is [2^(k-1), 2^k); each has a process of its own.
     parts, low, width = [], 0.0, 1.0
