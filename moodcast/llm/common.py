@@ -66,7 +66,7 @@ class WordIds:
     more than ``max_words`` are known, they are forgotten, which bounds the memory.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], max_words: int = 500_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], max_words: int = 200_000):
         self.encode, self.max_words = encode, max_words
         self._forget()
 
