@@ -183,7 +183,8 @@ def _sharing_differences(compared: DataFrame) -> DataFrame:
     place = F.col("n") - F.col("shared") + F.col("rank") - 1
     placed = written(ranked.join(compared.drop("a", "differences"), "pair").select(
         "element", "b", "similar", "excess", (F.col("reach") - 2 * place + 1e-6).alias("most")), "differences")
-    wanted = placed.where("most >= 0").select("element", F.col("b").alias("x"), _level(F.col("most")).alias("level"))
+    # Texts that aren't linked have an excess above 0, far above the rounding error that "most" allows for.
+    wanted = placed.where("most > 2e-6").select("element", F.col("b").alias("x"), _level(F.col("most")).alias("level"))
     asking = placed.where("not similar").select("element", F.col("b").alias("y"), F.explode(F.sequence(_level(F.col("excess")), F.lit(6))).alias("level"))
     return wanted.join(asking, ["element", "level"]).where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
