@@ -6,6 +6,7 @@ state the operator's result compactly.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodcast.llm import decontamination, language, near_duplicates, personal_data, pieces, repetition, secrets, sharding, token_files, warc
+from moodcast.llm import byte_pairs, decontamination, language, near_duplicates, personal_data, pieces, repetition, secrets, sharding, token_files, warc
 from moodcast.llm.common import fresh_path, short_batches
 from moodcast.sources.tables import read_table
 
@@ -98,6 +99,21 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model: str = "piece_bpe
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def pair_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Each document encoded to byte-pair ids and decoded again, as a count and two digests."""
+    short_batches(spark)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = byte_pairs.with_pair_ids(docs, "text", tokenizer_path(tokenizer)).select("doc_id", "ids")
+    decoded = byte_pairs.with_decoded_pairs(encoded, "ids", tokenizer_path(tokenizer))
+
+    @F.pandas_udf("string")
+    def sha256(column: pd.Series) -> pd.Series:
+        return column.map(lambda ids: hashlib.sha256(np.asarray(ids).astype("<u4").tobytes()).hexdigest())
+
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), sha256("ids").alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", end_id: int = 2) -> DataFrame:
     """Documents tokenized, written to compressed token files in order of their ids, and read back."""
     short_batches(spark)
