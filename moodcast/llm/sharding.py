@@ -37,11 +37,12 @@ def assign_shards(rows: DataFrame, size: str, order: list[str], shards: int) ->
     starts = spark.createDataFrame(offsets, "_part int, _rows long, _bytes long")
 
     before = Window.partitionBy("_part").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
-    whole = F.lit(max(total, 1)).cast("decimal(38,0)")
     middle = (F.col("_bytes") + F.coalesce(F.sum(size).over(before), F.lit(0))) * 2 + F.col(size)
     summed = (placed.join(F.broadcast(starts), "_part")
               .withColumn("_row", F.col("_rows") + F.count("*").over(before))
-              .withColumn("shard", F.floor(middle.cast("decimal(30,0)") * shards / (whole * 2)).cast("int")))
+              .withColumn("_middle", middle.cast("decimal(20,0)"))
+              # Whole numbers throughout: a rounded quotient would put the last rows in a shard too many.
+              .withColumn("shard", F.expr(f"cast(_middle * {shards} div {2 * max(total, 1)}BD as int)")))
     first = summed.groupBy("shard").agg(F.min("_row").alias("_first"))
     return (summed.join(F.broadcast(first), "shard")
             .withColumn("slot", F.col("_row") - F.col("_first"))

@@ -27,3 +27,12 @@ def test_repeated_rows_and_empty_tables(spark):
     got = sorted((r["shard"], r["slot"]) for r in assign_shards(df, "size", ["id"], 4).collect())
     assert got == [(s, i) for s in range(4) for i in range(25)]
     assert assign_shards(df.limit(0), "size", ["id"], 4).count() == 0
+
+
+def test_a_tiny_last_row_of_a_huge_table(spark):
+    rows = [(i, 10**9) for i in range(100)] + [(100, 2000)]
+    df = spark.createDataFrame(rows, "id long, size long")
+    got = {}
+    for r in assign_shards(df, "size", ["id"], 40).collect():
+        got.setdefault(r["id"], []).append((r["shard"], r["slot"]))
+    assert got == brute_force(rows, 40) and got[100][0][0] == 39
