@@ -34,9 +34,9 @@ MARKUP_PATTERNS = (
     r"@\w+",
     r"\s+#\w+",
     r"#\w+",
-    r"htt(?:p|ps)?://" + _LINK_BODY,
-    r"htt(?:p|ps)?//" + _LINK_BODY + r"\s+",
-    r"htt(?:p|ps)?//" + _LINK_BODY,
+    r"htt(?:ps?)?://" + _LINK_BODY,
+    r"htt(?:ps?)?//" + _LINK_BODY + r"\s+",
+    r"htt(?:ps?)?//" + _LINK_BODY,
 )
 
 
@@ -53,16 +53,19 @@ def cut_at_link(text: Column) -> Column:
     return F.substring_index(text, "https", 1)
 
 
-def strip_markup(text: Column) -> Column:
+def strip_markup(text: Column, keep_word_boundaries: bool = False) -> Column:
     """Lower-case and delete newlines, retweet marks, mentions, hashtags and links.
 
     The deletions run in a fixed order; 'rt' has no word boundary, so
     'start buying' becomes 'stabuying', as the scorer's training data was
-    cleaned.
+    cleaned.  With ``keep_word_boundaries``, a newline becomes a space and 'rt'
+    goes only at the start of a word, so that words stay whole.
     """
     out = F.lower(text)
     for pattern in MARKUP_PATTERNS:
-        out = F.regexp_replace(out, pattern, "")
+        if keep_word_boundaries and pattern.startswith("rt"):
+            pattern = r"(?<!\w)" + pattern
+        out = F.regexp_replace(out, pattern, " " if keep_word_boundaries and pattern == r"\n" else "")
     return out
 
 
@@ -78,13 +81,13 @@ def remove_words(tokens: Column, words: Sequence[str]) -> Column:
     return F.filter(tokens, lambda w: ~w.isin(words))
 
 
-def word_tokens(text: Column, stop_words: Sequence[str] = ()) -> Column:
+def word_tokens(text: Column, stop_words: Sequence[str] = (), keep_word_boundaries: bool = False) -> Column:
     """Tokens as the naive Bayes scorer sees them.
 
     Markup is stripped, the rest is split at runs of non-word characters,
     pieces that are not all lower-case letters are dropped, then stop words.
     """
-    pieces = F.split(strip_markup(text), r"[^A-Za-z0-9_]+", -1)
+    pieces = F.split(strip_markup(text, keep_word_boundaries), r"[^A-Za-z0-9_]+", -1)
     return remove_words(_letters_only(pieces), stop_words)
 
 

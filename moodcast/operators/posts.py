@@ -1,8 +1,7 @@
 """Feed events to posts: de-duplication, flattening, tracking and times.
 
-The same event can land several times.  Posts are keyed by ``id``; repeated
-landings carry the same posting time and text and differ only in
-``received_at``.  ``distinct_posts`` collapses them with one
+The same event can land several times.  Posts are keyed by ``id``; landings of one
+id mostly differ in ``received_at`` only, but can differ in anything.  ``distinct_posts`` collapses them with one
 aggregation on ``id`` (ids are spread evenly, so no task gets a hot key)
 and carries only the columns the caller asks for.
 """
@@ -26,23 +25,35 @@ def posting_time_text() -> F.Column:
     return F.coalesce(F.col("created_at"), F.col("time"))
 
 
+def landing_order(columns: Sequence[str] = ()) -> F.Column:
+    """The order of an id's landings; the smallest one is the post.
+
+    It goes by landing time.  Landings of one time resolve the same way on every run: those with a
+    posting time go first, then the smallest text, posting time, language and author win, nulls last.  Language and
+    author are compared only if they are among the ``columns`` that the caller takes from the landing.
+    """
+    written = posting_time_text()
+    parts = [F.col("received_at"), written.isNull()]
+    fields = [F.col("text"), written]
+    if "lang" in columns:
+        fields.append(F.col("lang"))
+    if "user" in columns:
+        fields += [F.col(f"user.{name}") for name in ("id", "name", "location", "followers_count")]
+    for field in fields:
+        parts += [field.isNull(), field]
+    return F.struct(*(part.alias(f"k{i}") for i, part in enumerate(parts)))
+
+
 def distinct_posts(events: DataFrame, columns: Sequence[str] = ("created_at", "time", "text")) -> DataFrame:
     """One row per post id from its earliest landing.
 
     Returns ``id``, ``first_received_at``, ``n_landings`` and the requested
-    event columns taken from the landing with the smallest ``received_at``.
-    Landings sharing an id and a landing time resolve the same way on every
-    run: one with a posting time first, then one with text, then the smallest
-    text.
+    event columns taken from the first landing by :func:`landing_order`.
     """
     cols = list(columns)
     aggs = [F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("n_landings")]
     if cols:
-        order = F.struct(
-            F.col("received_at"), posting_time_text().isNull(), F.col("text").isNull(), F.col("text"),
-            F.col("lang").isNull(),
-        )
-        aggs.append(F.min_by(F.struct(*cols), order).alias("_first"))
+        aggs.append(F.min_by(F.struct(*cols), landing_order(cols)).alias("_first"))
     out = events.groupBy("id").agg(*aggs)
     return out.select("id", "first_received_at", "n_landings", *[F.col(f"_first.{c}").alias(c) for c in cols])
 
@@ -66,14 +77,32 @@ def parsed_post_times(events: DataFrame) -> DataFrame:
     return posts.select("id", "raw", "date", F.col("time_of_day").alias("time"), "ts")
 
 
-def dated_posts(events: DataFrame, extra: Sequence[str] = ("text",)) -> DataFrame:
-    """Distinct posts with non-null text and a readable posting time.
+def posts_so_far(events: DataFrame, extra: Sequence[str] = ("text",), counts: F.Column | None = None) -> DataFrame:
+    """Each post's posting time and content, from the landings seen so far, on batch and streaming input alike.
+
+    The posting time is that of the earliest landing.  The ``extra`` columns come from the earliest landing that
+    ``counts``, by default one with text.  Without a readable time, or a landing that counts, ``date`` or ``found``
+    say so; a later landing can change either, so rows are only dropped by who reads the final table.
+    """
+    counts = F.col("text").isNotNull() if counts is None else counts
+    order = landing_order(extra)
+    first = events.groupBy("id").agg(
+        F.min_by(posting_time_text(), order).alias("_raw"),
+        F.min_by(F.struct(*extra), F.when(counts, order)).alias("_first"),
+    )
+    t = parse_feed_time(F.col("_raw"))
+    return first.withColumn("_t", t).select(
+        "id", F.col("_t.date").alias("date"), F.col("_t.time").alias("time_of_day"), F.col("_t.ts").alias("ts"),
+        F.col("_first").isNotNull().alias("found"), *[F.col(f"_first.{c}").alias(c) for c in extra])
+
+
+def dated_posts(events: DataFrame, extra: Sequence[str] = ("text",), counts: F.Column | None = None) -> DataFrame:
+    """Distinct posts with text (or another landing that ``counts``) and a readable posting time.
 
     Returns ``id, date, time_of_day, ts`` and the ``extra`` columns.
     """
-    cols = ["created_at", "time", *[c for c in extra if c not in ("created_at", "time")]]
-    posts = with_posting_time(distinct_posts(events.where(F.col("text").isNotNull()), cols))
-    return posts.where(F.col("date").isNotNull()).select("id", "date", "time_of_day", "ts", *extra)
+    posts = posts_so_far(events, extra, counts)
+    return posts.where(F.col("found") & F.col("date").isNotNull()).drop("found")
 
 
 def readable_landings(events: DataFrame) -> DataFrame:

@@ -48,6 +48,23 @@ def next_day_delta(prices: DataFrame) -> DataFrame:
     return prices.select("asset", "date", "price", (F.lead("price").over(w) - F.col("price")).alias("next_diff"))
 
 
+def complete_price_series(prices: DataFrame, closes: DataFrame) -> DataFrame:
+    """A price for every calendar day between an asset's first and last one, so that each change spans one day.
+
+    A day takes its market price, else the day's last trade from ``closes`` (``asset, date, close``), else the price
+    of the day before.  ``source`` says which: ``market``, ``ticks`` or ``carried``.
+    """
+    days = prices.groupBy("asset").agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
+    found = days.join(prices.select("asset", "date", F.col("price").alias("market_price")), ["asset", "date"], "left").join(
+        closes.select("asset", "date", F.col("close").alias("tick_close")), ["asset", "date"], "left")
+    known = F.coalesce("market_price", "tick_close")
+    w = Window.partitionBy("asset").orderBy("date")
+    filled = found.withColumn("price", F.last(known, ignorenulls=True).over(w)).withColumn(
+        "source", F.when(F.col("market_price").isNotNull(), "market").when(F.col("tick_close").isNotNull(), "ticks").otherwise("carried"))
+    return filled.select("asset", "date", "market_price", "tick_close", "price", "source",
+                         (F.col("price") - F.lag("price").over(w)).alias("price_diff"))
+
+
 def series_extents(market_rows: DataFrame) -> DataFrame:
     """Per asset: date range, price range and largest exchange volume, for chart axes."""
     rows = market_day_rows(market_rows).where(F.col("date").isNotNull())

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodcast.functions.hashing import split_fraction
@@ -140,3 +140,47 @@ def predictions(model: PriceModel, x: str = "scaled_score") -> F.Column:
     if model.weight is None:
         return F.lit(None).cast("double")
     return F.lit(model.weight) * F.col(x) + F.lit(model.intercept or 0.0)
+
+
+def walk_forward(days: DataFrame, min_days: int = 30) -> DataFrame:
+    """Forecast each day's ``next_diff`` from the asset's earlier days only, as a trader would have had to.
+
+    ``days`` has ``asset, date, score, next_diff``.  Scores are scaled onto [-10, 10] by the bounds of the earlier days,
+    which change daily; the day's own score may lie outside.  The scaling is linear, so the sums over the scaled past
+    follow from running sums over the raw one, and no day needs a refit.  Days with fewer than ``min_days`` before
+    them give no row; ``weight`` is NULL while all earlier scores are equal.
+    """
+    by_day = Window.partitionBy("asset").orderBy("date")
+    past = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    # Scores are taken relative to the first one, which keeps the sums small where scores hardly differ.
+    shifted = days.withColumn("s", F.col("score") - F.first("score").over(by_day))
+    sums = shifted.withColumns({
+        "n": F.count(F.lit(1)).over(past), "mn": F.min("s").over(past), "mx": F.max("s").over(past),
+        "s1": F.sum("s").over(past), "s2": F.sum(F.col("s") * F.col("s")).over(past),
+        "d": F.sum("next_diff").over(past), "sd": F.sum(F.col("s") * F.col("next_diff")).over(past)})
+    slope = F.try_divide(F.lit(SCALE_HI - SCALE_LO), F.col("mx") - F.col("mn"))
+    fit = sums.where(F.col("n") >= min_days).withColumn("slope", slope).withColumn("base", F.lit(SCALE_LO) - F.col("slope") * F.col("mn"))
+    a, b = F.col("slope"), F.col("base")
+    xy = a * F.col("sd") + b * F.col("d")
+    xx = a * a * F.col("s2") + 2 * a * b * F.col("s1") + b * b * F.col("n")
+    fit = fit.withColumn("weight", xy / xx)  # a scaled past holds -10 and 10, so its squares add up to 200 or more
+    return fit.select("asset", "date", "score", "next_diff", "weight", (F.col("weight") * (a * F.col("s") + b)).alias("predicted_diff"))
+
+
+def latest_forecasts(days: DataFrame) -> DataFrame:
+    """Fit every asset on its own days in one grouped aggregation and forecast from its latest day.
+
+    ``days`` has ``asset, date, score, next_diff``; days without a ``next_diff`` take no part in the fit.  One row per
+    asset; ``weight`` is NULL without days to fit or if their scores are equal.
+    """
+    asset = Window.partitionBy("asset")
+    fits = F.col("next_diff").isNotNull()
+    fit_score = F.when(fits, F.col("score"))
+    mn, mx = F.min(fit_score).over(asset), F.max(fit_score).over(asset)
+    x = F.try_divide(F.col("score") - mn, mx - mn) * (SCALE_HI - SCALE_LO) + SCALE_LO
+    fitted = days.withColumn("x", x).groupBy("asset").agg(
+        F.count_if(fits).alias("n_fit_days"),
+        F.try_divide(F.sum(F.when(fits, F.col("x") * F.col("next_diff"))), F.sum(F.when(fits, F.col("x") * F.col("x")))).alias("weight"),
+        F.max_by(F.struct("date", "score", "x"), "date").alias("last"))
+    return fitted.select("asset", "n_fit_days", "weight", "last.date", "last.score",
+                                                   (F.col("weight") * F.col("last.x")).alias("predicted_diff"))

@@ -11,11 +11,10 @@ buckets and smoothing ``l``:
 
 Scoring picks, for every post, the class maximising
 ``log_prior[c] + sum_b tf[b] * log_theta[c,b]`` rounded to 9 decimals, the
-smallest label winning ties.  The model is a ``K x B`` matrix.  When that
-matrix is under ``MAX_MATRIX_BYTES`` it is broadcast once and every post is
-scored inside its own task with NumPy over Arrow batches (no shuffle, also on
-streams).  A larger model is scored by joining token buckets to the model
-table and reducing per post, which never holds the model in one place.
+smallest label winning ties.  The model is a ``K x B`` matrix, cut into blocks of
+classes of a fixed size.  Each block is broadcast, and every task scores its posts with
+NumPy against one block after the other, keeping the best class so far.  So a model may
+have any number of classes, and scoring needs no shuffle.
 """
 
 from __future__ import annotations
@@ -27,19 +26,21 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodcast.functions.hashing import HASHER_NAME, NUM_BUCKETS, term_bucket, token_buckets
-from moodcast.session import shared_root
 
 # Executors need not have this package installed to run the scoring tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_MATRIX_BYTES = 256 * 1024 * 1024
 SCORE_DECIMALS = 9
-_TOKENS_PER_CHUNK = 2048
+#: Classes per block: with 1,000 buckets, a block takes 32 MB.
+CLASSES_PER_BLOCK = 4096
+#: Posts and tokens that are scored at a time, each taking a row as wide as the block has classes.
+ROWS_PER_CHUNK = 2048
 
 MODEL_SCHEMA = T.StructType(
     [
@@ -76,9 +77,7 @@ def fit_text_scorer(posts: DataFrame, num_buckets: int = NUM_BUCKETS, smoothing:
                     hasher: str = HASHER_NAME) -> DataFrame:
     """Fit on ``label double, tokens array<string>``; one row per class and bucket."""
     spark = posts.sparkSession
-    per_class = posts.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n_c"), F.sum(F.size("tokens")).alias("tokens_c")
-    )
+    per_class = posts.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
     totals = per_class.agg(F.sum("n_c").alias("n"), F.count(F.lit(1)).alias("k")).first()
     n_posts, n_classes = int(totals["n"] or 0), int(totals["k"] or 0)
     if n_classes == 0:
@@ -92,12 +91,12 @@ def fit_text_scorer(posts: DataFrame, num_buckets: int = NUM_BUCKETS, smoothing:
         .groupBy("label", "bucket")
         .agg(F.count(F.lit(1)).alias("tf"))
         .groupBy("label")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "tf"))).alias("tf_map"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "tf"))).alias("tf_map"), F.sum("tf").alias("tokens_c"))
     )
     lam = float(smoothing)
     classes = per_class.join(tf, "label", "left")
     grid = classes.select(
-        "label", "n_c", "tokens_c", "tf_map",
+        "label", "n_c", F.coalesce("tokens_c", F.lit(0)).alias("tokens_c"), "tf_map",
         F.explode(F.sequence(F.lit(0), F.lit(num_buckets - 1))).alias("bucket"),
     )
     seen = F.coalesce(F.try_element_at(F.col("tf_map"), F.col("bucket")), F.lit(0))
@@ -122,161 +121,87 @@ def arrow_to_pandas(df: DataFrame) -> pd.DataFrame:
         conf.set(key, before)
 
 
-def predict_labels(labels: np.ndarray, prior: np.ndarray, theta_t: np.ndarray,
-                   buckets: Sequence[np.ndarray]) -> np.ndarray:
-    """Predicted label for each post given its token buckets.
+def model_blocks(model: DataFrame, num_buckets: int = NUM_BUCKETS, classes: int = CLASSES_PER_BLOCK,
+                 saved_at: str | None = None) -> list[Broadcast]:
+    """A model as broadcast blocks of classes: ascending labels, priors and a ``B x K`` matrix each.
 
-    ``theta_t`` is the ``B x K`` transposed log-likelihood matrix.  A post's
-    class scores are its prior plus the sum of the gathered rows of its
-    tokens (``np.add.reduceat`` over consecutive rows).  Posts are scored in
-    chunks of about ``_TOKENS_PER_CHUNK`` tokens, so memory stays bounded
-    whatever the batch size.
+    The driver holds one block at a time.  ``saved_at`` names the folder of a saved, immutable model, whose blocks
+    are kept for the next job of this session that scores with it.
     """
-    n = len(buckets)
-    out = np.empty(n)
-    lengths = np.fromiter((len(b) for b in buckets), dtype=np.int64, count=n)
-    start = 0
-    while start < n:
-        stop, total = start, 0
-        while stop < n and (stop == start or total + lengths[stop] <= _TOKENS_PER_CHUNK):
-            total += lengths[stop]
-            stop += 1
-        scores = np.tile(prior, (stop - start, 1))
-        if total:
-            chunk_lengths = lengths[start:stop]
-            flat = np.concatenate([np.asarray(b, dtype=np.int64) for b in buckets[start:stop]])
-            offsets = np.concatenate(([0], np.cumsum(chunk_lengths)[:-1]))
-            has_tokens = chunk_lengths > 0
-            scores[has_tokens] += np.add.reduceat(theta_t[flat], offsets[has_tokens], axis=0)
-        scores = np.round(scores, SCORE_DECIMALS)
-        out[start:stop] = labels[np.argmax(scores, axis=1)]
-        start = stop
-    return out
+    context = model.sparkSession.sparkContext
+    key = (context.applicationId, saved_at, num_buckets, classes)
+    if saved_at is not None and key in _LOADED:
+        return _LOADED[key]
+    labels = np.sort([row["label"] for row in model.select("label").distinct().collect()]).astype(float)
+    blocks = []
+    for start in range(0, len(labels), classes):
+        own = labels[start:start + classes]
+        rows = arrow_to_pandas(model.where(F.col("label").between(float(own[0]), float(own[-1])))
+                               .select("label", "bucket", "log_prior", "log_theta"))
+        at = np.searchsorted(own, rows["label"].to_numpy())
+        theta_t, prior = np.zeros((num_buckets, len(own))), np.zeros(len(own))
+        theta_t[rows["bucket"].to_numpy(), at] = rows["log_theta"].to_numpy()
+        prior[at] = rows["log_prior"].to_numpy()
+        blocks.append(context.broadcast((own, prior, theta_t)))
+    if saved_at is not None:
+        _LOADED.clear()
+        _LOADED[key] = blocks
+    return blocks
 
 
 _LOADED: dict = {}
 
 
-class ScorerMatrix:
-    """A fitted model as dense arrays: labels ascending, priors and a ``B x K`` matrix."""
-
-    def __init__(self, labels: np.ndarray, prior: np.ndarray, theta: np.ndarray):
-        self.labels = labels
-        self.prior = prior
-        self.theta_t = np.ascontiguousarray(theta.T)
-
-    @classmethod
-    def from_model(cls, model: DataFrame, num_buckets: int = NUM_BUCKETS,
-                   saved_at: str | None = None) -> "ScorerMatrix":
-        """Dense arrays of a model table.
-
-        ``saved_at`` names the folder of a saved, immutable model; its arrays
-        are kept for the next job in this process that scores with it.
-        """
-        key = (saved_at, num_buckets)
-        if saved_at is not None and key in _LOADED:
-            return _LOADED[key]
-        matrix = cls._build(model, num_buckets)
-        if saved_at is not None:
-            _LOADED.clear()
-            _LOADED[key] = matrix
-        return matrix
-
-    @classmethod
-    def _build(cls, model: DataFrame, num_buckets: int) -> "ScorerMatrix":
-        pdf = arrow_to_pandas(model.select("label", "bucket", "log_prior", "log_theta"))
-        labels = np.sort(pdf["label"].unique())
-        k = len(labels)
-        index = {v: i for i, v in enumerate(labels)}
-        rows = pdf["label"].map(index).to_numpy()
-        theta = np.zeros((k, num_buckets))
-        theta[rows, pdf["bucket"].to_numpy()] = pdf["log_theta"].to_numpy()
-        prior = np.zeros(k)
-        prior[rows] = pdf["log_prior"].to_numpy()
-        return cls(labels.astype(float), prior, theta)
-
-    def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return self.labels, self.prior, self.theta_t
-
-    def predict(self, buckets: Sequence[np.ndarray]) -> np.ndarray:
-        return predict_labels(self.labels, self.prior, self.theta_t, buckets)
-
-
-def _label_batches(arrays_bc, keep: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        labels, prior, theta_t = arrays_bc.value
-        for pdf in batches:
-            buckets = [np.asarray(b if b is not None else [], dtype=np.int64) for b in pdf["_buckets"]]
-            out = pdf[keep].copy()
-            out["predicted_score"] = predict_labels(labels, prior, theta_t, buckets) if len(pdf) else np.empty(0)
-            yield out
-
-    return run
-
+def _improve(best: np.ndarray, found: np.ndarray, buckets: Sequence[np.ndarray], labels: np.ndarray, prior: np.ndarray,
+             theta_t: np.ndarray) -> None:
+    """Compare each post's best score so far with a block's classes; ``best`` and ``found`` change in place.
 
-def model_matrix_bytes(model: DataFrame) -> int:
-    """Size of the dense matrix a model table would become, from one count."""
-    return int(model.count()) * 8
+    A post's class scores are the priors plus the matrix rows of its tokens, added up in chunks, so memory stays
+    bounded whatever the batch holds.
+    """
+    lengths = np.fromiter(map(len, buckets), np.int64, len(buckets))
+    chunk = np.cumsum(lengths + 1) // ROWS_PER_CHUNK
+    for posts in np.split(np.arange(len(buckets)), np.flatnonzero(np.diff(chunk)) + 1):
+        scores = np.tile(prior, (len(posts), 1))
+        sizes = lengths[posts]
+        if sizes.sum() > 2 * ROWS_PER_CHUNK:  # a very long post
+            counts = [np.bincount(buckets[i], minlength=len(theta_t)) for i in posts]
+            scores += np.array(counts) @ theta_t
+        elif sizes.any():
+            flat = np.concatenate([buckets[i] for i in posts])
+            some = sizes > 0
+            scores[some] += np.add.reduceat(theta_t[flat], (np.cumsum(sizes) - sizes)[some], axis=0)
+        scores = np.round(scores, SCORE_DECIMALS)
+        top = np.argmax(scores, axis=1)
+        score = scores[np.arange(len(posts)), top]
+        better = score > best[posts]
+        best[posts[better]], found[posts[better]] = score[better], labels[top[better]]
 
 
-def label_posts(posts: DataFrame, model: DataFrame, keep: Sequence[str], tokens_col: str = "tokens",
-                num_buckets: int = NUM_BUCKETS, matrix: ScorerMatrix | None = None,
-                max_matrix_bytes: int = MAX_MATRIX_BYTES, saved_at: str | None = None,
-                hasher: str = HASHER_NAME) -> DataFrame:
+def label_posts(posts: DataFrame, model: DataFrame | Sequence[Broadcast], keep: Sequence[str], tokens_col: str = "tokens",
+                num_buckets: int = NUM_BUCKETS, saved_at: str | None = None, hasher: str = HASHER_NAME,
+                classes: int = CLASSES_PER_BLOCK) -> DataFrame:
     """Add ``predicted_score`` to posts holding a token array.
 
-    ``keep`` names the columns carried through (they must have flat types).
-    Pass a prepared ``matrix`` to score many inputs with one broadcast, as
-    live jobs do.
+    ``model`` is a model table or its :func:`model_blocks`.  ``keep`` names the columns carried through (they must have
+    flat types).  A model without classes gives NULL.
     """
     keep = list(keep)
-    if matrix is None and model_matrix_bytes(model) > max_matrix_bytes:
-        return _label_posts_by_join(posts, model, keep, tokens_col, num_buckets, hasher)
-    if matrix is None:
-        matrix = ScorerMatrix.from_model(model, num_buckets, saved_at)
-    spark: SparkSession = posts.sparkSession
-    # Plain arrays travel in the broadcast; the scoring code travels by value.
-    matrix_bc = spark.sparkContext.broadcast(matrix.arrays())
+    blocks = model_blocks(model, num_buckets, classes, saved_at) if isinstance(model, DataFrame) else list(model)
     staged = posts.select(*keep, token_buckets(F.col(tokens_col), num_buckets, hasher).alias("_buckets"))
-    fields = [f for f in staged.schema.fields if f.name in keep]
-    schema = T.StructType(fields + [T.StructField("predicted_score", T.DoubleType())])
-    return staged.mapInPandas(_label_batches(matrix_bc, keep), schema)
-
 
-def _label_posts_by_join(posts: DataFrame, model: DataFrame, keep: list[str], tokens_col: str,
-                         num_buckets: int, hasher: str) -> DataFrame:
-    """Score by joining token buckets to the model table, for models too large to broadcast.
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            buckets = [np.asarray([] if x is None else x, np.int64) for x in batch["_buckets"]]
+            best, found = np.full(len(batch), -np.inf), np.full(len(batch), np.nan)
+            for block in blocks if len(batch) else ():
+                _improve(best, found, buckets, *block.value)
+                if len(blocks) > 1 and hasattr(block, "_path"):
+                    vars(block).pop("_value", None)  # a worker holds one block at a time
+            yield batch[keep].assign(predicted_score=found)
 
-    The model is dense (every class has every bucket), so a post with
-    tokens meets every class through its buckets; a post without tokens
-    takes the label with the largest prior.
-    """
-    base = posts.select(*keep, F.col(tokens_col).alias("_tokens")).withColumn("_pid", F.monotonically_increasing_id())
-    # The generated ids are read by several branches; a reliable checkpoint in
-    # the shared folder fixes them, so a re-run task cannot renumber posts.
-    shared_root(posts.sparkSession)
-    base = base.checkpoint(eager=True)
-    tf = (
-        base.select("_pid", F.explode("_tokens").alias("w"))
-        .select("_pid", term_bucket(F.col("w"), num_buckets, hasher).cast("int").alias("bucket"))
-        .groupBy("_pid", "bucket")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
-    priors = model.select("label", "log_prior").distinct()
-    scores = (
-        tf.join(model.select("label", "bucket", "log_theta"), "bucket")
-        .groupBy("_pid", "label")
-        .agg(F.sum(F.col("tf") * F.col("log_theta")).alias("ev"))
-        .join(priors, "label")
-        .select("_pid", "label", F.round(F.col("log_prior") + F.col("ev"), SCORE_DECIMALS).alias("s"))
-    )
-    best = scores.groupBy("_pid").agg(F.max_by("label", F.struct(F.col("s"), -F.col("label"))).alias("_best"))
-    prior_best = priors.agg(
-        F.max_by("label", F.struct(F.round("log_prior", SCORE_DECIMALS), -F.col("label"))).alias("b")
-    ).first()["b"]
-    return base.join(best, "_pid", "left").select(
-        *keep, F.coalesce(F.col("_best"), F.lit(prior_best)).alias("predicted_score")
-    )
+    fields = [f for f in staged.schema.fields if f.name in keep]
+    return staged.mapInPandas(run, T.StructType([*fields, T.StructField("predicted_score", T.DoubleType())]))
 
 
 def scorer_metadata(num_buckets: int = NUM_BUCKETS, smoothing: float = 1.0, label_source: str = "score",

@@ -13,10 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodcast.functions.text import cashtags
+from moodcast.operators import campaigns, sentiment, textstats
 from moodcast.operators import posts as P
-from moodcast.operators import sentiment, textstats
 from moodcast.operators.batches import assign_batches
 from moodcast.operators.prices import daily_prices, for_asset, next_day_delta, price_delta
+from moodcast.operators.regression import latest_forecasts
 from moodcast.plans.inputs import DEFAULT_ASSET, Inputs
 from moodcast.session import path_exists
 from moodcast.sinks.capture import write_capture_csv
@@ -280,3 +282,28 @@ def top_author_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         "date", "n_posts", F.col("top.user_id").alias("top_user_id"), F.col("top.n").alias("top_posts"),
         (F.col("top.n") / F.col("n_posts")).alias("top_share"),
     )
+
+
+def mood_without_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting day: the feed's mood with and without mass-repeated messages; writes the list of these messages."""
+    inp = Inputs(spark, data_dir)
+    out = inp.out("mood_without_campaigns")
+    posts = P.dated_posts(P.readable_landings(inp.events), extra=("text", "user"))
+    scored = sentiment.with_word_tokens(sentiment.with_lexicon_score(posts, inp.lexicon), inp.lexicon)
+    scored.select("date", "tokens", "score", F.col("user.id").alias("user_id")).write.parquet(f"{out}/posts")
+    written = spark.read.parquet(f"{out}/posts")
+    campaigns.message_days(written).write.parquet(f"{out}/message_days")
+    days = spark.read.parquet(f"{out}/message_days")
+    campaigns.campaign_table(written, campaigns.campaign_messages(days)).write.parquet(f"{out}/campaigns")
+    return campaigns.mood_without_campaigns(days, spark.read.parquet(f"{out}/campaigns"))
+
+
+def asset_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each asset's next price change from the mood of the posts that mention its cashtag."""
+    inp = Inputs(spark, data_dir)
+    posts = sentiment.with_lexicon_score(P.dated_posts(P.readable_landings(inp.events)), inp.lexicon)
+    tags = posts.select("date", "score", F.explode(cashtags(F.col("text"))).alias("tag"))
+    # Summed up per day and tag before the join, so a hot asset is a few rows per day.
+    moods = tags.groupBy("date", "tag").agg(F.avg("score").alias("score"))
+    changes = next_day_delta(daily_prices(inp.market)).withColumn("tag", F.lower("asset"))
+    return latest_forecasts(changes.join(moods, ["date", "tag"]).select("asset", "date", "score", "next_diff"))

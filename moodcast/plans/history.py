@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from moodcast.functions.text import normalize_text
 from moodcast.functions.times import day_from_text
 from moodcast.operators import prices, sentiment
+from moodcast.operators.lexicon import learn_word_lists as learn_lists
+from moodcast.operators.regression import walk_forward
+from moodcast.operators.ticks import daily_bars, is_valid_tick
 from moodcast.plans.inputs import DEFAULT_ASSET, Inputs
 from moodcast.sinks.text import write_csv, write_text
 from moodcast.sources.daily_series import read_daily_series
 from moodcast.sources.lines import parse_raw_lines, parse_scored_lines
 from moodcast.sources.market import market_day_rows as parse_market_rows
+from moodcast.sources.word_lists import NEGATIVE, POSITIVE
 
 
 def scored_post_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +164,30 @@ def delta_tuple_lines(spark: SparkSession, data_dir: str, asset: str = DEFAULT_A
     for df in read[1:]:
         result = result.unionByName(df)
     return result
+
+
+def complete_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price for every calendar day of each asset, gaps closed from trades or carried forward."""
+    inp = Inputs(spark, data_dir)
+    # Repeated ticks don't change a closing price, so they need no shuffle of their own.
+    closes = daily_bars(inp.ticks.where(is_valid_tick())).select("asset", "date", "close")
+    return prices.complete_price_series(prices.daily_prices(inp.market), closes)
+
+
+def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every next-day price change per asset from what was known on that day."""
+    inp = Inputs(spark, data_dir)
+    daily = inp.scored().groupBy("date").agg(F.avg("score").alias("score"))
+    changes = prices.next_day_delta(prices.daily_prices(inp.market)).where("next_diff is not null")
+    return walk_forward(changes.join(daily, "date").select("asset", "date", "score", "next_diff"))
+
+
+def learn_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative words learned from labelled lines, each list written as the live scorer loads it."""
+    inp = Inputs(spark, data_dir)
+    out = inp.out("learned_word_lists")
+    learn_lists(sentiment.with_space_tokens(inp.scored(), inp.lexicon)).write.parquet(f"{out}/words")
+    words = spark.read.parquet(f"{out}/words")
+    for name in (POSITIVE, NEGATIVE):
+        words.where(F.col("list") == name).select("word").write.text(f"{out}/{name}")
+    return words

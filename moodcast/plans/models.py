@@ -10,11 +10,13 @@ apply the price model.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodcast.functions.hashing import NUM_BUCKETS, split_fraction
+from moodcast.functions.text import bigrams, word_tokens
 from moodcast.operators import posts as P
 from moodcast.operators import regression as R
 from moodcast.operators import sentiment
@@ -122,15 +124,24 @@ def score_posts_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("id", "n_tokens", "predicted_score")
 
 
+def _held_out_lines(inp: Inputs, seed: int, fraction: float) -> tuple[DataFrame, DataFrame]:
+    """The labelled lines to train on and those to test on."""
+    lines = inp.scored().withColumn("is_train", split_fraction(seed, F.col("line_no")) < F.lit(fraction))
+    return lines.where("is_train"), lines.where(~F.col("is_train"))
+
+
+def _fitted(inp: Inputs, train: DataFrame) -> DataFrame:
+    """A scorer for ``score, tokens``, written so that it is fitted once."""
+    path = inp.out("evaluated_scorer")
+    fit_text_scorer(train.select(class_label(F.col("score")).alias("label"), "tokens"), NUM_BUCKETS).write.parquet(path)
+    return inp.spark.read.parquet(path)
+
+
 def text_scorer_evaluation(spark: SparkSession, data_dir: str, seed: int = 11, fraction: float = 0.6) -> DataFrame:
     """Train on a seeded share of labelled lines and measure accuracy and error on the rest."""
     inp = Inputs(spark, data_dir)
-    lines = inp.scored().withColumn("is_train", split_fraction(seed, F.col("line_no")) < F.lit(fraction))
-    train = lines.where("is_train")
-    test = lines.where(~F.col("is_train"))
-    model = fit_text_scorer(_training_posts(inp, class_label(F.col("score")), train), NUM_BUCKETS)
-    model = model.persist()
-    labelled = label_posts(sentiment.with_word_tokens(test, inp.lexicon), model, ["line_no", "score"])
+    train, test = (sentiment.with_word_tokens(x, inp.lexicon) for x in _held_out_lines(inp, seed, fraction))
+    labelled = label_posts(test, _fitted(inp, train), ["line_no", "score"])
     n_train = train.count()
     stats = labelled.agg(
         F.count(F.lit(1)).alias("n_test"),
@@ -140,6 +151,37 @@ def text_scorer_evaluation(spark: SparkSession, data_dir: str, seed: int = 11, f
     return stats.select(F.lit(n_train).cast("long").alias("n_train"), "n_test", "accuracy", "mse")
 
 
+def text_scorer_comparison(spark: SparkSession, data_dir: str, seed: int = 11, fraction: float = 0.6) -> DataFrame:
+    """Compare four scorers on the same held-out lines.
+
+    ``words`` is the deployed text scorer; ``whole_words`` keeps words whole when markup goes; ``bigrams`` adds pairs of
+    words to its features; ``word_lists`` counts list words and is not trained.
+    """
+    inp = Inputs(spark, data_dir)
+    train, test = _held_out_lines(inp, seed, fraction)
+    with_words = lambda lines, keep: lines.withColumn("tokens", word_tokens(F.col("text"), inp.lexicon.stop_nb, keep))
+    plain, whole = ([with_words(lines, keep) for lines in (train, test)] for keep in (False, True))
+    # Pairs are made from a column, so that the text isn't tokenized once for each use of its tokens.
+    pairs = [lines.withColumn("tokens", F.concat("tokens", bigrams(F.col("tokens")))) for lines in plain]
+    found = {name: label_posts(test_, _fitted(inp, train_), ["score"])
+             for name, (train_, test_) in {"words": plain, "whole_words": whole, "bigrams": pairs}.items()}
+    labels = test.select(F.col("score").alias("label"), "text")
+    found["word_lists"] = sentiment.with_lexicon_score(labels, inp.lexicon).select(
+        F.col("label").alias("score"), F.col("score").cast("double").alias("predicted_score"))
+    return reduce(DataFrame.union, [_agreement(predicted, name) for name, predicted in found.items()])
+
+
+def _agreement(predicted: DataFrame, name: str) -> DataFrame:
+    """One row: how far predicted scores follow the labels, and how often they have the same sign."""
+    x, y = "predicted_score", "score"
+    # A constant series has no correlation; corr() would divide by zero.
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return predicted.agg(
+        F.count(F.lit(1)).alias("n_test"), F.when(F.count(F.lit(1)) >= 2, correlation).alias("correlation"),
+        F.avg((F.signum(x) == F.signum(y)).cast("double")).alias("direction_share"),
+    ).select(F.lit(name).alias("scorer"), "n_test", "correlation", "direction_share")
+
+
 # -- price model ------------------------------------------------------------
 
 def _training_days(inp: Inputs, asset: str) -> DataFrame:

@@ -1,6 +1,6 @@
 -- Per posting day: distinct authors of landed rows with an author, and distinct posts (counted exactly).
 WITH p AS (
-  SELECT id, arg_min_null(coalesce(created_at, time), (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, lang IS NULL)) AS raw
+  SELECT id, arg_min_null(coalesce(created_at, time), (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, coalesce(created_at, time))) AS raw
   FROM post_events GROUP BY id
 ), m AS (
   SELECT id,

@@ -3,7 +3,7 @@ WITH stop AS (
   SELECT list(DISTINCT lower(regexp_replace(word, '^\s+|\s+$', '', 'g'))) AS words
   FROM word_lists WHERE list = 'stop_nb'
 ), p AS (
-  SELECT id, arg_min_null(text, (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, lang IS NULL)) AS text
+  SELECT id, arg_min_null(text, (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, coalesce(created_at, time))) AS text
   FROM post_events WHERE text IS NOT NULL GROUP BY id
 ), s AS (
   SELECT id,

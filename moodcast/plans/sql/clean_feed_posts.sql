@@ -5,8 +5,8 @@ WITH landed AS (
   FROM post_events
 ), p AS (
   SELECT id,
-         arg_min_null(text, (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, lang IS NULL)) AS text,
-         arg_min_null(coalesce(created_at, time), (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, lang IS NULL)) AS raw
+         arg_min_null(text, (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, coalesce(created_at, time))) AS text,
+         arg_min_null(coalesce(created_at, time), (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, coalesce(created_at, time))) AS raw
   FROM landed
   WHERE text IS NOT NULL
     AND try_strptime(w.yyyy || '-' || w.mon || '-' || w.dd || ' ' || w.clock || ' ' || w.off, '%Y-%b-%d %H:%M:%S %z') IS NOT NULL

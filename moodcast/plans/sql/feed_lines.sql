@@ -5,7 +5,7 @@ WITH lists AS (
          list(DISTINCT lower(regexp_replace(word, '^\s+|\s+$', '', 'g'))) FILTER (WHERE list = 'negative') AS neg
   FROM word_lists
 ), p AS (
-  SELECT id, arg_min_null(text, (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, lang IS NULL)) AS text
+  SELECT id, arg_min_null(text, (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, coalesce(created_at, time))) AS text
   FROM post_events WHERE text IS NOT NULL GROUP BY id
 ), t AS (
   SELECT id, text, pos, neg,

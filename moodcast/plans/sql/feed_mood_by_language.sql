@@ -6,10 +6,10 @@ WITH lists AS (
   FROM word_lists
 ), p AS (
   SELECT id,
-         arg_min_null(text, (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, lang IS NULL)) AS text,
-         arg_min_null(lang, (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, lang IS NULL)) AS lang,
-         arg_min_null(coalesce(created_at, time), (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, lang IS NULL)) AS raw
-  FROM post_events WHERE text IS NOT NULL GROUP BY id
+         arg_min_null(text, (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, coalesce(created_at, time), lang IS NULL, lang)) FILTER (text IS NOT NULL) AS text,
+         arg_min_null(lang, (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, coalesce(created_at, time), lang IS NULL, lang)) FILTER (text IS NOT NULL) AS lang,
+         arg_min_null(coalesce(created_at, time), (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, coalesce(created_at, time), lang IS NULL, lang)) AS raw
+  FROM post_events GROUP BY id HAVING count(text) > 0
 ), m AS (
   SELECT id, text, lang,
          regexp_extract(raw, '^[A-Za-z]{3} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ([0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4}) ([0-9]{4})$',

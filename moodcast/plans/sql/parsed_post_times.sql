@@ -1,6 +1,6 @@
 -- Per post id: the posting time as written, its written day and clock, and the UTC instant.
 WITH p AS (
-  SELECT id, arg_min_null(coalesce(created_at, time), (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, lang IS NULL)) AS raw FROM post_events GROUP BY id
+  SELECT id, arg_min_null(coalesce(created_at, time), (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, coalesce(created_at, time))) AS raw FROM post_events GROUP BY id
 ), m AS (
   SELECT id, raw,
          regexp_extract(raw, '^[A-Za-z]{3} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ([0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4}) ([0-9]{4})$',

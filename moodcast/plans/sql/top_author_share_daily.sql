@@ -1,8 +1,8 @@
 -- Per posting day: the author with most distinct posts (smaller id on ties) and their share.
 WITH p AS (
   SELECT id,
-         arg_min_null("user", (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, lang IS NULL)) AS u,
-         arg_min_null(coalesce(created_at, time), (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, lang IS NULL)) AS raw
+         arg_min_null("user", (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, coalesce(created_at, time), "user".id IS NULL, "user".id, "user".name IS NULL, "user".name)) AS u,
+         arg_min_null(coalesce(created_at, time), (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, coalesce(created_at, time), "user".id IS NULL, "user".id, "user".name IS NULL, "user".name)) AS raw
   FROM post_events WHERE "user" IS NOT NULL GROUP BY id
 ), m AS (
   SELECT id, u,

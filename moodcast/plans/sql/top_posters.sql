@@ -1,6 +1,6 @@
 -- The ten most active authors over distinct posts with an author.
 WITH posts AS (
-  SELECT id, arg_min_null("user", (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, lang IS NULL)) AS u FROM post_events WHERE "user" IS NOT NULL GROUP BY id
+  SELECT id, arg_min_null("user", (received_at, coalesce(created_at, time) IS NULL, text IS NULL, text, coalesce(created_at, time), "user".id IS NULL, "user".id, "user".name IS NULL, "user".name)) AS u FROM post_events WHERE "user" IS NOT NULL GROUP BY id
 ), counts AS (
   SELECT u.id AS user_id, max_by(u.name, id) AS user_name, CAST(count(*) AS BIGINT) AS n_posts FROM posts GROUP BY 1
 )

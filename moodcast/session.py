@@ -72,3 +72,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_folder(spark: SparkSession, path: str) -> bool:
     files, jpath = _file_system(spark, path)
     return files.exists(jpath) and files.getFileStatus(jpath).isDirectory()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the completely written tables below a folder, none if it doesn't exist."""
+    files, jpath = _file_system(spark, path)
+    if not files.exists(jpath):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(jpath) if status.isDirectory()]
+    return sorted(name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made in this run."""
+    files, jpath = _file_system(spark, path)
+    files.delete(jpath, True)

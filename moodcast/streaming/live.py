@@ -6,34 +6,38 @@ repeats input.  ``start_*`` functions return the running query; the
 ``(spark, data_dir)`` functions run a query over what has landed in
 ``data_dir`` until it is drained and return the resulting table.
 
-State: aggregations keep one row per key (day, minute, hour or asset).  Where
-results must count posts however late they land, no watermark is set, so this
-state grows with the time span.  Jobs that count a post once also keep every
-post id they have seen; that state grows with the posts.
+State: counts and prices keep one row per key (minute or asset).  Jobs about posts keep each post's
+earliest landing so far, as posts count however late they land; that state grows with the posts.  Their result
+table holds one row per post, and days, minutes and hours are summed up by whoever reads it.  So a landing
+that arrives late, but came first, corrects the post wherever it was counted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodcast.functions.text import feed_line, lexicon_score, space_tokens
 from moodcast.operators import posts as P
+from moodcast.operators.batches import rank_in_landing_order
 from moodcast.operators.forecast import predicted_diff
 from moodcast.operators.regression import PriceModel
-from moodcast.operators.scorer import ScorerMatrix, label_posts
-from moodcast.operators.sentiment import with_word_tokens
+from moodcast.operators.scorer import label_posts, model_blocks
+from moodcast.operators.sentiment import with_lexicon_score, with_word_tokens
 from moodcast.operators.ticks import is_valid_tick
 from moodcast.plans.inputs import DEFAULT_ASSET, Inputs
 from moodcast.plans.models import price_model, text_scorer_model
+from moodcast.session import path_exists, subfolders
+from moodcast.sinks.capture import write_capture_csv
 from moodcast.sinks.models import load_price_model, load_text_scorer
 from moodcast.sources.feed import read_post_stream, read_tick_stream
 from moodcast.sources.tables import POST_EVENT_SCHEMA
 from moodcast.sources.word_lists import Lexicon
-from moodcast.streaming.state_tables import read_latest, upsert_writer
+from moodcast.streaming.state_tables import BATCH_COL, next_batch_id, read_latest, upsert_writer
 
 FEED_FILES = "post_events.parquet"
 TICK_FILES = "price_ticks.parquet"
@@ -111,10 +115,11 @@ def archive_post_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
 
 # -- stateful: running totals and keyed tables ------------------------------
 
-def _upsert(df: DataFrame, out: str, mode: str = "update") -> DataStreamWriter:
+def _upsert(df: DataFrame, out: str, mode: str = "update",
+            prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
     return (
         df.writeStream.outputMode(mode)
-        .foreachBatch(upsert_writer(f"{out}/table"))
+        .foreachBatch(upsert_writer(f"{out}/table", prepare))
         .option("checkpointLocation", f"{out}/_chk")
     )
 
@@ -140,41 +145,38 @@ def latest_price_stream(ticks: DataFrame) -> DataFrame:
     return latest.select("asset", "t.ts", "t.price", "t.tick_id")
 
 
-def live_latest_price(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def live_latest_price(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                      files_per_batch: int | None = None) -> DataFrame:
     """Each asset's latest valid trade, updated per micro-batch; late ticks win only if later."""
     inp = Inputs(spark, data_dir)
     out = state_dir or inp.out("live_latest_price")
-    drain(_upsert(latest_price_stream(read_tick_stream(spark, data_dir, TICK_FILES)), out))
+    drain(_upsert(latest_price_stream(read_tick_stream(spark, data_dir, TICK_FILES, max_files_per_trigger=files_per_batch)), out))
     return read_latest(spark, f"{out}/table", ["asset"])
 
 
-def _unique_dated_posts(events: DataFrame) -> DataFrame:
-    """Stream of distinct posts with text and a readable posting time."""
-    posts = events.where(F.col("text").isNotNull()).dropDuplicates(["id"])
-    t = P.parse_feed_time(P.posting_time_text())
-    return posts.select("id", "text", t["date"].alias("date"), t["ts"].alias("ts")).where(F.col("date").isNotNull())
+def scored_post_stream(events: DataFrame, lex: Lexicon) -> DataFrame:
+    """Each post's posting time and word-list score, from the landings so far."""
+    scored = with_lexicon_score(events, lex)  # per landing, so that the state holds no more text than it must
+    return P.posts_so_far(scored, ("n_tokens", "score")).drop("time_of_day")
 
 
-def _with_score(posts: DataFrame, lex: Lexicon) -> DataFrame:
-    tokens = space_tokens(F.col("text"), lex.stop)
-    return posts.withColumn("_tokens", tokens).select(
-        "*",
-        F.size("_tokens").alias("n_tokens"),
-        lexicon_score(F.col("_tokens"), lex.positive, lex.negative).cast("int").alias("score"),
-    ).drop("_tokens")
+def _counted_posts(spark: SparkSession, out: str) -> DataFrame:
+    """The posts of a live table that have content and a readable posting time."""
+    return read_latest(spark, f"{out}/table", ["id"]).where("found and ts is not null")
 
 
-def daily_sentiment_stream(events: DataFrame, lex: Lexicon) -> DataFrame:
-    scored = _with_score(_unique_dated_posts(events), lex)
-    return scored.groupBy("date").agg(F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_score"))
+def daily_mood(posts: DataFrame) -> DataFrame:
+    return posts.groupBy("date").agg(F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_score"))
 
 
-def live_daily_sentiment(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def live_daily_sentiment(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
     """Per posting day: distinct posts and their mean word-list score, late posts included."""
     inp = Inputs(spark, data_dir)
     out = state_dir or inp.out("live_daily_sentiment")
-    drain(_upsert(daily_sentiment_stream(read_post_stream(spark, data_dir, FEED_FILES), inp.lexicon), out))
-    return read_latest(spark, f"{out}/table", ["date"])
+    feed = read_post_stream(spark, data_dir, FEED_FILES, max_files_per_trigger=files_per_batch)
+    drain(_upsert(scored_post_stream(feed, inp.lexicon), out))
+    return daily_mood(_counted_posts(spark, out))
 
 
 def post_rate_stream(events: DataFrame) -> DataFrame:
@@ -199,9 +201,9 @@ def live_post_rate(spark: SparkSession, data_dir: str, state_dir: str | None = N
     return read_latest(spark, f"{out}/table", ["window_start"])
 
 
-def lexicon_mood_stream(events: DataFrame, lex: Lexicon) -> DataFrame:
-    scored = _with_score(_unique_dated_posts(events), lex)
-    kept = scored.where((F.col("n_tokens") > 0) & (F.col("score") != 0) & F.col("ts").isNotNull())
+def minute_mood(posts: DataFrame) -> DataFrame:
+    """Per minute of posting time: non-neutral posts, their score sum and mean."""
+    kept = posts.where((F.col("n_tokens") > 0) & (F.col("score") != 0))
     return (
         kept.groupBy(F.window("ts", "1 minute").alias("w"))
         .agg(F.count(F.lit(1)).alias("n_posts"), F.sum("score").cast("long").alias("sum_score"))
@@ -216,8 +218,8 @@ def live_lexicon_mood(spark: SparkSession, data_dir: str, state_dir: str | None
     """Per minute of posting time: non-neutral posts, their score sum and mean."""
     inp = Inputs(spark, data_dir)
     out = state_dir or inp.out("live_lexicon_mood")
-    drain(_upsert(lexicon_mood_stream(read_post_stream(spark, data_dir, FEED_FILES), inp.lexicon), out))
-    return read_latest(spark, f"{out}/table", ["window_start"])
+    drain(_upsert(scored_post_stream(read_post_stream(spark, data_dir, FEED_FILES), inp.lexicon), out))
+    return minute_mood(_counted_posts(spark, out))
 
 
 # -- first landings, exactly once -------------------------------------------
@@ -242,14 +244,20 @@ def live_unique_posts(spark: SparkSession, data_dir: str, state_dir: str | None
 
 # -- forecasts per hour -----------------------------------------------------
 
-def forecast_stream(events: DataFrame, lex: Lexicon, matrix: ScorerMatrix, model: PriceModel,
-                    keywords: Sequence[str] = P.DEFAULT_KEYWORDS, lang: str | None = "en") -> DataFrame:
-    """Tracked posts labelled by the text scorer, averaged per posting hour, forecast per hour."""
-    tracked = events.where(P.is_tracked(keywords, lang)).dropDuplicates(["id"])
-    t = P.parse_feed_time(P.posting_time_text())
-    posts = tracked.select("id", "text", t["ts"].alias("ts")).where(F.col("ts").isNotNull())
-    tokens = with_word_tokens(posts, lex)
-    labelled = label_posts(tokens, None, ["id", "ts"], matrix=matrix)
+def labelled_post_writer(events: DataFrame, out: str, lex: Lexicon, scorer: Sequence[Broadcast],
+                         keywords: Sequence[str] = P.DEFAULT_KEYWORDS, lang: str | None = "en") -> DataStreamWriter:
+    """Write each tracked post's posting time and the text scorer's label, from the landings so far."""
+    posts = P.posts_so_far(events, ("text",), P.is_tracked(keywords, lang))
+
+    def label(changed: DataFrame) -> DataFrame:
+        tracked = with_word_tokens(changed.where("found"), lex)  # once tracked, a post stays so
+        return label_posts(tracked, scorer, ["id", "ts", "found"])
+
+    return _upsert(posts, out, prepare=label)
+
+
+def hourly_forecasts(labelled: DataFrame, model: PriceModel) -> DataFrame:
+    """Labelled posts averaged per posting hour, and the price change that the mean predicts."""
     hourly = labelled.groupBy(F.window("ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_posts"), F.avg("predicted_score").alias("avg_score")
     )
@@ -263,15 +271,112 @@ def forecast_stream(events: DataFrame, lex: Lexicon, matrix: ScorerMatrix, model
 
 
 def stream_forecast(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                    asset: str = DEFAULT_ASSET) -> DataFrame:
+                    asset: str = DEFAULT_ASSET, files_per_batch: int | None = None) -> DataFrame:
     """Hourly forecasts from live tracked posts, using both saved models loaded once."""
     inp = Inputs(spark, data_dir)
     _, scorer_path = text_scorer_model(inp)
     _, model_path = price_model(inp, asset)
     scorer, _ = load_text_scorer(spark, scorer_path)
-    matrix = ScorerMatrix.from_model(scorer, saved_at=scorer_path)
     model = load_price_model(spark, model_path)
     out = state_dir or inp.out("stream_forecast")
-    stream = forecast_stream(read_post_stream(spark, data_dir, FEED_FILES), inp.lexicon, matrix, model)
-    drain(_upsert(stream, out))
-    return read_latest(spark, f"{out}/table", ["window_start"])
+    feed = read_post_stream(spark, data_dir, FEED_FILES, max_files_per_trigger=files_per_batch)
+    drain(labelled_post_writer(feed, out, inp.lexicon, model_blocks(scorer, saved_at=scorer_path)))
+    return hourly_forecasts(_counted_posts(spark, out), model)
+
+
+# -- forecasts against the prices that followed -----------------------------
+
+def hourly_close_stream(ticks: DataFrame, asset: str = DEFAULT_ASSET) -> DataFrame:
+    """Per hour with valid trades of an asset: the last trade's price and time."""
+    own = ticks.where(is_valid_tick() & (F.col("asset") == F.lit(asset)))
+    last = own.groupBy(F.window("ts", "1 hour").alias("w")).agg(
+        F.max_by(F.struct("ts", "price"), F.struct("ts", "tick_id")).alias("t"))
+    return last.select(F.col("w.end").alias("hour_end"), F.col("t.ts").alias("last_ts"), "t.price")
+
+
+def graded_forecasts(forecasts: DataFrame, closes: DataFrame, ahead: str = "24 hours") -> DataFrame:
+    """Hourly forecasts beside the price change over the time ``ahead`` of them.
+
+    Forecasts end on full hours, so the price at such an instant is the close of the latest earlier hour with trades.
+    Both tables have one row per hour of the time span, few enough for one window in order of time.
+    """
+    later = F.expr(f"window_end + INTERVAL {ahead}")
+    asked = forecasts.select(F.explode(F.array(F.col("window_end"), later)).alias("at"))
+    hours = closes.select(F.col("hour_end").alias("at"), "price").unionByName(asked, allowMissingColumns=True)
+    prices = hours.groupBy("at").agg(F.max("price").alias("price")).select(
+        "at", F.last("price", ignorenulls=True).over(Window.orderBy("at")).alias("price"))
+    latest = closes.agg(F.max("last_ts").alias("latest")).first()["latest"]
+    then = prices.select(F.col("at").alias("window_end"), F.col("price").alias("price_then"))
+    follow = prices.select(F.col("at").alias("later"), F.col("price").alias("price_later"))
+    over = F.col("later") <= F.lit(latest).cast("timestamp")  # else the time isn't over yet
+    graded = forecasts.withColumn("later", later).join(then, "window_end", "left").join(follow, "later", "left").withColumn(
+        "price_later", F.when(over, F.col("price_later"))).withColumn("actual_diff", F.col("price_later") - F.col("price_then"))
+    return graded.select("window_start", "window_end", "n_posts", "predicted_diff", "price_then", "price_later", "actual_diff",
+                         (F.signum("actual_diff") == F.signum("predicted_diff")).alias("hit"))
+
+
+def live_forecast_check(spark: SparkSession, data_dir: str, grades_dir: str | None = None, state_dir: str | None = None,
+                        asset: str = DEFAULT_ASSET, files_per_batch: int | None = None) -> DataFrame:
+    """Grade each hourly live forecast against the price change of the 24 hours that followed.
+
+    Posts and trades are read as two streams, each with a table of its own below ``state_dir``; late ones correct earlier
+    grades.  The grades are a table in ``grades_dir`` (see :mod:`moodcast.streaming.state_tables`) that each call brings
+    up to date.
+    """
+    inp = Inputs(spark, data_dir)
+    out = state_dir or inp.out("live_forecast_check")
+    forecasts = stream_forecast(spark, data_dir, f"{out}/posts", asset, files_per_batch)
+    ticks = read_tick_stream(spark, data_dir, TICK_FILES, max_files_per_trigger=files_per_batch)
+    drain(_upsert(hourly_close_stream(ticks, asset), f"{out}/ticks"))
+    grades_dir = grades_dir or f"{out}/grades"
+    grades = graded_forecasts(forecasts, read_latest(spark, f"{out}/ticks/table", ["hour_end"]))
+    upsert_writer(grades_dir)(grades, next_batch_id(spark, grades_dir))
+    return read_latest(spark, grades_dir, ["window_start"])
+
+
+# -- capture batches --------------------------------------------------------
+
+def capture_writer(events: DataFrame, out: str, size: int = 500) -> DataStreamWriter:
+    """Number tracked posts in the order of their micro-batches and write each full batch as capture CSV.
+
+    A post counts at its first tracked landing to arrive; its id stays in the stream's state.  Each micro-batch leaves
+    three tables: ``numbered``, its posts with their numbers; ``waiting``, the posts of the unfinished batch; and
+    ``progress``, how many posts there are so far.  A replayed micro-batch keeps the numbers that it has given before.
+    """
+    posts = events.where(P.is_tracked()).dropDuplicates(["id"]).select(
+        "id", "received_at", P.posting_time_text().alias("created_at"), "text", F.col("user.id_str").alias("user_id_str"),
+        F.col("user.name").alias("user_name"), F.col("user.location").alias("user_location"),
+        F.col("user.followers_count").alias("user_followers_count"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = [int(x) for x in subfolders(spark, f"{out}/progress") if int(x) < batch_id]
+        last = max(done, default=None)
+        before = 0 if last is None else spark.read.parquet(f"{out}/progress/{last}").first()["posts"]
+        numbered = f"{out}/numbered/{BATCH_COL}={batch_id}"
+        if not path_exists(spark, f"{numbered}/_SUCCESS"):
+            ranked = rank_in_landing_order(batch, "received_at", start=before)
+            ranked.withColumn("batch_no", F.expr(f"(k - 1) div {size} + 1")).withColumn(
+                "position", F.expr(f"cast((k - 1) % {size} + 1 as int)")).drop("k").write.mode("overwrite").parquet(numbered)
+        else:
+            batch.write.format("noop").mode("overwrite").save()  # the stream's state has to follow the micro-batch
+        new = spark.read.parquet(numbered)
+        total = before + new.count()
+        open_ = new if last is None else new.unionByName(spark.read.parquet(f"{out}/waiting/{last}"))
+        full = F.col("batch_no") <= total // size
+        write_capture_csv(open_.where(full), f"{out}/batches", replace_batches=True)
+        open_.where(~full).write.mode("overwrite").parquet(f"{out}/waiting/{batch_id}")
+        spark.createDataFrame([(total,)], "posts long").write.mode("overwrite").parquet(f"{out}/progress/{batch_id}")
+
+    return posts.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_chk")
+
+
+def live_capture_batches(spark: SparkSession, data_dir: str, state_dir: str | None = None, size: int = 500,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Tracked posts in numbered batches of ``size``, cut while they arrive; ``batches/`` holds the full ones as CSV."""
+    inp = Inputs(spark, data_dir)
+    out = state_dir or inp.out("live_capture_batches")
+    drain(capture_writer(read_post_stream(spark, data_dir, FEED_FILES, max_files_per_trigger=files_per_batch), out, size))
+    numbered = spark.read.parquet(f"{out}/numbered")
+    total = numbered.count()
+    return numbered.select("id", "batch_no", "position", (F.col("batch_no") <= total // size).alias("complete"))

@@ -1,12 +1,14 @@
-"""Result tables for streaming aggregations, kept exactly once with foreachBatch.
-
-An aggregation in update mode emits, per micro-batch, the rows whose value
-changed.  ``upsert_writer`` stores each micro-batch under its own
-``batch_id=N`` folder, overwriting it when a restarted query replays the
-batch, so a replay never duplicates rows.  ``read_latest`` resolves the
-table to the newest row per key.  Each key's history stays small (one row
-per micro-batch that touched it), and a compaction job may rewrite the
-table as its latest rows at any time.
+"""Result tables of live jobs: exactly once, with the newest row of each key, and compacted on request.
+
+An aggregation in update mode emits, per micro-batch, the rows whose value changed.  A table is a folder of
+versions::
+
+    batches/batch_id=N    the rows that micro-batch N changed
+    merged/upto=N         the newest row of each key up to micro-batch N
+
+``upsert_writer`` overwrites a micro-batch's own folder when a restarted query replays it, so a replay never
+duplicates rows.  ``read_latest`` takes the newest merged version and the micro-batches after it.  ``compact`` adds a merged
+version; readers see either the old versions or the new one, as it counts only once it is complete.
 """
 
 from __future__ import annotations
@@ -16,22 +18,76 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodcast.session import remove_folder, subfolders
+
 BATCH_COL = "batch_id"
+#: The version folders that this process has written, the only ones that it may remove.
+_OWN: set[str] = set()
+
 
+def upsert_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores each micro-batch, after ``prepare`` if given."""
 
-def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+        folder = f"{path}/batches/{BATCH_COL}={batch_id}"
+        _OWN.add(folder)
+        (prepare(batch) if prepare else batch).write.mode("overwrite").parquet(folder)
 
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row per key across all stored micro-batches."""
-    table = spark.read.parquet(path)
+def _versions(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
+    """The numbers of the merged versions and of all micro-batches that are there."""
+    return tuple(sorted(int(name.split("=")[1]) for name in subfolders(spark, f"{path}/{kind}") if "=" in name)
+                 for kind in ("merged", "batches"))
+
+
+def next_batch_id(spark: SparkSession, path: str) -> int:
+    """The number after the last micro-batch, for jobs that add to a table outside of a stream."""
+    merged, batches = _versions(spark, path)
+    return max([-1, *merged, *batches]) + 1
+
+
+def _newest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    merged, batches = _versions(spark, path)
+    parts = [f"{path}/merged/upto={merged[-1]}"] if merged else []
+    new = [f"{path}/batches/{BATCH_COL}={n}" for n in batches if not merged or n > merged[-1]]
+    tables = [spark.read.parquet(*parts)] if parts else []
+    if new or not parts:
+        tables.append(spark.read.option("basePath", f"{path}/batches").parquet(*(new or [f"{path}/batches"]))
+                      .withColumn(BATCH_COL, F.col(BATCH_COL).cast("long")))
+    table = tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])
     values = [c for c in table.columns if c not in keys and c != BATCH_COL]
-    if not keys:
-        newest = table.agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v"))
-        return newest.where(F.col("v").isNotNull()).select("v.*")
-    newest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v"))
-    return newest.select(*keys, "v.*")
+    newest = F.max_by(F.struct(*values, BATCH_COL), F.col(BATCH_COL)).alias("v")
+    return table.groupBy(*keys).agg(newest).where("v is not null").select(*keys, "v.*")
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row per key (without keys: the newest row) across all versions."""
+    return _newest_rows(spark, path, keys).drop(BATCH_COL)
+
+
+def file_count(spark: SparkSession, path: str, keys: Sequence[str]) -> int:
+    """How many files a reader of the table opens."""
+    return len(_newest_rows(spark, path, keys).inputFiles())
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Merge a table's versions into one with the newest row of each key, in few files.
+
+    Readers that have planned before still read the old versions.  So these stay until the next call, which removes
+    those that this process has written; versions left by earlier runs are for the owner of the storage to remove.
+    The live job can go on meanwhile: its later micro-batches come after the merged version.  Compacting again changes
+    no row.
+    """
+    merged, batches = _versions(spark, path)
+    old = [f"{path}/merged/upto={n}" for n in merged[:-1]]
+    old += [f"{path}/batches/{BATCH_COL}={n}" for n in batches if merged and n <= merged[-1]]
+    if batches and (not merged or batches[-1] > merged[-1]):
+        folder = f"{path}/merged/upto={batches[-1]}"
+        # Rebalancing leaves no small files, however many partitions a shuffle has.
+        _newest_rows(spark, path, keys).hint("rebalance").write.mode("overwrite").parquet(folder)
+        _OWN.add(folder)
+    for folder in _OWN.intersection(old):
+        remove_folder(spark, folder)
+        _OWN.discard(folder)

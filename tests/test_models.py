@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,15 +71,14 @@ def test_fit_matches_formulas(spark, training):
         assert r["log_theta"] == pytest.approx(theta[(r["label"], r["bucket"])], abs=1e-12)
 
 
-@pytest.mark.parametrize("max_bytes", [None, 0])
-def test_labels_match_brute_force(spark, training, max_bytes):
+@pytest.mark.parametrize("classes", [1, 2, 4096])
+def test_labels_match_brute_force(spark, training, classes):
     labels, prior, theta = brute_force_model(POSTS)
     model = fit_text_scorer(training).persist()
     queries = [(1, ["good", "gain"]), (2, ["bad"]), (3, []), (4, ["unknown", "words"]), (5, ["moon", "moon"]),
-               (6, ["good", "bad", "crash", "crash"])]
+               (6, ["good", "bad", "crash", "crash"]), (7, ["good", "moon"] * 5000)]
     posts = spark.createDataFrame(queries, "id long, tokens array<string>")
-    kwargs = {} if max_bytes is None else {"max_matrix_bytes": max_bytes}
-    got = {r["id"]: r["predicted_score"] for r in label_posts(posts, model, ["id"], **kwargs).collect()}
+    got = {r["id"]: r["predicted_score"] for r in label_posts(posts, model, ["id"], classes=classes).collect()}
     for i, tokens in queries:
         assert got[i] == brute_force_label(tokens, labels, prior, theta), (i, tokens)
 
@@ -178,3 +179,30 @@ def test_correlation_of_constant_and_short_series_is_null(spark):
     got = {r["asset"]: (r["n_days"], r["corr_same_day"]) for r in out.collect()}
     assert got["constant"] == (5, None) and got["one_day"] == (1, None)
     assert abs(got["moving"][1] - 0.8) < 1e-12
+
+
+def test_scorers_are_compared_on_held_out_lines(spark, data_root):
+    """Each scorer's figures follow from its own predictions, computed here in plain Python."""
+    from moodcast.functions.text import bigrams, word_tokens
+    from moodcast.plans import models
+    from moodcast.plans.inputs import Inputs
+
+    folder = f"{data_root}/sf0.001"
+    got = {r["scorer"]: r for r in models.text_scorer_comparison(spark, folder).collect()}
+    inp = Inputs(spark, folder)
+    stop = inp.lexicon.stop_nb
+    plain, whole = (word_tokens(F.col("text"), stop, keep) for keep in (False, True))
+    lines = inp.scored().select("line_no", "score", "text", plain.alias("words"), whole.alias("whole_words"),
+                                F.concat(plain, bigrams(plain)).alias("bigrams")).collect()
+    test = [r for r in lines if int(hashlib.md5(f"11:{r['line_no']}".encode()).hexdigest()[:8], 16) / 2**32 >= 0.6]
+    held_out = {r["line_no"] for r in test}
+    sign = lambda x: (x > 0) - (x < 0)
+    for name in ("words", "whole_words", "bigrams"):
+        model = brute_force_model([(r["score"], r[name]) for r in lines if r["line_no"] not in held_out])
+        found = [brute_force_label(r[name], *model) for r in test]
+        labels = [r["score"] for r in test]
+        assert got[name]["n_test"] == len(test) > 50
+        constant = len(set(found)) == 1  # such predictions have no correlation
+        assert got[name]["correlation"] == (None if constant else pytest.approx(np.corrcoef(found, labels)[0, 1]))
+        assert got[name]["direction_share"] == pytest.approx(np.mean([sign(a) == sign(b) for a, b in zip(found, labels, strict=True)]))
+    assert got["word_lists"]["n_test"] == len(test) and set(got) == {"words", "whole_words", "bigrams", "word_lists"}

@@ -17,18 +17,9 @@ for module in (history, feed, ticks, models, live):
             JOBS[name] = fn
 
 
-# Live aggregates drop repeated landings with Spark's streaming de-duplication,
-# which keeps whichever landing of an id it meets first.  That is exact when an
-# id's landings carry the same content, as feed repeats do; the odd tables also
-# hold ids whose landings differ, so these jobs are compared on sf0.01 only.
-FIRST_SEEN_LANDING = {"live_daily_sentiment", "live_lexicon_mood"}
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, data_root, folder, name):
-    if folder == "odd" and name in FIRST_SEEN_LANDING:
-        pytest.skip("landings of one id differ in the odd tables")
     data_dir = f"{data_root}/{folder}"
     cols, got = spark_rows(JOBS[name](spark, data_dir))
     want = duck_rows(reference.load(name), data_dir, cols)

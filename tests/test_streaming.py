@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from pathlib import Path
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,7 +16,9 @@ from moodcast.sources.feed import read_post_stream, read_tick_stream
 from moodcast.sources.tables import read_table
 from moodcast.sources.word_lists import Lexicon
 from moodcast.streaming import live
-from moodcast.streaming.state_tables import read_latest
+from moodcast.session import subfolders
+from moodcast.sources.capture import read_capture_csv
+from moodcast.streaming.state_tables import compact, file_count, read_latest
 from tests.helpers import spark_rows
 
 
@@ -22,6 +27,11 @@ def tables(data_root):
     return f"{data_root}/sf0.001"
 
 
+@pytest.fixture(scope="module")
+def odd_tables(data_root):
+    return f"{data_root}/odd"
+
+
 def land_in_two_parts(df, folder, order_col):
     """Write the rows in two files, the second one landing later."""
     ranked = df.withColumn("_k", F.row_number().over(Window.orderBy(order_col)))
@@ -39,16 +49,20 @@ def run_twice(spark, df, order_col, make_stream, start_query, landing):
     start_query(make_stream())
 
 
-def test_daily_sentiment_stream_restarts_and_equals_batch(spark, tables, scratch_dir):
-    events = read_table(spark, tables, "post_events")
-    lex = Lexicon.from_table(read_table(spark, tables, "word_lists"))
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_daily_sentiment_stream_restarts_and_equals_batch(spark, odd_tables, scratch_dir, newest_first):
+    """Landings of one id differ here, so the order of arrival would show."""
+    events = read_table(spark, odd_tables, "post_events")
+    lex = Lexicon.from_table(read_table(spark, odd_tables, "word_lists"))
     landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
 
     def stream():
-        return live.daily_sentiment_stream(read_post_stream(spark, landing, "*.parquet"), lex)
+        return live.scored_post_stream(read_post_stream(spark, landing, "*.parquet"), lex)
 
-    run_twice(spark, events, "received_at", stream, lambda s: live.drain(live._upsert(s, out)), landing)
-    got = read_latest(spark, f"{out}/table", ["date"])
+    run_twice(spark, events, F.desc("received_at") if newest_first else "received_at", stream,
+              lambda s: live.drain(live._upsert(s, out)), landing)
+    posts = live._counted_posts(spark, out)
+    got = live.daily_mood(posts)
     want = sentiment.daily_feed_mood(events, lex)
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
 
@@ -131,26 +145,37 @@ def test_post_count_and_rate_keep_state_across_restart(spark, tables, scratch_di
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
 
 
-def test_stream_forecast_restart_equals_batch(spark, tables, scratch_dir):
+@pytest.fixture()
+def landed(spark, odd_tables, scratch_dir):
+    """A folder of tables into which feed and trades arrive in two parts, the newest first."""
+    folder = f"{scratch_dir}/in"
+    for name in ("word_lists", "scored_lines", "market_days"):
+        spark.read.parquet(f"{odd_tables}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+
+    def land(part):
+        for name, order in (("post_events", "received_at"), ("price_ticks", "ts")):
+            half = land_in_two_parts(read_table(spark, odd_tables, name), None, F.desc(order))[part]
+            half.repartition(2).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        return folder
+
+    return land
+
+
+def test_stream_forecast_restart_equals_batch(spark, odd_tables, landed, scratch_dir):
     from moodcast.functions.times import utc_hour
     from moodcast.operators.forecast import predicted_diff
-    from moodcast.operators.scorer import ScorerMatrix, label_posts
+    from moodcast.operators.scorer import label_posts
     from moodcast.plans import models
     from moodcast.plans.inputs import Inputs
 
-    inp = Inputs(spark, tables)
+    for part in (0, 1):
+        folder = landed(part)
+        got = live.stream_forecast(spark, folder, f"{scratch_dir}/state", files_per_batch=1)
+    inp = Inputs(spark, folder)
     scorer, _ = models.text_scorer_model(inp)
     model, _ = models.price_model(inp)
-    matrix = ScorerMatrix.from_model(scorer)
-    events = inp.events
-    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
-    run_twice(spark, events, "received_at",
-              lambda: live.forecast_stream(read_post_stream(spark, landing, "*.parquet"), inp.lexicon, matrix, model),
-              lambda s: live.drain(live._upsert(s, out)), landing)
-    got = read_latest(spark, f"{out}/table", ["window_start"])
-
-    posts = P.dated_posts(events.where(P.is_tracked()), extra=("text",))
-    labelled = label_posts(sentiment.with_word_tokens(posts, inp.lexicon), scorer, ["id", "ts"], matrix=matrix)
+    posts = P.dated_posts(read_table(spark, odd_tables, "post_events"), ("text",), P.is_tracked())
+    labelled = label_posts(sentiment.with_word_tokens(posts, inp.lexicon), scorer, ["id", "ts"], classes=100)
     want = labelled.groupBy(utc_hour(F.col("ts")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_posts"), F.avg("predicted_score").alias("avg_score")
     ).select(
@@ -160,6 +185,75 @@ def test_stream_forecast_restart_equals_batch(spark, tables, scratch_dir):
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
 
 
+def test_forecast_check_grades_every_hour_whatever_arrives_first(spark, odd_tables, landed, scratch_dir):
+    state, grades_dir = f"{scratch_dir}/state", f"{scratch_dir}/grades"
+    for part in (0, 1):
+        folder = landed(part)
+        got = {r["window_start"]: r for r in live.live_forecast_check(spark, folder, grades_dir, state).collect()}
+    forecasts = live.stream_forecast(spark, folder).collect()
+    assert len(got) == len(forecasts) > 0
+    ticks = sorted((r["ts"], r["tick_id"], r["price"]) for r in read_table(spark, odd_tables, "price_ticks").collect()
+                   if r["asset"] == "BTC" and r["price"] is not None and r["price"] > 0)
+    before = lambda at: next((price for ts, _, price in reversed(ticks) if ts < at), None)
+    day, open_ends = dt.timedelta(days=1), 0
+    for forecast in forecasts:
+        row, end = got[forecast["window_start"]], forecast["window_end"]
+        later = before(end + day) if ticks[-1][0] >= end + day else None
+        open_ends += later is None
+        change = None if None in (before(end), later) else later - before(end)
+        assert (row["n_posts"], row["price_then"], row["price_later"], row["actual_diff"]) == (forecast["n_posts"], before(end), later, change)
+        sign = lambda x: (x > 0) - (x < 0)
+        known = change is not None and row["predicted_diff"] is not None
+        assert row["hit"] == (sign(change) == sign(row["predicted_diff"]) if known else None)
+    assert open_ends < len(forecasts)
+
+
+def test_capture_batches_go_on_after_a_stop(spark, odd_tables, landed, scratch_dir):
+    state, size, given = f"{scratch_dir}/state", 7, {}
+    for part in (0, 1, None):
+        folder = landed(part) if part is not None else folder
+        rows = live.live_capture_batches(spark, folder, state, size, files_per_batch=1).collect()
+        now = {r["id"]: (r["batch_no"], r["position"]) for r in rows}
+        assert len(now) == len(rows) and given.items() <= now.items()
+        assert sorted(now.values()) == [(i // size + 1, i % size + 1) for i in range(len(now))]
+        assert all(r["complete"] == (r["batch_no"] <= len(now) // size) for r in rows)
+        given = now
+    assert set(given) == {r["id"] for r in read_table(spark, odd_tables, "post_events").where(P.is_tracked()).collect()}
+    written = read_capture_csv(spark, f"{state}/batches").groupBy("batch_no").count().collect()
+    assert {r["batch_no"]: r["count"] for r in written} == dict.fromkeys(range(1, len(given) // size + 1), size)
+
+
+def test_a_replayed_micro_batch_keeps_its_numbers(spark, odd_tables, scratch_dir):
+    events = read_table(spark, odd_tables, "post_events")
+    events.repartition(3).write.parquet(f"{scratch_dir}/in/post_events.parquet")
+    state = f"{scratch_dir}/state"
+    live.live_capture_batches(spark, f"{scratch_dir}/in", state, 7, files_per_batch=1)
+    first = spark_rows(spark.read.parquet(f"{state}/numbered").drop("batch_id"))
+    # The stream stopped before it noted that its last micro-batch was done.
+    last = max(Path(f"{state}/_chk/commits").glob("[0-9]*"), key=lambda x: int(x.name))
+    last.rename(f"{scratch_dir}/commit")
+    (last.parent / f".{last.name}.crc").rename(f"{scratch_dir}/commit.crc")
+    live.live_capture_batches(spark, f"{scratch_dir}/in", state, 7, files_per_batch=1)
+    assert spark_rows(spark.read.parquet(f"{state}/numbered").drop("batch_id")) == first
+
+
+def test_compacting_changes_no_row_and_the_job_goes_on(spark, landed, scratch_dir):
+    state = f"{scratch_dir}/state"
+    table, keys = f"{state}/table", ["id"]
+    folder = landed(0)
+    before = spark_rows(live.live_daily_sentiment(spark, folder, state, files_per_batch=1))
+    rows, files, reader = spark_rows(read_latest(spark, table, keys)), file_count(spark, table, keys), read_latest(spark, table, keys)
+    compact(spark, table, keys)
+    assert spark_rows(read_latest(spark, table, keys)) == rows == spark_rows(reader)  # a reader that had planned before
+    assert file_count(spark, table, keys) < files
+    compact(spark, table, keys)
+    assert spark_rows(read_latest(spark, table, keys)) == rows and not subfolders(spark, f"{table}/batches")
+    assert spark_rows(live.live_daily_sentiment(spark, folder, state)) == before
+    landed(1)
+    after = spark_rows(live.live_daily_sentiment(spark, folder, state, files_per_batch=1))
+    assert after == spark_rows(live.live_daily_sentiment(spark, folder)) != before
+
+
 def test_live_jobs_read_folder_tables_and_resume(spark, data_root, scratch_dir):
     """A table of several files, the newest landing first, gives the batch result across restarts."""
     events = spark.read.parquet(f"{data_root}/sf0.001/post_events.parquet")

@@ -34,6 +34,18 @@ def test_word_tokens(spark, post, tokens):
     assert one(spark, lambda c: text.word_tokens(c), post) == tokens
 
 
+@pytest.mark.parametrize(
+    "post, tokens",
+    [
+        ("start buying", ["start", "buying"]),
+        ("going\nup", ["going", "up"]),
+        ("RT @amy: Buy now! art rt here", ["buy", "now", "art", "here"]),
+    ],
+)
+def test_word_tokens_can_keep_words_whole(spark, post, tokens):
+    assert one(spark, lambda c: text.word_tokens(c, keep_word_boundaries=True), post) == tokens
+
+
 def test_word_tokens_drop_stop_words(spark):
     assert one(spark, lambda c: text.word_tokens(c, ["now"]), "buy now, buy") == ["buy", "buy"]
 
