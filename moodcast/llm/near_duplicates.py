@@ -10,7 +10,8 @@ candidates.  In each bucket of candidates the most connected node, its leader, i
 which links groups of copies to their original.  A link between two others matters only if one of them, y,
 isn't linked to the leader.  Then y differs from the leader by so much that any text x similar to y must share
 a known part of x's own differences from the leader.  So x is looked up by its rarest differences only, as
-many as leave less than that part, and few texts meet that aren't similar.  No such link is lost.
+many as leave less than that part, and few texts meet that aren't similar.  Links to leaders are joined to classes first,
+and texts of one class aren't compared again.  No link between classes is lost.
 """
 
 from __future__ import annotations
@@ -166,7 +167,7 @@ def _level(excess: Column) -> Column:
 
 
 def _sharing_differences(compared: DataFrame) -> DataFrame:
-    """Pairs that share enough differences from a leader to be similar, one of them not linked to it.
+    """Pairs of different ``class`` that share enough differences from a leader to be similar, one of them not linked to it.
 
     If y exceeds the limit by ``excess``, a similar x shares at least ``n - (reach - excess) / 2`` of its n
     differences, and so one of those up to the place ``(reach - excess) / 2``.
@@ -182,11 +183,11 @@ def _sharing_differences(compared: DataFrame) -> DataFrame:
                            F.count("*").over(pair).alias("shared"))
     place = F.col("n") - F.col("shared") + F.col("rank") - 1
     placed = written(ranked.join(compared.drop("a", "differences"), "pair").select(
-        "element", "b", "similar", "excess", (F.col("reach") - 2 * place + 1e-6).alias("most")), "differences")
+        "element", "b", "class", "similar", "excess", (F.col("reach") - 2 * place + 1e-6).alias("most")), "differences")
     # Texts that aren't linked have an excess above 0, far above the rounding error that "most" allows for.
-    wanted = placed.where("most > 2e-6").select("element", F.col("b").alias("x"), _level(F.col("most")).alias("level"))
-    asking = placed.where("not similar").select("element", F.col("b").alias("y"), F.explode(F.sequence(_level(F.col("excess")), F.lit(6))).alias("level"))
-    return wanted.join(asking, ["element", "level"]).where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    wanted = placed.where("most > 2e-6").select("element", F.col("b").alias("x"), F.col("class").alias("x_class"), _level(F.col("most")).alias("level"))
+    asking = placed.where("not similar").select("element", F.col("b").alias("y"), F.col("class").alias("y_class"), F.explode(F.sequence(_level(F.col("excess")), F.lit(6))).alias("level"))
+    return wanted.join(asking, ["element", "level"]).where("x_class != y_class").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -238,8 +239,11 @@ def duplicate_classes(plain: DataFrame, threshold: float = 0.8) -> DataFrame:
     pairs = members.join(leaders, "bucket").where("node != a").select("a", F.col("node").alias("b")).distinct()
     grouped = pairs.groupBy("a").agg((F.count("*") > 1).alias("grouped"))
     first = written(compared(pairs.join(grouped, "a")).withColumn("pair", F.monotonically_increasing_id()), "compared")
-    second = compared(_sharing_differences(first).withColumn("grouped", F.lit(False)))
-    return components(first.select("a", "b", "similar").union(second.select("a", "b", "similar")).where("similar").select("a", "b"))
+    classes = components(first.where("similar").select("a", "b"))
+    placed = first.join(classes.select(F.col("node").alias("b"), F.col("root").alias("class")), "b", "left").withColumn("class", F.coalesce("class", "b"))
+    second = compared(_sharing_differences(placed).withColumn("grouped", F.lit(False)))
+    # A class is a star of links to its root here.
+    return components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).union(second.where("similar").select("a", "b")))
 
 
 def without_near_duplicates(docs: DataFrame, text: str, key: str, threshold: float = 0.8) -> DataFrame:
