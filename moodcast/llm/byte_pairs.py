@@ -228,8 +228,11 @@ def with_pair_ids(rows: DataFrame, text: str, model_file: str, to: str = "ids")
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = _loaded(shared.value)
-        for texts in batches:
-            yield pd.Series([ids for group in text_groups(texts) for ids in model.encode(group)], dtype=object)
+        try:
+            for texts in batches:
+                yield pd.Series([ids for group in text_groups(texts) for ids in model.encode(group)], dtype=object)
+        finally:
+            model.chunks.forget()  # the worker goes on to other stages
 
     return rows.withColumn(to, encode(F.col(text)))
 

@@ -68,16 +68,17 @@ class WordIds:
 
     def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], max_words: int = 200_000):
         self.encode, self.max_words = encode, max_words
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory; words are encoded anew from here on."""
         self.numbers: defaultdict = defaultdict(count().__next__)
         self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def of_texts(self, texts: list[list]) -> list[np.ndarray]:
         """The ids of each text, given as a list of words."""
         if len(self.numbers) > self.max_words:
-            self._forget()
+            self.forget()
         counts = np.array([len(x) for x in texts], np.int64)
         words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), np.int64, counts.sum())
         if len(self.numbers) > len(self.sizes):
