@@ -43,7 +43,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     page = lambda urn: F.nullif(F.regexp_extract(urn, "^<urn:page:(.*)>$", 1), F.lit("")).cast("long")
     return warc.read_archives(spark, folder).select(
         page("record_id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
-        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
+        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"), "intact")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

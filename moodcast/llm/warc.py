@@ -98,8 +98,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns ``file``, ``at`` (the record's offset), ``type``, ``record_id``, ``refers_to``, ``url``,
     ``digest`` and ``payload`` (binary, without HTTP headers) with its declared ``payload_bytes``.
-    An archive is read up to the first record whose declared length doesn't lead to another
-    record or the end of the file; a folder without records gives no rows.
+    ``intact`` tells whether the declared length leads to another record or the end of the file, and,
+    unless it is a revisit, whether the payload has the declared digest.  A record of a wrong length
+    ends at the next version line, where reading goes on; a folder without records gives no rows.
     """
     pieces = (spark.read.option("lineSep", VERSION).text(folder)
               .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
@@ -122,18 +123,19 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     # Pieces that aren't a whole record: those inside payloads, and the records that hold them.
     records = records.withColumn("owner", owner).withColumn(
         "whole", F.col("real") & (F.col("next") == F.col("at") + len(VERSION) + F.col("bytes")))
-    odd = written(records.where("not whole").select("file", "at", "owner", "next"), "split-records")
+    # A piece belongs to the record before it, which ends before the next record: no more than that is gathered.
+    odd = written(records.where("not whole or broken").select("file", "at", "owner", "next", "broken"), "split-records")
 
-    placed = pieces.join(F.broadcast(splits), ["file", "split"]).select("file", at, "piece").where("at >= 0")
+    placed = pieces.join(splits, ["file", "split"]).select("file", at, "piece").where("at >= 0")
     placed = placed.join(odd, ["file", "at"], "left")
     joined = (placed.where("next is not null or owner is not null").where("owner is not null").groupBy("file", "owner")
               .agg(F.sort_array(F.collect_list(F.struct("at", "piece"))).alias("parts"),
-                   F.max(F.when(F.col("at") == F.col("owner"), F.col("next"))).alias("next"))
+                   F.max(F.when(F.col("at") == F.col("owner"), F.col("next"))).alias("next"), F.max("broken").alias("broken"))
               .select("file", F.col("owner").alias("at"), F.expr(
                   f"substring(array_join(transform(parts, p -> cast(p.piece as string)), '{VERSION}'), 1)").cast("binary").alias("piece"),
-                  "next"))
-    joined = joined.select("file", "at", F.expr(f"substring(piece, 1, int(next - at - {len(VERSION)}))").alias("piece"))
-    whole = placed.where("next is null and owner is null").select("file", "at", "piece")
+                  "next", "broken"))
+    joined = joined.select("file", "at", "broken", F.expr(f"substring(piece, 1, int(next - at - {len(VERSION)}))").alias("piece"))
+    whole = placed.where("next is null and owner is null").select("file", "at", F.lit(False).alias("broken"), "piece")
     return _parsed(whole.unionByName(joined))
 
 
@@ -142,33 +144,47 @@ def _parsed(records: DataFrame) -> DataFrame:
     head = F.octet_length(F.substring_index("text", END, 1)) + len(END)
     block = F.expr("substring(piece, head + 1, octet_length(piece) - head - 4)")
     http = F.octet_length(F.substring_index(F.col("block").cast("string"), END, 1)) + len(END)
+    digest = F.regexp_replace(_header("WARC-Payload-Digest"), "^sha1:", "")
+    payload = F.expr("substring(block, http + 1)")
+    same = digest.isNull() | (F.lower(_header("WARC-Type")) == "revisit") | (digest == base32_sha1(payload))
     return (records.withColumn("head", head).withColumn("block", block).withColumn("http", http)
             .select("file", "at", _header("WARC-Type").alias("type"), _header("WARC-Record-ID").alias("record_id"),
                     _header("WARC-Refers-To").alias("refers_to"), _header("WARC-Target-URI").alias("url"),
-                    F.regexp_replace(_header("WARC-Payload-Digest"), "^sha1:", "").alias("digest"),
+                    digest.alias("digest"),
                     F.regexp_extract(F.substring_index(F.col("block").cast("string"), END, 1),
                                      r"(?i)\r\nContent-Length:\s*([0-9]+)", 1).cast("long").alias("payload_bytes"),
-                    F.expr("substring(block, http + 1)").alias("payload")))
+                    payload.alias("payload"), (~F.col("broken") & F.coalesce(same, F.lit(True))).alias("intact")))
 
 
 def _reachable(candidates: DataFrame) -> DataFrame:
-    """Mark as ``real`` the candidates that the chain from offset 0 of their file reaches."""
+    """Mark as ``real`` the candidates that the chain from offset 0 of their file reaches.
+
+    A candidate that leads nowhere is ``broken``: its ``next`` becomes the following candidate, or its own end.
+    """
     order = Window.partitionBy("file").orderBy("at")
     breaks = (~F.lag("next").over(order).eqNullSafe(F.col("at"))).cast("int")
     runs = written(candidates.withColumn("_break", breaks).withColumn("run", F.sum("_break").over(order)).drop("_break"), "runs")
-    ends = runs.groupBy("file", "run").agg(F.max_by("next", "at").alias("next"))
-    # Where the last record of each run leads: a place within another run, or nowhere.
-    jumps = written(ends.join(runs.select("file", F.col("at").alias("next"), F.col("run").alias("to")), ["file", "next"])
-                    .select("file", "run", "to", F.col("next").alias("entry")), "jumps")
+    ends = runs.groupBy("file", "run").agg(F.max_by(F.struct("next", "at", "bytes"), "at").alias("last")).select(
+        "file", "run", "last.next", F.col("last.at").alias("last"), (F.col("last.at") + len(VERSION) + F.col("last.bytes")).alias("end"))
+    # Where the last record of each run leads: a place within another run, the end of the file, or nowhere.
+    places = runs.select("file", F.col("at").alias("next"), F.col("run").alias("to"))
+    leading = ends.join(places, ["file", "next"], "left")
+    final = F.col("run") == F.max("run").over(Window.partitionBy("file"))
+    lost = F.col("to").isNull() & ~F.col("next").eqNullSafe(F.max("end").over(Window.partitionBy("file")))
+    jumps = written(leading.select(
+        "file", "run", "last", lost.alias("broken"), F.when(lost & ~final, F.col("run") + 1).otherwise(F.col("to")).alias("to"),
+        F.when(lost, F.col("end")).otherwise(F.col("next")).alias("entry")), "jumps")
     entries = runs.where("at = 0").select("file", "run", F.col("at").alias("entry"))
-    reached, leads, known = entries.select("file", "run"), jumps.select("file", "run", "to"), -1
+    reached, leads, known = entries.select("file", "run"), jumps.where("to is not null").select("file", "run", "to"), -1
     while (count := reached.count()) > known and not leads.isEmpty():
         known = count
         further = reached.join(leads, ["file", "run"]).select("file", F.col("to").alias("run"))
         reached = written(reached.union(further).distinct(), "reached")
         leads = written(leads.join(leads.select("file", F.col("run").alias("to"), F.col("to").alias("then")), ["file", "to"])
                         .select("file", "run", F.col("then").alias("to")), "leads")
-    entered = entries.union(reached.join(jumps, ["file", "run"]).select("file", F.col("to").alias("run"), "entry"))
+    entered = entries.union(reached.join(jumps.where("to is not null"), ["file", "run"]).select("file", F.col("to").alias("run"), "entry"))
     entered = entered.groupBy("file", "run").agg(F.min("entry").alias("entry"))
-    return runs.join(entered, ["file", "run"], "left").withColumn(
-        "real", F.coalesce(F.col("at") >= F.col("entry"), F.lit(False))).select("file", "at", "bytes", "next", "real")
+    broken = jumps.where("broken").select("file", F.col("last").alias("at"), F.col("entry").alias("end"), "broken")
+    return runs.join(entered, ["file", "run"], "left").join(broken, ["file", "at"], "left").select(
+        "file", "at", "bytes", F.coalesce("end", "next").alias("next"), F.coalesce("broken", F.lit(False)).alias("broken"),
+        F.coalesce(F.col("at") >= F.col("entry"), F.lit(False)).alias("real"))

@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import re
+from pathlib import Path
 
 from moodcast.llm import warc
 
@@ -53,3 +55,19 @@ def test_no_pages(spark, scratch_dir):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archives(df, f"{scratch_dir}/a", "page_id", "url", "html")
     assert warc.read_archives(spark, f"{scratch_dir}/a").count() == 0
+
+
+def test_records_after_a_broken_one(spark, scratch_dir):
+    """Of 200 records, three have a wrong length: all are returned, and those three are not intact."""
+    df = spark.createDataFrame([(i, "u", f"page {i} " * 9) for i in range(200)], "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(df, f"{scratch_dir}/a", "page_id", "url", "html")
+    (file,) = Path(f"{scratch_dir}/a").glob("part-*")
+    records = file.read_bytes().split(b"WARC/1.1\r\n")[1:]
+    for i, length in ((20, b"7"), (21, b"99999999"), (199, b"5000")):
+        records[i] = re.sub(rb"(\nContent-Length: )[0-9]+", rb"\g<1>" + length, records[i], count=1)
+    Path(f"{scratch_dir}/b").mkdir()
+    Path(f"{scratch_dir}/b/a.warc").write_bytes(b"".join(b"WARC/1.1\r\n" + x for x in records))
+    got = {int(r["record_id"][10:-1]): (r["intact"], bytes(r["payload"])) for r in warc.read_archives(spark, f"{scratch_dir}/b").collect()}
+    assert sorted(got) == list(range(200))
+    assert [i for i, (intact, _) in sorted(got.items()) if not intact] == [20, 21, 199]
+    assert all(payload == f"page {i} ".encode() * 9 for i, (_, payload) in got.items())
