@@ -92,6 +92,12 @@ class WordIds:
 
 
 def bounded_sample(rows: DataFrame, column: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows for fitting a model, picked by a hash of their ``column``."""
-    share = min(1.0, 1.2 * max_rows / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(column), F.lit(1_000_000)) < int(share * 1_000_000) + 1).limit(max_rows)
+    """At most ``max_rows`` distinct values of a column for fitting a model, spread over tasks.
+
+    Those with the smallest hashes are taken, so the sample depends on the values alone.
+    """
+    hashed = F.xxhash64(column)
+    # Only about twice as many hashes as needed are sorted.
+    highest = min(2**63 - 1, 2**64 * 2 * max_rows // max(1, rows.count()) - 2**63)
+    smallest = rows.select(hashed.alias("h")).where(F.col("h") <= highest).distinct().orderBy("h").limit(max_rows)
+    return rows.where(hashed <= F.lit(smallest.agg(F.max("h")).first()[0])).select(column).distinct()
