@@ -29,28 +29,26 @@ def _plain(text: str | None) -> bytes:
     return b" ".join(text.lower().encode().translate(LETTERS).split())
 
 
-def fit_dictionaries(rows: DataFrame, text: str, label: str, texts_per_label: int = 1000,
-                     chars_per_text: int = 1000) -> dict[str, bytes]:
-    """Gather dictionary content for each label from a bounded random sample of its texts.
+def fit_dictionaries(rows: DataFrame, text: str, label: str, passages_per_label: int = 1000,
+                     passage_chars: int = 1000) -> dict[str, bytes]:
+    """Gather dictionary content for each label from a bounded random sample of its passages.
 
-    At most ``texts_per_label`` texts give at most ``chars_per_text`` characters each, so a
-    dictionary holds about a megabyte at most.  Rows without text or label teach nothing.  The sample
-    depends on the texts alone, not on how they are partitioned.
+    All texts are cut into passages of ``passage_chars`` characters, and at most ``passages_per_label`` distinct
+    ones are taken, so a dictionary holds about a megabyte at most.  Rows without text or label teach
+    nothing.  The sample depends on the texts alone, not on how they are partitioned.
     """
     known = rows.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(
         F.col(label).alias("label"), F.col(text).alias("text"))
-    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    if not counts:
-        return {}
+    counts = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.sum(F.ceil(F.length("text") / passage_chars)).alias("n")).collect()}
     # Thin each label to about twice the sample first, so that only few rows are ranked.
     keep = F.lit(False)
     for name, n in counts.items():
-        share = min(1.0, 2 * texts_per_label / n)
+        share = min(1.0, 2 * passages_per_label / max(1, n))
         keep = keep | ((F.col("label") == name) & (F.pmod("_order", F.lit(1_000_000)) < int(share * 1_000_000) + 1))
-    ranked = known.withColumn("_order", F.xxhash64("text")).where(keep).select(
-        "label", "_order", F.substring("text", 1, chars_per_text).alias("text"))
+    passages = known.select("label", F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{passage_chars}}}"), F.lit(0))).alias("text"))
+    ranked = passages.withColumn("_order", F.xxhash64("text")).where(keep).distinct()
     rank = F.row_number().over(Window.partitionBy("label").orderBy("_order", "text"))
-    sample = ranked.withColumn("_rank", rank).where(F.col("_rank") <= texts_per_label)
+    sample = ranked.withColumn("_rank", rank).where(F.col("_rank") <= passages_per_label)
     found: dict[str, list[bytes]] = {}
     for row in sample.orderBy("label", "_rank").collect():
         found.setdefault(row["label"], []).append(_plain(row["text"]))

@@ -42,17 +42,20 @@ def by_rules(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def labelled_credentials(rows: DataFrame, text: str, max_texts: int = 50_000) -> DataFrame:
-    """Examples from a bounded sample of texts: ``kind`` and ``value``; the kind of other words is null."""
+    """Examples from a bounded sample of texts: ``kind`` and ``value``; the kind of other words is null.
+
+    A credential is an example without the name it is assigned to, so that its format is found elsewhere too.
+    """
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
+            out = set()
             for value in batch["text"]:
                 found = by_rules(value)
-                out += [(kind, credential) for kind, _, _, credential in found]
+                out.update((kind, credential) for kind, _, _, credential in found)
                 if not found:
-                    out += [(None, word) for word in WORDS.findall(value)[:20]]
-            yield pd.DataFrame(out, columns=["kind", "value"])
+                    out.update((None, word) for word in WORDS.findall(value))
+            yield pd.DataFrame(list(out), columns=["kind", "value"])
 
     texts = rows.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
     return bounded_sample(texts, "text", max_texts).mapInPandas(examples, "kind string, value string")
@@ -61,11 +64,12 @@ def labelled_credentials(rows: DataFrame, text: str, max_texts: int = 50_000) ->
 def fit_formats(labelled: DataFrame, per_kind: int = 500, max_length: int = 100) -> dict[str | None, tuple[FormatAutomaton, float]]:
     """One automaton per ``kind`` from at most ``per_kind`` distinct ``value``s, and the score it asks for.
 
-    A null kind stands for ordinary words.  A format asks for the score that 95 % of its examples reach.
-    Kinds with fewer than 10 examples teach nothing; values count up to ``max_length`` characters.
+    A null kind stands for ordinary words.  A format asks for the score that 95 % of
+    its examples reach, seen on a fifth of them that is held out.
+    Kinds with fewer than 10 examples teach nothing, and neither do values of more than ``max_length`` characters.
     """
     rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    sample = (labelled.where(F.length("value") > 0).select("kind", F.substring("value", 1, max_length).alias("value")).distinct()
+    sample = (labelled.where(F.length("value").between(1, max_length)).select("kind", "value").distinct()
               .withColumn("_rank", rank).where(F.col("_rank") <= per_kind))
     examples: dict[str | None, list[str]] = {}
     for row in sample.orderBy("kind", "_rank").collect():
@@ -73,8 +77,9 @@ def fit_formats(labelled: DataFrame, per_kind: int = 500, max_length: int = 100)
     formats = {}
     for kind, values in examples.items():
         if len(values) >= 10:
-            automaton = FormatAutomaton(values)
-            formats[kind] = automaton, sorted(map(automaton.score, values))[len(values) // 20]
+            held_out = values[::5]
+            automaton = FormatAutomaton([value for i, value in enumerate(values) if i % 5])
+            formats[kind] = automaton, sorted(map(automaton.score, held_out))[len(held_out) // 20]
     return formats
 
 

@@ -17,7 +17,7 @@ def sentences(lang, n, seed):
 
 def test_held_out_accuracy_and_odd_rows(spark):
     train = [(lang, text) for lang in WORDS for text in sentences(lang, 50, 1)] + [(None, "x y"), ("en", None)]
-    found = fit_dictionaries(spark.createDataFrame(train, "lang string, text string"), "text", "lang", texts_per_label=20)
+    found = fit_dictionaries(spark.createDataFrame(train, "lang string, text string"), "text", "lang", passages_per_label=20)
     assert set(found) == {"en", "de"}
     rows = [(lang, text.upper(), "extra") for lang in WORDS for text in sentences(lang, 50, 2)]
     odd = [("und", None, None), ("und", "", None), ("und", "123 :-)", None)]

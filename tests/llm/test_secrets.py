@@ -43,3 +43,18 @@ def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([], "text string")
     formats = fit_formats(labelled_credentials(df, "text"))
     assert formats == {} and with_secrets(df, "text", formats).count() == 0
+
+
+def test_formats_learned_from_assignments_are_found_without_a_name(spark):
+    """Keys that only stand alone are found; version strings, times and paths of similar length are not."""
+    word = lambda: new(string.ascii_lowercase, PICK.randrange(3, 12))
+    decoys = [lambda: f"{word()}-{word()}-{PICK.randrange(100)}-{word()}", lambda: f"2024-01-{PICK.randrange(10, 30)}T10-{PICK.randrange(10, 60)}-00",
+              lambda: f"/{word()}/{word()}/{word()}{PICK.randrange(10)}/{word()}"]
+    text = lambda *more: " ".join([word() for _ in range(20)] + [PICK.choice(decoys)() for _ in range(3)] + list(more))
+    teach = spark.createDataFrame([(text(f"api_key = {key()}"),) for _ in range(300)] + [(text(),) for _ in range(600)], "text string")
+    formats = fit_formats(labelled_credentials(teach, "text"))
+    planted = [key() for _ in range(200)]
+    docs = spark.createDataFrame([(text(x, "end"),) for x in planted] + [(text(),) for _ in range(400)], "text string")
+    found = [r["text"][x["start"]:x["end"]] for r in with_secrets(docs, "text", formats).collect() for x in r["secrets"]]
+    hits = len(set(found) & set(planted))
+    assert hits >= 0.9 * len(planted) and hits >= 0.95 * len(found), (hits, len(found), found[:5])
