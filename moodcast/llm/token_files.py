@@ -80,7 +80,9 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
         """The ids of each text, with ``end_id`` after them."""
-        return [np.append(ids, np.int32(end_id)) for ids in self.words.of_texts([x.split() for x in texts])]
+        # Lower case makes fewer distinct words; the tokenizer's special tokens, as <|name|>, depend on case.
+        words = [(x if b"<|" in x else x.lower()).split() for x in texts]
+        return [np.append(ids, np.int32(end_id)) for ids in self.words.of_texts(words)]
 
 
 @lru_cache(maxsize=1)
@@ -89,16 +91,16 @@ def _loaded(model: str) -> WordTokenizer:
     return WordTokenizer(model)
 
 
-def compress(ids: np.ndarray, rounds: int = 4, min_count: int = 16) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, min_count: int = 16) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs by nonterminals; returns the base, the rules, their sizes and the symbols.
 
-    Each round replaces all pairs that occur at least ``min_count`` times; where two of them overlap, the
-    left one is replaced.
+    Each round replaces all pairs that occur at least ``min_count`` times, until there are none; where two of
+    them overlap, the left one is replaced.
     """
     base = int(ids.max(initial=0)) + 1
     rules, sizes = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
     symbols = ids.astype(np.int64)
-    for _ in range(rounds):
+    while True:
         pairs = (symbols[:-1] << 32) | symbols[1:]
         # Counts of hashed pairs rule most pairs out before the exact count.
         hashed = ((symbols[:-1] * 1_000_003) ^ symbols[1:]) & 0xFFFFF
