@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodcast.functions.text import cashtags
-from moodcast.operators import campaigns, sentiment, textstats
+from moodcast.operators import campaigns, evaluation, sentiment, textstats
 from moodcast.operators import posts as P
 from moodcast.operators.batches import assign_batches
 from moodcast.operators.prices import daily_prices, for_asset, next_day_delta, price_delta
@@ -307,3 +307,22 @@ def asset_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     moods = tags.groupBy("date", "tag").agg(F.avg("score").alias("score"))
     changes = next_day_delta(daily_prices(inp.market)).withColumn("tag", F.lower("asset"))
     return latest_forecasts(changes.join(moods, ["date", "tag"]).select("asset", "date", "score", "next_diff"))
+
+
+def author_track_record(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSET) -> DataFrame:
+    """Find whose posts foresee the market: each author's daily moods against the price changes that followed."""
+    inp = Inputs(spark, data_dir)
+    landings = P.readable_landings(inp.events).where("user.id is not null")
+    posts = sentiment.with_lexicon_score(P.dated_posts(landings, extra=("text", "lang", "user")), inp.lexicon)
+    changes = next_day_delta(for_asset(daily_prices(inp.market), asset).withColumn("asset", F.lit(asset)))
+    return evaluation.author_track_record(
+        posts.select("id", "date", "score", F.col("user.id").alias("user_id"), F.col("user.name").alias("user_name")), changes)
+
+
+def words_behind_price_moves(spark: SparkSession, data_dir: str, asset: str = DEFAULT_ASSET) -> DataFrame:
+    """Explain the largest price moves of an asset by the words that stood out in the feed on those days."""
+    inp = Inputs(spark, data_dir)
+    out = inp.out("words_behind_price_moves")
+    posts = sentiment.with_word_tokens(P.dated_posts(P.readable_landings(inp.events)), inp.lexicon)
+    posts.select("date", F.array_distinct("tokens").alias("words")).write.parquet(f"{out}/posts")
+    return evaluation.words_behind_moves(spark.read.parquet(f"{out}/posts"), inp.asset_deltas(asset))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from moodcast.functions.text import normalize_text
 from moodcast.functions.times import day_from_text
 from moodcast.operators import prices, sentiment
+from moodcast.operators.evaluation import forecast_skill
 from moodcast.operators.lexicon import learn_word_lists as learn_lists
 from moodcast.operators.regression import walk_forward
 from moodcast.operators.ticks import daily_bars, is_valid_tick
@@ -182,6 +183,11 @@ def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_forward(changes.join(daily, "date").select("asset", "date", "score", "next_diff"))
 
 
+def forecast_skill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether the walk-forward forecast beats simple guesses, per asset."""
+    return forecast_skill(walk_forward_forecast(spark, data_dir), Inputs(spark, data_dir).deltas())
+
+
 def learn_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive and negative words learned from labelled lines, each list written as the live scorer loads it."""
     inp = Inputs(spark, data_dir)
