@@ -2,7 +2,7 @@
 
 Fixed rules find e-mail and IP addresses, card and phone numbers.  Wider patterns propose further,
 overlapping candidates, such as phone numbers without a country code or spelled-out addresses.  Gradient-boosted
-trees judge them by their format and context.  The trees learn from a bounded sample, in which
+trees judge them by their format and context.  The trees learn from all texts, in which
 the rules' findings are the positive examples; they see nothing that the rules test for.  A threshold
 set on held-out candidates selects what is reported.  The trees are applied as a column expression, so
 a scan is one pass over the texts without a shuffle and without Python.
@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import isqrt
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodcast.llm.common import bounded_sample
-
 # A match is never entered in its middle: the look-behinds and possessive repeats only save time.
 RULES = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -176,34 +175,37 @@ def _as_written_otherwise(x: Column) -> Column:
                     F.when(phone, F.regexp_replace(x.before, "[+]$", "")).otherwise(x.before).alias("before"), x.after.alias("after"))
 
 
-def fit_judge(rows: DataFrame, text: str, max_texts: int = 20_000, precision: float = 0.99,
-              min_held_out: int = 50) -> Judge | None:
-    """Learn to judge candidates from a bounded random sample of texts.
+def fit_judge(rows: DataFrame, text: str, precision: float = 0.99, min_held_out: int = 50) -> Judge | None:
+    """Learn to judge candidates from all texts; copies of a text count once.
 
-    Candidates that meet a rule's span are the positive examples, as they are and in forms that the rules miss.  One in five candidates is held out; the
+    Candidates that meet a rule's span are the positive examples, as they are and in forms that the rules miss.  Those of one in five texts are held out; the
     threshold is the lowest score from which on the share of positives among them is at least ``precision``,
-    seen on ``min_held_out`` candidates or more.  There is no judge if the sample lacks examples of either sort, or if no threshold is precise enough.
+    seen on ``min_held_out`` candidates or more.  There is no judge if the texts lack examples of either sort, or if no threshold is precise enough.
     """
     texts = rows.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
-    found = _with_spans(bounded_sample(texts, "text", max_texts), "text", "found").select("text", F.explode("found.more").alias("x"))
+    # A plain explode would also filter on the number of candidates, and so search each text twice.
+    found = _with_spans(texts, "text", "found").select(F.xxhash64("text").alias("text"), F.explode_outer("found.more").alias("x")).where("x is not null")
     seen = F.struct("x.value", "x.before", "x.after")
     forms = F.when(F.col("x.meets"), F.array(seen, _as_written_otherwise(F.col("x")))).otherwise(F.array(seen))
-    found = found.select("text", F.col("x.meets").cast("double").alias("label"), F.explode(forms).alias("form")).select(
-        "text", F.struct(_features(F.col("form")).alias("features"), "label").alias("x"))
-    examples = found.select("x.*", (F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("held_out")).select(
-        "label", "held_out", "features", *(F.col("features")[i].alias(name) for i, name in enumerate(FEATURES))).cache()
+    found = found.select("text", "x.kind", "x.start", F.col("x.meets").cast("double").alias("label"), F.posexplode_outer(forms).alias("form_no", "form")).select(
+        "text", "kind", "start", "form_no", "label", _features(F.col("form")).alias("features")).distinct()
+    # Equal examples are one row with their number as its weight, so fitting takes time by the variety of formats, not by the texts.
+    examples = found.groupBy("label", (F.pmod("text", F.lit(5)) == 0).alias("held_out"), "features").agg(F.count(F.lit(1)).cast("double").alias("n")).select(
+        "label", "held_out", "n", "features", *(F.col("features")[i].alias(name) for i, name in enumerate(FEATURES))).cache()
     try:
         fitted = examples.where("not held_out")
         if fitted.select("label").distinct().count() < 2:
             return None
         rows_ = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(fitted.drop("features"))
-        model = GBTClassifier(labelCol="label", featuresCol="vector", maxIter=10, maxDepth=4, seed=1).fit(rows_)
+        # With fewer bins than this, bounds would come from a sample of the examples.
+        bins = max(32, isqrt(fitted.count()) + 1)
+        model = GBTClassifier(labelCol="label", featuresCol="vector", weightCol="n", maxBins=bins, maxIter=10, maxDepth=4, seed=1).fit(rows_)
         trees = [(float(weight), _plain(tree._java_obj.rootNode())) for weight, tree in zip(model.treeWeights, model.trees, strict=True)]
-        scores = examples.where("held_out").select(Judge(trees, 0.0).score(F.col("features")).alias("score"), "label")
+        scores = examples.where("held_out").select(Judge(trees, 0.0).score(F.col("features")).alias("score"), "label", "n")
         right = total = 0
         threshold = None
         # Few distinct scores exist: each tree has at most 16 leaves.
-        for row in scores.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect():
+        for row in scores.groupBy("score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("score")).collect():
             right, total = right + row["right"], total + row["n"]
             if right >= precision * total and total >= min_held_out:
                 threshold = row["score"]

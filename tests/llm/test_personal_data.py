@@ -67,3 +67,14 @@ def test_judge_learns_phone_numbers_without_country_codes(spark):
     new = spark.createDataFrame([("phone: 0 (123) 555-9876 now",), ("size 12345678 of it",), (None,), ("or (321) 555-1234",)], "text string")
     assert [[x["kind"] for x in r["personal"]] for r in with_personal_data(new, "text", judge).collect()] == [["number"], [], [], ["number"]]
     assert fit_judge(new.limit(0), "text") is None
+
+
+def test_judge_learns_from_every_text(spark):
+    """Few of many texts hold numbers: all of those are needed to be sure of a threshold."""
+    pick = random.Random(9)
+    number = lambda: f"({pick.randrange(100, 999)}) 555-{pick.randrange(1000, 9999)}"
+    docs = [(f"phone: +1 {number()} word{i}",) for i in range(200)] + [(f"size {pick.randrange(10**7, 10**8)} of item {i}",) for i in range(200)]
+    plain = spark.range(60_000).selectExpr("concat('plain text ', translate(id, '0123456789', 'abcdefghij')) as text")
+    assert fit_judge(spark.createDataFrame(docs, "text string").union(plain), "text") is not None
+    # Copies add no evidence.
+    assert fit_judge(spark.createDataFrame(docs[:20] * 30 + docs[200:220] * 30, "text string"), "text") is None
