@@ -39,8 +39,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCORE_DECIMALS = 9
 #: Classes per block: with 1,000 buckets, a block takes 32 MB.
 CLASSES_PER_BLOCK = 4096
-#: Posts and tokens that are scored at a time, each taking a row as wide as the block has classes.
-ROWS_PER_CHUNK = 2048
+#: Posts that are scored at a time, each taking a row as wide as the block has classes.
+POSTS_PER_CHUNK = 16
 
 MODEL_SCHEMA = T.StructType(
     [
@@ -156,24 +156,27 @@ def _improve(best: np.ndarray, found: np.ndarray, buckets: Sequence[np.ndarray],
              theta_t: np.ndarray) -> None:
     """Compare each post's best score so far with a block's classes; ``best`` and ``found`` change in place.
 
-    A post's class scores are the priors plus the matrix rows of its tokens, added up in chunks, so memory stays
-    bounded whatever the batch holds.
+    A post's class scores are the priors plus the matrix rows of its tokens.  Few posts are taken at a time, so that
+    their scores stay in the processor's cache.
     """
-    lengths = np.fromiter(map(len, buckets), np.int64, len(buckets))
-    chunk = np.cumsum(lengths + 1) // ROWS_PER_CHUNK
-    for posts in np.split(np.arange(len(buckets)), np.flatnonzero(np.diff(chunk)) + 1):
-        scores = np.tile(prior, (len(posts), 1))
-        sizes = lengths[posts]
-        if sizes.sum() > 2 * ROWS_PER_CHUNK:  # a very long post
-            counts = [np.bincount(buckets[i], minlength=len(theta_t)) for i in posts]
-            scores += np.array(counts) @ theta_t
-        elif sizes.any():
-            flat = np.concatenate([buckets[i] for i in posts])
-            some = sizes > 0
-            scores[some] += np.add.reduceat(theta_t[flat], (np.cumsum(sizes) - sizes)[some], axis=0)
-        scores = np.round(scores, SCORE_DECIMALS)
-        top = np.argmax(scores, axis=1)
-        score = scores[np.arange(len(posts)), top]
+    scores = np.empty((POSTS_PER_CHUNK, len(labels)))
+    for start in range(0, len(buckets), POSTS_PER_CHUNK):
+        chunk = buckets[start:start + POSTS_PER_CHUNK]
+        own = scores[:len(chunk)]
+        for row, tokens in zip(own, chunk, strict=True):
+            if len(tokens) > len(theta_t):  # a long post: its rows would take more memory than the matrix
+                np.matmul(np.bincount(tokens, minlength=len(theta_t)).astype(float), theta_t, out=row)
+            else:
+                np.add.reduce(theta_t[tokens], axis=0, out=row)
+        own += prior
+        top = np.argmax(own, axis=1)
+        score = own[np.arange(len(chunk)), top]
+        # Only classes this close to the best can equal it once rounded; the first of them wins.
+        close = np.argmax(own >= score[:, None] - 2 * 10.0**-SCORE_DECIMALS, axis=1)
+        for i in np.flatnonzero(close != top):
+            top[i] = np.argmax(np.round(own[i], SCORE_DECIMALS))
+        score = np.round(score, SCORE_DECIMALS)
+        posts = np.arange(start, start + len(chunk))
         better = score > best[posts]
         best[posts[better]], found[posts[better]] = score[better], labels[top[better]]
 

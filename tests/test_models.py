@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moodcast.operators import regression as R
 from moodcast.operators.sentiment import sentiment_price_correlation
-from moodcast.operators.scorer import fit_text_scorer, label_posts, rounded_label
+from moodcast.operators.scorer import _improve, fit_text_scorer, label_posts, rounded_label
 from tests.helpers import murmur3_bytewise_tail
 
 # Made-up labelled posts: (label, tokens).  Includes a post without tokens,
@@ -206,3 +207,18 @@ def test_scorers_are_compared_on_held_out_lines(spark, data_root):
         assert got[name]["correlation"] == (None if constant else pytest.approx(np.corrcoef(found, labels)[0, 1]))
         assert got[name]["direction_share"] == pytest.approx(np.mean([sign(a) == sign(b) for a, b in zip(found, labels, strict=True)]))
     assert got["word_lists"]["n_test"] == len(test) and set(got) == {"words", "whole_words", "bigrams", "word_lists"}
+
+
+def test_scoring_takes_little_memory_at_a_time():
+    """Scores of many posts against many classes are never held at once, which would make memory the slowest part."""
+    rng = np.random.default_rng(5)
+    theta, prior, labels = rng.integers(1, 9, (1000, 1500)).astype(float), np.zeros(1500), np.arange(1500.0)
+    posts = [rng.integers(0, 1000, n % 20) for n in range(2000)] + [rng.integers(0, 1000, 3000)]
+    best, found = np.full(len(posts), -np.inf), np.full(len(posts), np.nan)
+    tracemalloc.start()
+    try:
+        _improve(best, found, posts, labels, prior, theta)
+        assert tracemalloc.get_traced_memory()[1] < 4_000_000
+    finally:
+        tracemalloc.stop()
+    assert all(found[i] == np.argmax(theta[x].sum(axis=0)) for i, x in enumerate(posts))
