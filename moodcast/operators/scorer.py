@@ -1,8 +1,8 @@
 """Multinomial naive Bayes text scorer over hashed term counts.
 
-Training is a few aggregations: posts per class (with their token totals)
+Training is one pass over the posts: posts per class (with their token totals)
 and token counts per class and bucket, gathered into one small map per
-class from which the full class x bucket table is generated.  All are algebraic, so a class holding most
+class, which are written, and from which the full class x bucket table is generated.  All are algebraic, so a class holding most
 posts is combined on the map side.  With ``N`` posts, ``K`` classes, ``B``
 buckets and smoothing ``l``:
 
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodcast.functions.hashing import HASHER_NAME, NUM_BUCKETS, term_bucket, token_buckets
+from moodcast.session import job_dir
 
 # Executors need not have this package installed to run the scoring tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -77,26 +78,28 @@ def fit_text_scorer(posts: DataFrame, num_buckets: int = NUM_BUCKETS, smoothing:
                     hasher: str = HASHER_NAME) -> DataFrame:
     """Fit on ``label double, tokens array<string>``; one row per class and bucket."""
     spark = posts.sparkSession
-    per_class = posts.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
-    totals = per_class.agg(F.sum("n_c").alias("n"), F.count(F.lit(1)).alias("k")).first()
-    n_posts, n_classes = int(totals["n"] or 0), int(totals["k"] or 0)
-    if n_classes == 0:
-        return spark.createDataFrame([], MODEL_SCHEMA)
+    # One pass: bucket -1 stands for the post itself.  A plain explode would also filter on the tokens' number, and so
+    # tokenize each text again.
+    buckets = F.coalesce(token_buckets(F.col("tokens"), num_buckets, hasher), F.array().cast("array<int>"))
+    counts = posts.select("label", F.explode_outer(F.concat(F.array(F.lit(-1)), buckets)).alias("bucket")).groupBy(
+        "label", "bucket").agg(F.count(F.lit(1)).alias("tf"))
     # Seen (class, bucket) counts, one map of at most ``num_buckets`` entries
     # per class; the dense class x bucket table is then generated per class
     # without joining the grid against the counts.
-    tf = (
-        posts.select("label", F.explode("tokens").alias("w"))
-        .select("label", term_bucket(F.col("w"), num_buckets, hasher).cast("int").alias("bucket"))
-        .groupBy("label", "bucket")
-        .agg(F.count(F.lit(1)).alias("tf"))
-        .groupBy("label")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "tf"))).alias("tf_map"), F.sum("tf").alias("tokens_c"))
-    )
+    of_tokens = F.col("bucket") >= 0
+    path = job_dir(spark, "scorer_classes")
+    counts.groupBy("label").agg(
+        F.sum(F.when(~of_tokens, F.col("tf"))).alias("n_c"), F.coalesce(F.sum(F.when(of_tokens, F.col("tf"))), F.lit(0)).alias("tokens_c"),
+        F.map_from_entries(F.collect_list(F.when(of_tokens, F.struct("bucket", "tf")))).alias("tf_map"),
+    ).write.parquet(path)
+    classes = spark.read.parquet(path)
+    totals = classes.agg(F.sum("n_c").alias("n"), F.count(F.lit(1)).alias("k")).first()
+    n_posts, n_classes = int(totals["n"] or 0), int(totals["k"] or 0)
+    if n_classes == 0:
+        return spark.createDataFrame([], MODEL_SCHEMA)
     lam = float(smoothing)
-    classes = per_class.join(tf, "label", "left")
     grid = classes.select(
-        "label", "n_c", F.coalesce("tokens_c", F.lit(0)).alias("tokens_c"), "tf_map",
+        "label", "n_c", "tokens_c", "tf_map",
         F.explode(F.sequence(F.lit(0), F.lit(num_buckets - 1))).alias("bucket"),
     )
     seen = F.coalesce(F.try_element_at(F.col("tf_map"), F.col("bucket")), F.lit(0))

@@ -222,3 +222,15 @@ def test_scoring_takes_little_memory_at_a_time():
     finally:
         tracemalloc.stop()
     assert all(found[i] == np.argmax(theta[x].sum(axis=0)) for i, x in enumerate(posts))
+
+
+def test_training_reads_the_posts_once(spark, training):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    assert fit_text_scorer(training.mapInPandas(counted, training.schema)).count() == 4 * 1000
+    assert read.value == len(POSTS)
