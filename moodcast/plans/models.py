@@ -126,7 +126,14 @@ def score_posts_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out_lines(inp: Inputs, seed: int, fraction: float) -> tuple[DataFrame, DataFrame]:
     """The labelled lines to train on and those to test on."""
-    lines = inp.scored().withColumn("is_train", split_fraction(seed, F.col("line_no")) < F.lit(fraction))
+    return _parts(_with_part(inp, seed, fraction))
+
+
+def _with_part(inp: Inputs, seed: int, fraction: float) -> DataFrame:
+    return inp.scored().withColumn("is_train", split_fraction(seed, F.col("line_no")) < F.lit(fraction))
+
+
+def _parts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.where("is_train"), lines.where(~F.col("is_train"))
 
 
@@ -158,16 +165,17 @@ def text_scorer_comparison(spark: SparkSession, data_dir: str, seed: int = 11, f
     words to its features; ``word_lists`` counts list words and is not trained.
     """
     inp = Inputs(spark, data_dir)
-    train, test = _held_out_lines(inp, seed, fraction)
-    with_words = lambda lines, keep: lines.withColumn("tokens", word_tokens(F.col("text"), inp.lexicon.stop_nb, keep))
-    plain, whole = ([with_words(lines, keep) for lines in (train, test)] for keep in (False, True))
-    # Pairs are made from a column, so that the text isn't tokenized once for each use of its tokens.
-    pairs = [lines.withColumn("tokens", F.concat("tokens", bigrams(F.col("tokens")))) for lines in plain]
-    found = {name: label_posts(test_, _fitted(inp, train_), ["score"])
-             for name, (train_, test_) in {"words": plain, "whole_words": whole, "bigrams": pairs}.items()}
-    labels = test.select(F.col("score").alias("label"), "text")
-    found["word_lists"] = sentiment.with_lexicon_score(labels, inp.lexicon).select(
-        F.col("label").alias("score"), F.col("score").cast("double").alias("predicted_score"))
+    words = {name: word_tokens(F.col("text"), inp.lexicon.stop_nb, keep).alias(name) for name, keep in (("words", False), ("whole_words", True))}
+    lines = _with_part(inp, seed, fraction).select(F.col("score").alias("label"), "is_train", "text", *words.values())
+    # Written, so that each line is parsed and tokenized once for all scorers.
+    path = inp.out("compared_lines")
+    sentiment.with_lexicon_score(lines, inp.lexicon).select(
+        F.col("label").alias("score"), "is_train", *words, F.col("score").cast("double").alias("predicted_score")).write.parquet(path)
+    train, test = _parts(spark.read.parquet(path))
+    tokens = {name: F.col(name) for name in words} | {"bigrams": F.concat("words", bigrams(F.col("words")))}
+    found = {name: label_posts(test.select("score", column.alias("tokens")), _fitted(inp, train.select("score", column.alias("tokens"))), ["score"])
+             for name, column in tokens.items()}
+    found["word_lists"] = test.select("score", "predicted_score")
     return reduce(DataFrame.union, [_agreement(predicted, name) for name, predicted in found.items()])
 
 

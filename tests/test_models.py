@@ -234,3 +234,11 @@ def test_training_reads_the_posts_once(spark, training):
 
     assert fit_text_scorer(training.mapInPandas(counted, training.schema)).count() == 4 * 1000
     assert read.value == len(POSTS)
+
+
+def test_compared_lines_are_tokenized_once(spark, data_root):
+    """All scorers take their tokens from one written table, not from the lines again."""
+    from moodcast.plans import models
+
+    read = models.text_scorer_comparison(spark, f"{data_root}/sf0.001").inputFiles()
+    assert read and not any("scored_lines" in path for path in read)
