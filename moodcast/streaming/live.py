@@ -6,9 +6,10 @@ repeats input.  ``start_*`` functions return the running query; the
 ``(spark, data_dir)`` functions run a query over what has landed in
 ``data_dir`` until it is drained and return the resulting table.
 
-State: counts and prices keep one row per key (minute or asset).  Jobs about posts keep each post's
-earliest landing so far, as posts count however late they land; that state grows with the posts.  Their result
-table holds one row per post, and days, minutes and hours are summed up by whoever reads it.  So a landing
+State: counts and prices keep one row per key (minute or asset).  Posts count however late they land.  So jobs
+about moods write each landing to their result table and keep no state; the table is merged to the earliest landing of
+each post on compaction and on reading.  Forecasts and unique posts keep each post's earliest landing so far in
+state that grows with the posts.  Days, minutes and hours are summed up by whoever reads a table, so a landing
 that arrives late, but came first, corrects the post wherever it was counted.
 """
 
@@ -42,6 +43,7 @@ from moodcast.streaming.state_tables import BATCH_COL, next_batch_id, read_lates
 FEED_FILES = "post_events.parquet"
 TICK_FILES = "price_ticks.parquet"
 MICRO_BATCH = "5 seconds"
+SCORES = ("n_tokens", "score")
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -155,14 +157,13 @@ def live_latest_price(spark: SparkSession, data_dir: str, state_dir: str | None
 
 
 def scored_post_stream(events: DataFrame, lex: Lexicon) -> DataFrame:
-    """Each post's posting time and word-list score, from the landings so far."""
-    scored = with_lexicon_score(events, lex)  # per landing, so that the state holds no more text than it must
-    return P.posts_so_far(scored, ("n_tokens", "score")).drop("time_of_day")
+    """Each landing's posting time and word-list score, to be merged to posts by whoever reads the table."""
+    return P.landing_rows(with_lexicon_score(events, lex), SCORES)
 
 
 def _counted_posts(spark: SparkSession, out: str) -> DataFrame:
-    """The posts of a live table that have content and a readable posting time."""
-    return read_latest(spark, f"{out}/table", ["id"]).where("found and ts is not null")
+    """The posts of a live table of scores that have content and a readable posting time."""
+    return P.posts_of_landings(read_latest(spark, f"{out}/table", ["id"]), SCORES).where("found and ts is not null")
 
 
 def daily_mood(posts: DataFrame) -> DataFrame:
@@ -281,7 +282,7 @@ def stream_forecast(spark: SparkSession, data_dir: str, state_dir: str | None =
     out = state_dir or inp.out("stream_forecast")
     feed = read_post_stream(spark, data_dir, FEED_FILES, max_files_per_trigger=files_per_batch)
     drain(labelled_post_writer(feed, out, inp.lexicon, model_blocks(scorer, saved_at=scorer_path)))
-    return hourly_forecasts(_counted_posts(spark, out), model)
+    return hourly_forecasts(read_latest(spark, f"{out}/table", ["id"]).where("found and ts is not null"), model)
 
 
 # -- forecasts against the prices that followed -----------------------------

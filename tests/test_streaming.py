@@ -254,6 +254,14 @@ def test_compacting_changes_no_row_and_the_job_goes_on(spark, landed, scratch_di
     assert after == spark_rows(live.live_daily_sentiment(spark, folder)) != before
 
 
+def test_moods_need_no_memory_per_post(spark, landed, scratch_dir):
+    """The posts so far are in the table only, so executors hold none of them between micro-batches."""
+    live.live_daily_sentiment(spark, landed(0), f"{scratch_dir}/state")
+    live.live_lexicon_mood(spark, f"{scratch_dir}/in", f"{scratch_dir}/minutes")
+    assert Path(f"{scratch_dir}/state/_chk/commits").exists() and Path(f"{scratch_dir}/minutes/_chk/commits").exists()
+    assert not Path(f"{scratch_dir}/state/_chk/state").exists() and not Path(f"{scratch_dir}/minutes/_chk/state").exists()
+
+
 def test_live_jobs_read_folder_tables_and_resume(spark, data_root, scratch_dir):
     """A table of several files, the newest landing first, gives the batch result across restarts."""
     events = spark.read.parquet(f"{data_root}/sf0.001/post_events.parquet")
