@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, count, islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,12 +55,29 @@ def text_groups(texts: Iterable[str | None], max_bytes: int = 2_000_000) -> Iter
         yield group
 
 
+def free_memory() -> None:
+    """Give freed memory back to the system, at the end of a task.
+
+    Spark keeps Python workers for later tasks and takes them in turns, so what each of them holds adds up.
+    """
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def numbered(values: Iterable, n: int) -> tuple[np.ndarray, list]:
     """Number the ``n`` values by first appearance; returns the numbers and the distinct values."""
     numbers: defaultdict = defaultdict(count().__next__)
     return np.fromiter(map(numbers.__getitem__, values), np.int64, n), list(numbers)
 
 
+def gathered(ids: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The ids of the given words in a row, from those of all words and the number of ids of each."""
+    chosen = sizes[words]
+    ends = np.cumsum(chosen)
+    return ids[np.repeat((np.cumsum(sizes) - sizes)[words] - ends + chosen, chosen) + np.arange(chosen.sum())]
+
+
 class WordIds:
     """The ids of words, each distinct word encoded once.
 
@@ -84,11 +103,8 @@ class WordIds:
         if len(self.numbers) > len(self.sizes):
             ids, sizes = self.encode(list(islice(self.numbers, len(self.sizes), None)))
             self.ids, self.sizes = np.r_[self.ids, ids.astype(np.int32)], np.r_[self.sizes, sizes]
-        sizes = self.sizes[words]
-        ends = np.cumsum(sizes)
-        starts = (np.cumsum(self.sizes) - self.sizes)[words]
-        ids = self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
-        return np.split(ids, np.r_[0, ends][np.cumsum(counts)][:-1]) if texts else []
+        ends = np.r_[0, np.cumsum(self.sizes[words])][np.cumsum(counts)]
+        return np.split(gathered(self.ids, self.sizes, words), ends[:-1]) if texts else []
 
 
 def bounded_sample(rows: DataFrame, column: str, max_rows: int) -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -20,51 +22,54 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodcast.llm.common import WordIds, text_groups
+from moodcast.llm.common import WordIds, free_memory, text_groups
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NEVER = np.iinfo(np.int32).max
 #: Longer words are merged one by one with a queue: they would need as many rounds as merges.
 LONG_WORD = 100
+#: Bytes of text encoded at a time, and known words: a task's memory grows with both.
+GROUP_BYTES = 500_000
+KNOWN_WORDS = 100_000
 
 
 class PieceModel:
-    """The merge and decoding tables of a BPE model with byte fallback."""
+    """The merge table of a BPE model with byte fallback."""
 
     def __init__(self, model: bytes):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         get, size = self.processor, self.processor.get_piece_size()
         normal = [i for i in range(size) if not (get.is_byte(i) or get.is_control(i) or get.is_unknown(i) or get.is_unused(i))]
-        self.pieces = {get.id_to_piece(i): i for i in normal}
+        pieces = {get.id_to_piece(i): i for i in normal}
         self.byte_ids = np.full(256, -1, np.int32)
         for i in filter(get.is_byte, range(size)):
             self.byte_ids[int(get.id_to_piece(i)[3:5], 16)] = i
-        if (self.byte_ids < 0).any() or any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces):
+        if (self.byte_ids < 0).any() or any(SPACE in piece.lstrip(SPACE) for piece in pieces):
             raise ValueError("only models with byte fallback and with white space at the start of words are supported")
         self.size = size
         scores = np.array([-get.get_score(i) for i in normal])
         ranks = dict(zip(normal, np.unique(scores, return_inverse=True)[1].tolist(), strict=True))
-        pairs = sorted((self.pieces[p[:k]] * size + self.pieces[p[k:]], ranks[i], i)
-                       for p, i in self.pieces.items() for k in range(1, len(p)) if p[:k] in self.pieces and p[k:] in self.pieces)
-        self.pair_keys, self.pair_ranks, self.pair_merged = (np.array(x) for x in zip(*pairs, strict=True))
-        self.characters = -np.arange(1, 0x110001, dtype=np.int64)  # unknown: minus the code point, minus one
-        for piece, i in self.pieces.items():
+        pairs = array("q")
+        for piece, i in pieces.items():
+            for k in range(1, len(piece)):
+                if (left := pieces.get(piece[:k])) is not None and (right := pieces.get(piece[k:])) is not None:
+                    pairs.extend((left * size + right, ranks[i], i))
+        table = np.array(pairs).reshape(-1, 3)
+        self.pair_keys, self.pair_ranks, self.pair_merged = table[np.argsort(table[:, 0])].T.copy()
+        self.characters = -np.arange(1, 0x110001, dtype=np.int32)  # unknown: minus the code point, minus one
+        for piece, i in pieces.items():
             if len(piece) == 1:
                 self.characters[ord(piece)] = i
-        surface = [b"" if get.is_control(i) else bytes([int(get.id_to_piece(i)[3:5], 16)]) if get.is_byte(i)
-                   else " ⁇ ".encode() if get.is_unknown(i) else get.id_to_piece(i).replace(SPACE, " ").encode() for i in range(size)]
-        self.surface = np.frombuffer(b"".join(surface), np.uint8)
-        self.surface_size = np.array([len(x) for x in surface])
-        self.surface_start = np.cumsum(self.surface_size) - self.surface_size
 
     @cached_property
     def words(self) -> WordIds:
-        return WordIds(self.encode_words)
+        return WordIds(self.encode_words, KNOWN_WORDS)
 
     @cached_property
-    def merges(self) -> dict[int, tuple[int, int]]:
-        return dict(zip(self.pair_keys.tolist(), zip(self.pair_ranks.tolist(), self.pair_merged.tolist(), strict=True), strict=True))
+    def sorted_keys(self) -> array:
+        """The keys of the pairs, for looking up one at a time."""
+        return array("q", self.pair_keys.tobytes())
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank of each pair, and the piece it merges to."""
@@ -78,7 +83,7 @@ class PieceModel:
         long = [i for i, w in enumerate(words) if len(w) > LONG_WORD]
         size = np.array([len(w) for w in words], np.int64)
         size[long] = 0
-        symbols = self.characters[np.frombuffer("".join(w for w in words if len(w) <= LONG_WORD).encode("utf-32-le"), np.uint32)]
+        symbols = self.characters[np.frombuffer("".join(w for w in words if len(w) <= LONG_WORD).encode("utf-32-le"), np.uint32)].astype(np.int64)
         word = np.repeat(np.arange(len(words)), size)
         done = [(np.full(len(x), i), x) for i in long if len(x := self._encode_long(words[i]))]
 
@@ -125,13 +130,14 @@ class PieceModel:
 
     def _encode_long(self, text: str) -> np.ndarray:
         symbols = self.characters[np.frombuffer(text.encode("utf-32-le"), np.uint32)].tolist()
-        after, before, queue = [*range(1, len(symbols)), -1], list(range(-1, len(symbols) - 1)), []
+        after, before, queue, keys = [*range(1, len(symbols)), -1], list(range(-1, len(symbols) - 1)), [], self.sorted_keys
 
         def offer(at: int) -> None:
             if at >= 0 and after[at] >= 0 and symbols[at] >= 0 and symbols[after[at]] >= 0:
-                found = self.merges.get(symbols[at] * self.size + symbols[after[at]])
-                if found:
-                    heapq.heappush(queue, (found[0], at, symbols[at], symbols[after[at]], found[1]))
+                key = symbols[at] * self.size + symbols[after[at]]
+                found = bisect_left(keys, key)
+                if found < len(keys) and keys[found] == key:
+                    heapq.heappush(queue, (int(self.pair_ranks[found]), at, symbols[at], symbols[after[at]], int(self.pair_merged[found])))
 
         for at in range(len(symbols)):
             offer(at)
@@ -152,6 +158,18 @@ class PieceModel:
         """The ids of each text, without begin and end ids."""
         return self.words.of_texts([WORD.findall(x) for x in self.processor.normalize(texts)])
 
+
+class PieceTexts:
+    """What each id of a model stands for."""
+
+    def __init__(self, model: bytes):
+        get = sentencepiece.SentencePieceProcessor(model_proto=model)
+        surface = [b"" if get.is_control(i) else bytes([int(get.id_to_piece(i)[3:5], 16)]) if get.is_byte(i)
+                   else " ⁇ ".encode() if get.is_unknown(i) else get.id_to_piece(i).replace(SPACE, " ").encode() for i in range(get.get_piece_size())]
+        self.surface = np.frombuffer(b"".join(surface), np.uint8)
+        self.surface_size = np.array([len(x) for x in surface])
+        self.surface_start = np.cumsum(self.surface_size) - self.surface_size
+
     def decode(self, ids: np.ndarray) -> str:
         size = self.surface_size[ids]
         ends = np.cumsum(size)
@@ -159,12 +177,6 @@ class PieceModel:
         return data.tobytes().removeprefix(b" ").decode(errors="replace")
 
 
-@lru_cache(maxsize=1)
-def _loaded(model: bytes) -> PieceModel:
-    """The model, kept for the next tasks of a Python worker."""
-    return PieceModel(model)
-
-
 def _shared(rows: DataFrame, model_file: str):
     with open(model_file, "rb") as file:
         return rows.sparkSession.sparkContext.broadcast(file.read())
@@ -179,12 +191,14 @@ def with_piece_ids(rows: DataFrame, text: str, model_file: str, to: str = "ids")
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = _loaded(shared.value)
+        model = PieceModel(shared.value)
         try:
             for texts in batches:
-                yield pd.Series([ids for group in text_groups(texts) for ids in model.encode([x.decode() for x in group])], dtype=object)
+                yield pd.Series([ids for group in text_groups(texts, GROUP_BYTES) for ids in model.encode([x.decode() for x in group])],
+                                dtype=object)
         finally:
-            model.words.forget()  # the worker goes on to other stages
+            del model  # the worker goes on to other stages
+            free_memory()
 
     return rows.withColumn(to, encode(F.col(text)))
 
@@ -195,8 +209,12 @@ def with_decoded_pieces(rows: DataFrame, ids: str, model_file: str, to: str = "d
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = _loaded(shared.value)
-        for column in batches:
-            yield pd.Series(["" if x is None else model.decode(np.asarray(x, np.int64)) for x in column], dtype=object)
+        model = PieceTexts(shared.value)
+        try:
+            for column in batches:
+                yield pd.Series(["" if x is None else model.decode(np.asarray(x, np.int64)) for x in column], dtype=object)
+        finally:
+            del model
+            free_memory()
 
     return rows.withColumn(to, decode(F.col(ids)))

@@ -1,5 +1,6 @@
 """Piece ids and decoded texts against the sentencepiece library, on random text."""
 
+import gc
 import os
 import random
 
@@ -28,3 +29,14 @@ def test_equals_the_library(spark, model_file):
     assert {r["ids_"]: r["ids"] for r in rows} == want
     assert {r["ids_"]: r["decoded"] for r in rows} == {i: library.decode(x) for i, x in want.items()}
     assert with_piece_ids(df.limit(0), "text", model_file).count() == 0
+
+
+def test_workers_keep_no_model_after_a_task(spark, model_file):
+    rows = with_decoded_pieces(with_piece_ids(spark.range(200).selectExpr("concat('word ', id) AS text"), "text", model_file), "ids", model_file)
+    assert rows.where("decoded = text").count() == 200
+
+    def held(_):
+        gc.collect()
+        yield sum(type(x).__name__ in ("PieceModel", "SentencePieceProcessor") for x in gc.get_objects())
+
+    assert spark.sparkContext.parallelize(range(16), 16).mapPartitions(held).sum() == 0
