@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 
 import numpy as np
 import pandas as pd
@@ -120,12 +119,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = "
     folder = fresh_path(spark, "tokens")
     token_files.write_tokens(read_table(spark, data_dir, "documents"), "doc_id", "text", tokenizer_path(tokenizer), end_id, folder)
 
-    @F.pandas_udf("long")
-    def crc32(column: pd.Series) -> pd.Series:
-        return column.map(lambda ids: zlib.crc32(np.asarray(ids).astype("<u4").tobytes())).astype("int64")
-
-    return token_files.read_tokens(spark, folder).select(
-        F.col("key").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32"))
+    return token_files.read_tokens(spark, folder, packed=True).select(
+        F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def _joined_spans(spans: str) -> Column:

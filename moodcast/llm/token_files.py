@@ -18,6 +18,7 @@ The sizes locate any range of ids, so that one document is decoded without the r
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -27,11 +28,13 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from moodcast.llm.common import WordIds, text_groups
+from moodcast.llm.common import WordIds, gathered, numbered, text_groups
 
 BLOCK_IDS = 500_000
+#: Words that a worker keeps the ids of, in about 150 MB: encoding them anew would take most of the time.
+KNOWN_WORDS = 1_000_000
 BLOCKS = ("part int, block int, keys array<long>, ends array<long>, base long, rules binary, sizes binary, symbols binary")
 
 
@@ -41,42 +44,62 @@ class WordTokenizer:
     This fits tokenizers that drop white space before they split a text into words.
     """
 
-    #: A word of letters and punctuation after it; the tokenizer splits there itself.
-    SPLIT = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
+    #: A line with a word of letters and punctuation after it, between which the tokenizer splits itself, or any other line.
+    PARTS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)$|(.+)", re.MULTILINE)
+    #: Letters that no normalizer changes: they are composed and in lower case.
+    PLAIN = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words = WordIds(self._encode_words)
+        # Plain words need no patterns and no normalizer, which take the library more time than the merges.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        normal = self.tokenizer.normalizer.normalize_str(self.PLAIN) if self.tokenizer.normalizer else self.PLAIN
+        if self.tokenizer.pre_tokenizer.pre_tokenize_str(normal) != self.plain.pre_tokenizer.pre_tokenize_str(self.PLAIN):
+            self.plain = self.tokenizer
+        self.words = WordIds(self._encode_words, KNOWN_WORDS)
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         parts = []
-        for word in map(bytes.decode, words):
-            found = self.SPLIT.fullmatch(word)
+        for core, tail, other in self.PARTS.findall(b"\n".join(words).decode()):
             # The lower case of some letters ends with a mark, which would join the punctuation.
-            core, tail = found.groups() if found and found[1].lower().isalpha() else (word, "")
-            parts += [core.lower() if core.isascii() else core, tail]
-        known = self._known(set(parts))
-        ids = [known[x] for x in parts]
-        return np.concatenate(ids), np.fromiter(map(len, ids), np.int64, len(ids)).reshape(-1, 2).sum(axis=1)
-
-    def _known(self, words: set[str]) -> dict[str, np.ndarray]:
-        """Encode words; those of letters only are joined to lines, as calls cost more than words."""
-        plain, other, known = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()], {}
-        lines = [plain[i:i + 500] for i in range(0, len(plain), 500)]
-        for line, found in zip(lines, self._encode([" ".join(x) for x in lines]), strict=True):
-            ends = (np.flatnonzero(self.ends_word[found]) + 1).tolist()
-            if len(ends) == len(line):
-                known.update((word, found[start:end]) for word, start, end in zip(line, [0, *ends], ends, strict=False))
-            else:
-                other += line
-        known.update(zip(other, self._encode(other), strict=True))
-        return known
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            parts += (core, tail) if core.isascii() and core or core.lower().isalpha() else (other or core + tail, "")
+        number, distinct = numbered(parts, len(parts))
+        order, ids, sizes = self._encode_parts(distinct)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        number = place[number]
+        return gathered(ids, sizes, number), sizes[number].reshape(-1, 2).sum(axis=1)
+
+    def _encode_parts(self, parts: list[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """Encode distinct parts of words: their order, all ids in this order, and the number of ids of each.
+
+        Those of letters only are joined to lines, as calls cost more than words.
+        """
+        is_plain = re.compile(f"[{self.PLAIN}]+").fullmatch
+        kinds = np.array([0 if is_plain(x) else 1 if x.isalpha() else 2 for x in parts])
+        plain, letters, alone = (np.flatnonzero(kinds == kind).tolist() for kind in range(3))
+        order, ids, sizes = [], [], []
+        for tokenizer, words in ((self.plain, plain), (self.tokenizer, letters)):
+            lines = [words[i:i + 500] for i in range(0, len(words), 500)]
+            for line, found in zip(lines, self._encode(tokenizer, [" ".join([parts[i] for i in x]) for x in lines]), strict=True):
+                ends = np.flatnonzero(self.ends_word[found]) + 1
+                if len(ends) == len(line):
+                    order += line
+                    ids.append(found)
+                    sizes.append(np.diff(ends, prepend=0))
+                else:
+                    alone += line
+        single = self._encode(self.tokenizer, [parts[i] for i in alone])
+        return order + alone, np.concatenate([*ids, *single]), np.concatenate([*sizes, np.fromiter(map(len, single), np.int64, len(single))])
+
+    @staticmethod
+    def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.int32) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
         """The ids of each text, with ``end_id`` after them."""
@@ -88,6 +111,7 @@ class WordTokenizer:
 @lru_cache(maxsize=1)
 def _loaded(model: str) -> WordTokenizer:
     """The tokenizer, kept for the next tasks of a Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks use all cores already
     return WordTokenizer(model)
 
 
@@ -99,22 +123,28 @@ def compress(ids: np.ndarray, min_count: int = 16) -> tuple[int, np.ndarray, np.
     """
     base = int(ids.max(initial=0)) + 1
     rules, sizes = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
-    symbols = ids.astype(np.int64)
+    symbols, newest = ids.astype(np.int64), 0
     while True:
-        pairs = (symbols[:-1] << 32) | symbols[1:]
+        # After a round, only pairs with a symbol that it made can be frequent.
+        new = symbols >= newest
+        near = np.flatnonzero(new[:-1] | new[1:])
+        left, right = symbols[near], symbols[near + 1]
         # Counts of hashed pairs rule most pairs out before the exact count.
-        hashed = ((symbols[:-1] * 1_000_003) ^ symbols[1:]) & 0xFFFFF
-        likely = np.flatnonzero(np.bincount(hashed, minlength=1 << 20)[hashed] >= min_count)
-        found, numbers, counts = np.unique(pairs[likely], return_inverse=True, return_counts=True)
-        frequent = counts >= min_count
-        if not frequent.any():
+        hashed = ((left * 1_000_003) ^ right) & 0xFFFFF
+        chosen = np.bincount(hashed, minlength=1 << 20)[hashed] >= min_count
+        likely, pairs = near[chosen], (left[chosen] << 32) | right[chosen]
+        found, counts = np.unique(pairs, return_counts=True)
+        frequent = found[counts >= min_count]
+        if not len(frequent):
             break
-        hit = frequent[numbers]
-        at, numbers = likely[hit], (np.cumsum(frequent) - 1)[numbers[hit]]
+        numbers = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
+        hit = frequent[numbers] == pairs
+        at, numbers = likely[hit], numbers[hit]
         run = np.flatnonzero(np.r_[True, np.diff(at) > 1])
         kept = (at - np.repeat(at[run], np.diff(np.r_[run, len(at)]))) % 2 == 0
-        new = np.stack([found[frequent] >> 32, found[frequent] & 0xFFFFFFFF], axis=1)
-        symbols[at[kept]] = base + len(rules) + numbers[kept]
+        new = np.stack([frequent >> 32, frequent & 0xFFFFFFFF], axis=1)
+        newest = base + len(rules)
+        symbols[at[kept]] = newest + numbers[kept]
         symbols = np.delete(symbols, at[kept] + 1)
         sizes = np.r_[sizes, _sizes(new, base, sizes).sum(axis=1)]
         rules = np.concatenate([rules, new])
@@ -183,8 +213,11 @@ def write_tokens(docs: DataFrame, key: str, text: str, tokenizer_file: str, end_
     ordered.select(F.col("k").cast("string").alias("keys"), "text").mapInPandas(blocks, BLOCKS).write.parquet(folder)
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of the files: ``key``, ``start`` (ids of all documents before it) and ``ids``."""
+def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """All documents of the files: ``key``, ``start`` (ids of all documents before it) and ``ids``.
+
+    The ids are an array or, ``packed``, a binary value of little-endian unsigned 32-bit integers.
+    """
     blocks = spark.read.schema(BLOCKS).parquet(folder)
     sizes = blocks.select("part", "block", F.element_at("ends", -1).alias("n"))
     # One row per part, then one per block of a part: neither window holds documents.
@@ -198,9 +231,15 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 rules, sizes_, symbols = (np.frombuffer(x, "<u4").astype(np.int64) for x in (row.rules, row.sizes, row.symbols))
                 ids = expand(row.base, rules.reshape(-1, 2), sizes_, symbols)
                 ends = np.asarray(row.ends)
+                starts = np.r_[0, ends[:-1]]
+                if packed:
+                    data = ids.astype("<u4").tobytes()
+                    each = [data[4 * i:4 * j] for i, j in zip(starts.tolist(), ends.tolist(), strict=True)]
+                else:
+                    each = np.split(ids.astype(np.int32), ends[:-1])
                 yield pd.DataFrame({"key": pd.array([None if k is None or k != k else int(k) for k in row.keys], "Int64"),
-                                    "start": row.first + np.r_[0, ends[:-1]], "ids": np.split(ids.astype(np.int32), ends[:-1])})
+                                    "start": row.first + starts, "ids": each})
 
     placed = blocks.join(F.broadcast(starts), ["part", "block"]).withColumn("first", F.col("start") + F.col("part_start"))
     return placed.select("keys", "ends", "base", "rules", "sizes", "symbols", "first").mapInPandas(
-        documents, "key long, start long, ids array<int>")
+        documents, f"key long, start long, ids {'binary' if packed else 'array<int>'}")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from moodcast.llm.token_files import compress, expand, read_tokens, write_tokens
+from moodcast.llm.token_files import WordTokenizer, compress, expand, read_tokens, write_tokens
 
 
 @pytest.mark.parametrize(("n", "kinds"), [(0, 5), (1, 1), (50, 1), (5000, 3), (20000, 300)])
@@ -38,6 +38,21 @@ def test_files_hold_what_the_library_encodes(spark, scratch_dir):
         start += len(ids)
     got = sorted(((r["key"], r["start"], r["ids"]) for r in read_tokens(spark, f"{scratch_dir}/t").collect()), key=lambda r: r[1])
     assert got == want
+    packed = read_tokens(spark, f"{scratch_dir}/t", packed=True).collect()
+    assert sorted((r["start"], np.frombuffer(r["ids"], "<u4").tolist()) for r in packed) == [(start, ids) for _, start, ids in want]
+
+
+def test_plain_words_skip_patterns_and_normalizer():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR names no folder of tokenizers")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    seen = []
+    encode = tokenizer._encode
+    tokenizer._encode = lambda library, texts: (seen.extend(texts if library is tokenizer.tokenizer else []), encode(library, texts))[1]
+    text = "größe, déjà vu (the) word's Ärger ÷ ªº"
+    assert tokenizer.encode([text.encode()], 2)[0].tolist() == [*tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    assert not {"größe", "déjà", "vu"} & {word for line in seen for word in line.split()}
 
 
 def test_no_documents(spark, scratch_dir):
