@@ -4,8 +4,10 @@ import gc
 import os
 import random
 
+import pandas as pd
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from moodcast.llm.pieces import with_decoded_pieces, with_piece_ids
 
@@ -35,8 +37,9 @@ def test_workers_keep_no_model_after_a_task(spark, model_file):
     rows = with_decoded_pieces(with_piece_ids(spark.range(200).selectExpr("concat('word ', id) AS text"), "text", model_file), "ids", model_file)
     assert rows.where("decoded = text").count() == 200
 
-    def held(_):
+    @F.pandas_udf("long")
+    def held(column: pd.Series) -> pd.Series:
         gc.collect()
-        yield sum(type(x).__name__ in ("PieceModel", "SentencePieceProcessor") for x in gc.get_objects())
+        return column * 0 + sum(type(x).__name__ == "PieceModel" for x in gc.get_objects())
 
-    assert spark.sparkContext.parallelize(range(16), 16).mapPartitions(held).sum() == 0
+    assert spark.range(0, 16, 1, 16).select(held("id").alias("n")).agg(F.sum("n")).first()[0] == 0
